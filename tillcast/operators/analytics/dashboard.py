@@ -23,8 +23,9 @@ KPIS = (
 
 def dashboard_figures(sales: DataFrame) -> DataFrame:
     """``panel``, ``item`` and ``figure``. All panels are derived from two scans of the sales."""
-    days = scratch.checkpointed(totals(sales, "sale_date"))
-    products = scratch.checkpointed(totals(sales, "sku", "brand", "region", "category"))
+    days, products = scratch.all_checkpointed(
+        totals(sales, "sale_date"), totals(sales, "sku", "brand", "region", "category")
+    )
 
     kpis = with_figures(headline.volume_figures(days), headline.portfolio_size(products))
     daily = trends.daily_trend(days)

@@ -85,9 +85,14 @@ def type_lines(lines: DataFrame, audit: DataFrame) -> DataFrame:
         f"transform({_EXPECTED}, name -> int(array_position(header, name)) - 1) AS places",
     )
     data = lookup(lines.where("line_text != ''"), layouts, ["file_name"], "inner")
-    fields = data.where("line_no > header_no").withColumn("fields", split_fields(F.col("line_text")))
-    texts = {name: f"get(fields, places[{index}])" for index, name in enumerate(SALES_COLUMNS)}
-    values = {name: f"IF({text} IN {NULL_MARKERS}, NULL, {text})" for name, text in texts.items()}
+    text = "get(fields, place)"
+    values = F.expr(f"transform(places, place -> IF({text} IN {NULL_MARKERS}, NULL, {text}))")
+    texts = (
+        data.where("line_no > header_no")
+        .withColumn("fields", split_fields(F.col("line_text")))
+        .withColumn("texts", values)
+        .withColumns(parsed({name: f"texts[{place}]" for place, name in enumerate(SALES_COLUMNS)}))
+    )
 
     typed = {
         name: rf"IF({name} RLIKE r'^{_FORMATS[kind]}\z', try_cast({name} AS {kind}), NULL)"
@@ -98,11 +103,8 @@ def type_lines(lines: DataFrame, audit: DataFrame) -> DataFrame:
         f"IF({name} IS NOT NULL AND typed.{name} IS NULL, '{name} is no {SALES_TYPES[name]}', NULL)"
         for name in typed
     )
-    checked = (
-        fields.withColumns(parsed(values))
-        .withColumn("typed", F.struct(*named(typed)))
-        .withColumn("reason", F.expr(f"nullif(concat_ws('; ', {misfits}), '')"))
-    )
+    reason = F.expr(f"nullif(concat_ws('; ', {misfits}), '')")
+    checked = texts.withColumn("typed", F.struct(*named(typed))).withColumn("reason", reason)
     return checked.selectExpr(
         "file_name",
         "line_no",

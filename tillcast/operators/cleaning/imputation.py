@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.concurrency import together
 from tillcast.operators.quantiles import exact_medians
 from tillcast.operators.totals import finite_prices
 from tillcast.schema import LABELS, MEASURES
@@ -42,7 +43,10 @@ def label_fills(sales: DataFrame) -> Fills:
 
 def learn_fills(sales: DataFrame) -> Fills:
     """The value that replaces a null, for every measure and label."""
-    return {**measure_fills(sales), **label_fills(sales)}
+    numbers, labels = together(
+        sales.sparkSession, lambda: measure_fills(sales), lambda: label_fills(sales)
+    )
+    return {**numbers, **labels}
 
 
 def fill_missing(sales: DataFrame, fills: Fills) -> DataFrame:

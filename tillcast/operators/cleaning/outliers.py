@@ -30,12 +30,16 @@ class Fence:
     def upper(self) -> float | None:
         return None if self.q1 is None else self.q3 + self.factor * (self.q3 - self.q1)
 
-    def breached(self) -> Column:
+    @property
+    def outside_sql(self) -> str:
         """Whether the measure lies strictly outside. Nulls never do."""
         if self.q1 is None:
-            return F.lit(False)
+            return "false"
         outside = f"{self.measure} < {self.lower!r}D OR {self.measure} > {self.upper!r}D"
-        return F.expr(f"coalesce({outside}, false)")
+        return f"coalesce({outside}, false)"
+
+    def breached(self) -> Column:
+        return F.expr(self.outside_sql)
 
 
 def independent_fences(sales: DataFrame, measures: Sequence[str], factor: float) -> list[Fence]:
@@ -45,10 +49,24 @@ def independent_fences(sales: DataFrame, measures: Sequence[str], factor: float)
 
 
 def sequential_fences(sales: DataFrame, measures: Sequence[str], factor: float) -> list[Fence]:
-    """Fences set measure by measure, each on the rows that the earlier ones let through."""
-    fences: list[Fence] = []
-    for name in measures:
-        fences += independent_fences(drop_outliers(sales, fences), [name], factor)
+    """Fences set measure by measure, each on the rows that the earlier ones let through.
+
+    Done one by one, that is a scan per measure. But dropping a few rows rarely moves a quartile, so
+    each scan sets all open fences on the assumption that the earlier ones stay as last seen. A
+    fence is final once that held for all before it, which usually takes two scans.
+    """
+    sales = finite_prices(sales)
+    fences, n_final = [Fence(name, None, None, factor) for name in measures], 0
+    while n_final < len(fences):
+        assumed, dropped, survivors = list(fences), ["false"], {}
+        for step, fence in enumerate(assumed):
+            if step >= n_final:
+                survivors[step] = f"IF({' OR '.join(dropped)}, NULL, {fence.measure})"
+            dropped.append(fence.outside_sql)
+        for step, quartiles in exact_quantiles(sales, survivors, _QUARTILES).items():
+            fences[step] = Fence(measures[step], *quartiles, factor)
+            if fences[:step] == assumed[:step]:
+                n_final = step + 1
     return fences
 
 

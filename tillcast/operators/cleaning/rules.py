@@ -5,9 +5,10 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillcast.concurrency import together
 from tillcast.config import Cleaning, Periods
 from tillcast.functions.dates import dated_in, train_or_test
-from tillcast.operators.cleaning.imputation import Fills, fill_missing, learn_fills
+from tillcast.operators.cleaning.imputation import Fills, fill_missing, label_fills, measure_fills
 from tillcast.operators.cleaning.outliers import Fence, first_breach, sequential_fences
 from tillcast.sources import files
 
@@ -21,9 +22,15 @@ class CleaningRules:
 
     @classmethod
     def learn(cls, sales: DataFrame, cleaning: Cleaning) -> Self:
-        fills = learn_fills(sales)
-        filled = fill_missing(sales, fills)
-        return cls(fills, tuple(sequential_fences(filled, cleaning.fenced, cleaning.outlier_factor)))
+        def from_measures() -> tuple[Fills, list[Fence]]:
+            medians = measure_fills(sales)
+            filled = fill_missing(sales, medians)
+            return medians, sequential_fences(filled, cleaning.fenced, cleaning.outlier_factor)
+
+        (medians, fences), labels = together(
+            sales.sparkSession, from_measures, lambda: label_fills(sales)
+        )
+        return cls({**medians, **labels}, tuple(fences))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self | None:

@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
+from tillcast.concurrency import together
 from tillcast.config import Features
-from tillcast.functions.columns import parsed
 from tillcast.operators.features.calendar import CALENDAR_FEATURES, with_calendar
 from tillcast.operators.features.encoding import Vocabulary, code_name
 from tillcast.operators.features.history import lag_names, rolling_names, with_lags, with_rolling
 from tillcast.operators.features.holidays import HOLIDAY_FEATURES, with_holidays
 from tillcast.operators.features.interactions import INTERACTIONS, with_interactions
-from tillcast.operators.features.scaling import Scaler, split_fills
+from tillcast.operators.features.scaling import Scaler, standardise
+from tillcast.operators.skew import lookup
 from tillcast.schema import CONDITIONS, LABELS, SALES_COLUMNS, SERIES
+from tillcast.sources import scratch
 
 _SPLIT_SERIES = ("split", *SERIES)
 _SCALED = (
@@ -43,16 +45,27 @@ def build_features(cleaned: DataFrame, holidays: DataFrame, features: Features)
     splits = F.expr("explode(IF(in_validation, array(split, 'validation'), array(split)))")
     rows = cleaned.select(splits.alias("split"), "row_id", *SALES_COLUMNS)
     history = lag_names(features.lags)
-    rows = with_lags(rows, features.lags, keys=_SPLIT_SERIES)
     if features.include_rolling:
         history += rolling_names(features.rolling_windows)
-        rows = with_rolling(rows, features.rolling_windows, _SPLIT_SERIES)
-    rows = with_interactions(with_holidays(with_calendar(rows), holidays))
 
-    vocabulary = Vocabulary.fit(cleaned.where("split = 'train'"), LABELS)
-    scaler = Scaler.fit(rows.where("split = 'train'"), _SCALED)
-    filled = rows.withColumns(parsed(split_fills(rows, _SCALED)))
-    table = vocabulary.encode(scaler.scale(filled), features.encoded_labels).select(
+    def with_history() -> DataFrame:
+        lagged = with_lags(rows, features.lags, keys=_SPLIT_SERIES)
+        if features.include_rolling:
+            return with_rolling(lagged, features.rolling_windows, _SPLIT_SERIES)
+        return lagged
+
+    def describe_days() -> DataFrame:
+        dates = cleaned.select("sale_date").distinct()
+        return scratch.checkpointed(with_holidays(with_calendar(dates), holidays))
+
+    lagged, days, vocabulary = together(
+        cleaned.sparkSession,
+        with_history,
+        describe_days,
+        lambda: Vocabulary.fit(cleaned.where("split = 'train'"), LABELS),
+    )
+    scaled, scaler = standardise(with_interactions(lookup(lagged, days, ["sale_date"])), _SCALED)
+    table = vocabulary.encode(scaled, features.encoded_labels).select(
         "split",
         "row_id",
         *SALES_COLUMNS,

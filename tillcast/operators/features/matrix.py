@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.concurrency import together
 from tillcast.config import Periods
 from tillcast.functions.dates import dated_in, disjoint_split
 from tillcast.operators.features.calendar import DATE_PARTS
@@ -48,10 +49,13 @@ def labelled_matrix(sales: DataFrame, periods: Periods) -> tuple[DataFrame, Voca
     """
     rows = sales.where(dated_in(periods.study)).withColumn("split", disjoint_split(periods))
     train = rows.where(F.col("sale_date") < F.lit(periods.validation_start))
-    vocabulary = Vocabulary.fit(train, LABELS)
-    lagged = with_lags(vocabulary.encode(rows, LABELS), SALES_LAGS, ["sales"])
-    matrix = assemble(lagged, {name: code_name(name) for name in LABELS} | _NUMERIC_VALUES)
-    return _with_target(matrix), vocabulary
+    vocabulary, lagged = together(
+        sales.sparkSession,
+        lambda: Vocabulary.fit(train, LABELS),
+        lambda: with_lags(rows, SALES_LAGS, ["sales"]),
+    )
+    inputs = {name: code_name(name) for name in LABELS} | _NUMERIC_VALUES
+    return _with_target(assemble(vocabulary.encode(lagged, LABELS), inputs)), vocabulary
 
 
 def feature_table_matrix(

@@ -61,11 +61,6 @@ class BoostedModel:
         vectors = matrix.withColumn("vector", array_to_vector(F.col("features")))
         return with_residual(self.trees.transform(vectors).drop("vector"))
 
-    def importances(self) -> dict[str, float]:
-        """Each input's share of the error reduction won by splits, largest first, ties by name."""
-        shares = zip(self.inputs, self.trees.featureImportances.toArray().tolist(), strict=True)
-        return dict(sorted(shares, key=lambda share: (-share[1], share[0])))
-
 
 def read_card(spark: SparkSession, folder: str) -> dict | None:
     """Inputs, training rows and tree weights of a saved model; ``None`` unless it is complete."""
@@ -75,8 +70,7 @@ def read_card(spark: SparkSession, folder: str) -> dict | None:
 def load_ensemble(spark: SparkSession, folder: str) -> TreeEnsemble:
     """A saved ``BoostedModel`` in the form that attributions need."""
     card = _required_card(spark, folder)
-    saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").collect()
-    nodes = {(node.treeID, node.id): node for node in saved}
+    nodes = {(node.treeID, node.id): node for node in _saved_nodes(spark, folder).collect()}
 
     def grow(tree_no: int, node_no: int) -> Node:
         node = nodes[tree_no, node_no]
@@ -91,6 +85,23 @@ def load_ensemble(spark: SparkSession, folder: str) -> TreeEnsemble:
     return TreeEnsemble(tuple(card["inputs"]), trees)
 
 
+def input_importances(spark: SparkSession, folder: str) -> dict[str, float]:
+    """Each input's share of the error reduction won by a saved model's splits, largest first.
+
+    Spark ML's own importances ignore the learning rate w. Its first tree counts in full, but a
+    later one is fitted to twice the residuals and then shrunk, and so wins w(1 - w) of its gain.
+    """
+    card = _required_card(spark, folder)
+    splits = _saved_nodes(spark, folder).where("leftChild >= 0")
+    gains = splits.selectExpr("treeID", "split.featureIndex", "gain * rawCount")
+    won = dict.fromkeys(card["inputs"], 0.0)
+    for tree_no, input_no, gain in sorted(gains.collect()):
+        rate = card["weights"][tree_no]
+        won[card["inputs"][input_no]] += gain * (rate * (1 - rate) if tree_no else 1)
+    total = sum(won.values()) or 1.0
+    return {name: won[name] / total for name in sorted(won, key=lambda name: (-won[name], name))}
+
+
 def validation_curve(
     matrix: DataFrame, settings: Boosting, held_back: Column, max_rounds: int
 ) -> DataFrame:
@@ -164,6 +175,10 @@ def _learner(settings: Boosting, n_trees: int) -> GBTRegressor:
     )
 
 
+def _saved_nodes(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+
+
 def _required_card(spark: SparkSession, folder: str) -> dict:
     card = read_card(spark, folder)
     if card is None:

@@ -69,12 +69,20 @@ class TreeEnsemble:
     def predict(self, matrix: np.ndarray) -> np.ndarray:
         columns = np.ascontiguousarray(matrix.T)
 
-        def walk(node: Node) -> np.ndarray | float:
+        def leaf_reached(node: Node, values: list[float]) -> np.ndarray | np.int32:
             if node.yes is None:
-                return node.value
-            return np.where(columns[node.input_no] < node.threshold, walk(node.yes), walk(node.no))
-
-        return sum(map(walk, self.trees), np.zeros(len(matrix)))
+                values.append(node.value)
+                return np.int32(len(values) - 1)
+            yes, no = leaf_reached(node.yes, values), leaf_reached(node.no, values)
+            # Arithmetic has no branches to mispredict, and is several times faster than np.where.
+            return no + (columns[node.input_no] < node.threshold) * (yes - no)
+
+        total = np.zeros(len(matrix))
+        for tree in self.trees:
+            values: list[float] = []
+            reached = leaf_reached(tree, values)
+            total += np.take(values, reached)
+        return total
 
     def contributions(self, matrix: np.ndarray) -> np.ndarray:
         """Exact Shapley values, where an unknown input follows both branches by their cover.

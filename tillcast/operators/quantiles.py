@@ -2,14 +2,13 @@
 
 Spark's ``percentile`` merges every distinct value in a single task. Here each pass only counts
 values into a bounded number of cells, and the next pass looks inside the cells that hold a wanted
-rank. Whole numbers and prices are usually settled by the first pass, arbitrary doubles by the
-second or third.
+rank. Counts and prices are usually settled by the first pass, arbitrary doubles by the second or
+third.
 """
 
 import math
-from collections.abc import Hashable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
-from typing import TypeVar
+from collections.abc import Hashable, Mapping, Sequence
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pandas as pd
@@ -19,27 +18,19 @@ from tillcast.functions.columns import named
 
 Key = TypeVar("Key", bound=Hashable)
 
-_CELLS_PER_E_FOLD = 1024
-_CELLS_PER_RANGE = 4096
+# The first pass has this many cells per sign, half of them for sizes below _TYPICAL_SIZE.
+_FIRST_CELLS = 65_536
+_TYPICAL_SIZE = 100
+_LATER_CELLS = 4096
 
 
-@dataclass(frozen=True)
-class _Range:
+class _Range(NamedTuple):
     """The values of a SQL expression that lie between two inclusive bounds."""
 
     value: str
     low: float = -math.inf
     high: float = math.inf
 
-    def cell(self) -> str:
-        """SQL for a cell number that never falls as the value rises; null outside the range."""
-        if math.isinf(self.low):
-            scale = f"sign({self.value}) * log1p(abs({self.value})) * {_CELLS_PER_E_FOLD}"
-            return f"IF(abs({self.value}) < double('inf'), floor({scale}), NULL)"
-        inside = f"{self.value} >= {self.low!r}D AND {self.value} <= {self.high!r}D"
-        share = f"({self.value} - ({self.low!r}D)) / {self.high - self.low!r}D"
-        return f"IF({inside}, floor({share} * {_CELLS_PER_RANGE}), NULL)"
-
 
 def exact_quantiles(
     rows: DataFrame, values: Mapping[Key, str], probabilities: Sequence[float]
@@ -50,64 +41,86 @@ def exact_quantiles(
     expressions together, so it should be stored or cheap.
     """
     whole = {key: _Range(f"double({sql})") for key, sql in values.items()}
-    cells = _count_cells(rows, set(whole.values()))
+    cells = _first_pass(rows, sorted(set(whole.values())))
     places = {
-        key: [p * (int(cells[span]["n"].sum()) - 1) for p in probabilities]
+        key: [share * (int(cells[span]["n"].sum()) - 1) for share in probabilities]
         for key, span in whole.items()
         if span in cells
     }
     # Each wanted rank is tracked as a range and the rank within that range.
     wanted = {
-        (key, rank): (whole[key], rank) for key in places for rank in _neighbours(places[key])
+        (key, rank): (whole[key], rank)
+        for key in places
+        for place in places[key]
+        for rank in (math.floor(place), math.ceil(place))
     }
     while cells:
         for target, (span, rank) in wanted.items():
             if span in cells:
                 wanted[target] = _narrow(span, rank, cells[span])
-        cells = _count_cells(rows, {span for span, _ in wanted.values() if span.low < span.high})
+        unsettled = {span for span, _ in wanted.values() if span.low < span.high}
+        cells = _later_pass(rows, sorted(unsettled))
 
     def quantile(key: Key, place: float) -> float:
-        below, above = (wanted[key, rank][0].low for rank in _neighbours([place]))
+        below, above = wanted[key, math.floor(place)][0].low, wanted[key, math.ceil(place)][0].low
         return below + (above - below) * (place % 1)
 
-    missing = [None] * len(probabilities)
-    return {
-        key: [quantile(key, place) for place in places[key]] if key in places else missing
-        for key in values
-    }
+    found = {key: [quantile(key, place) for place in places[key]] for key in places}
+    return {key: found.get(key, [None] * len(probabilities)) for key in values}
 
 
 def exact_medians(rows: DataFrame, values: Mapping[Key, str]) -> dict[Key, float | None]:
     return {key: median for key, [median] in exact_quantiles(rows, values, [0.5]).items()}
 
 
-def _neighbours(places: Sequence[float]) -> Iterator[int]:
-    for place in places:
-        yield math.floor(place)
-        yield math.ceil(place)
+def _first_pass(rows: DataFrame, spans: Sequence[_Range]) -> dict[_Range, pd.DataFrame]:
+    """Cells over the whole number line, which widen as the values grow."""
+    if not spans:
+        return {}
+    listed = ", ".join(span.value for span in spans)
+    values = rows.selectExpr(f"posexplode(array({listed})) AS (span, value)")
+    squeezed = f"sign(value) * (1 - {_TYPICAL_SIZE} / (abs(value) + {_TYPICAL_SIZE}))"
+    finite = values.where("abs(value) < double('inf')")
+    return _count_cells(finite, f"{squeezed} * {_FIRST_CELLS}", spans)
 
 
-def _count_cells(rows: DataFrame, spans: set[_Range]) -> dict[_Range, pd.DataFrame]:
-    """Count, lowest and highest value of each occupied cell, in order, per non-empty range."""
+def _later_pass(rows: DataFrame, spans: Sequence[_Range]) -> dict[_Range, pd.DataFrame]:
+    """Cells of equal width in each range. The ranges of one expression never overlap."""
     if not spans:
         return {}
-    ordered = sorted(spans, key=repr)
-    probes = ", ".join(
-        f"{number}, {span.cell()}, {span.value}" for number, span in enumerate(ordered)
+    expressions = sorted({span.value for span in spans})
+    cases = " ".join(
+        f"WHEN place = {expressions.index(span.value)} "
+        f"AND value >= {span.low!r}D AND value <= {span.high!r}D THEN {number}"
+        for number, span in enumerate(spans)
     )
-    cells = (
-        rows.selectExpr(f"stack({len(ordered)}, {probes}) AS (span, cell, value)")
-        .where("cell IS NOT NULL")
-        .groupBy("span", "cell")
-        .agg(*named({"n": "count(*)", "low": "min(value)", "high": "max(value)"}))
+    values = rows.selectExpr(f"posexplode(array({', '.join(expressions)})) AS (place, value)")
+    values = values.selectExpr(f"CASE {cases} END AS span", "value")
+    lows = ", ".join(f"{span.low!r}D" for span in spans)
+    widths = ", ".join(f"{span.high - span.low!r}D" for span in spans)
+    share = f"(value - array({lows})[span]) / array({widths})[span]"
+    return _count_cells(values.where("span IS NOT NULL"), f"{share} * {_LATER_CELLS}", spans)
+
+
+def _count_cells(
+    values: DataFrame, position: str, spans: Sequence[_Range]
+) -> dict[_Range, pd.DataFrame]:
+    """Per range with values, the count and the bounds of each occupied cell, in rising order."""
+    cells = values.groupBy("span", *named({"cell": f"floor({position})"})).agg(
+        *named({"n": "count(*)", "low": "min(value)", "high": "max(value)"})
     )
     counted = cells.toArrow().to_pandas().sort_values("cell")
-    return {ordered[number]: group for number, group in counted.groupby("span")}
+    return {spans[number]: group for number, group in counted.groupby("span")}
 
 
 def _narrow(span: _Range, rank: int, cells: pd.DataFrame) -> tuple[_Range, int]:
-    """The cell that holds the value of a rank (from 0), and the rank within that cell."""
+    """The smallest known range that holds the value of a rank (from 0), and the rank within it."""
     counts = cells["n"].to_numpy()
     index = np.searchsorted(np.cumsum(counts), rank, side="right")
-    cell = _Range(span.value, float(cells["low"].iloc[index]), float(cells["high"].iloc[index]))
-    return cell, rank - int(counts[:index].sum())
+    rank -= int(counts[:index].sum())
+    low, high = float(cells["low"].iloc[index]), float(cells["high"].iloc[index])
+    if rank == 0:
+        high = low
+    elif rank == counts[index] - 1:
+        low = high
+    return _Range(span.value, low, high), rank

@@ -91,8 +91,10 @@ def dated_amounts(sales: DataFrame) -> DataFrame:
 def all_documents(sales: DataFrame) -> DataFrame:
     """``DOCUMENT_KEYS`` and ``content`` for all fourteen scopes, from two scans of sales rows."""
     amounts = dated_amounts(sales)
-    by_day = scratch.checkpointed(totals(amounts, "sale_date", "region", "category"))
-    by_product = scratch.checkpointed(totals(amounts, "sku", "brand", "region", "category"))
+    by_day, by_product = scratch.all_checkpointed(
+        totals(amounts, "sale_date", "region", "category"),
+        totals(amounts, "sku", "brand", "region", "category"),
+    )
     documents = [
         total_documents(by_day, by_product),
         rollup_documents(by_day),

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.config import DEFAULTS, Settings
-from tillcast.functions.columns import parsed
 from tillcast.functions.dates import dated_in, train_or_test
 from tillcast.operators.features import calendar, history, holidays, interactions
 from tillcast.operators.features.encoding import Vocabulary, code_name
 from tillcast.operators.features.matrix import labelled_matrix
-from tillcast.operators.features.scaling import Scaler, split_fills
+from tillcast.operators.features.scaling import standardise
 from tillcast.operators.forecasting.daily import regressor_series
 from tillcast.operators.totals import finite_prices
 from tillcast.plans.features import stage
@@ -79,12 +78,10 @@ def standard_scale(
 ) -> DataFrame:
     """Standardise the numeric inputs with saved training statistics, filling gaps per split."""
     periods = settings.periods
-    sales = finite_prices(read_sales(spark, data_dir))
-    scaler = Scaler.fit(sales.where(dated_in(periods.train)), CONDITIONS)
+    sales = finite_prices(read_sales(spark, data_dir)).where(dated_in(periods.study))
+    scaled, scaler = standardise(sales.withColumn("split", train_or_test(periods)), CONDITIONS)
     scaler.save(spark, Workspace.open(spark, output_dir).model_path(f"raw_{stage.SCALER}"))
-    rows = sales.where(dated_in(periods.study)).withColumn("split", train_or_test(periods))
-    filled = rows.withColumns(parsed(split_fills(rows, CONDITIONS)))
-    return scaler.scale(filled).select("row_id", "split", *CONDITIONS, TARGET)
+    return scaled.select("row_id", "split", *CONDITIONS, TARGET)
 
 
 def model_matrix(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -7,9 +7,11 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillcast.concurrency import together
 from tillcast.errors import SettingsError
 
 
@@ -38,6 +40,11 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def all_checkpointed(*frames: DataFrame) -> list[DataFrame]:
+    """``checkpointed`` for several independent frames at the same time."""
+    return together(frames[0].sparkSession, *[partial(checkpointed, rows) for rows in frames])
+
+
 def staged(rows: DataFrame, purpose: str) -> DataFrame:
     """As ``checkpointed`` for row-level data: Parquet is smaller and is read column by column."""
     spark = rows.sparkSession
