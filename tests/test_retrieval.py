@@ -16,7 +16,7 @@ from tillcast.config import Answering
 from tillcast.errors import SettingsError
 from tillcast.functions.numbers import divide_half_even
 from tillcast.operators.retrieval import answers, cell_index, tiles
-from tillcast.operators.retrieval.encoders import HashedWords
+from tillcast.operators.retrieval.encoders import HashedTerms
 from tillcast.operators.retrieval.lexical import TermStatistics
 from tillcast.operators.retrieval.neighbours import nearest
 from tillcast.plans.retrieval import jobs
@@ -89,12 +89,15 @@ def test_saved_term_statistics_encode_alike(spark, small_dir, workspace):
     assert_same_rows(reloaded.vectors(store, "doc_id", "content"), vectors)
 
 
-def test_hashed_words_ignore_case_but_not_order(spark):
-    texts = ["Tea in May", "tea, IN may!", "May in tea", "?", None]
-    rows = small_table(spark, enumerate(texts), "row_id int, text string")
-    first, same, reordered, *empty = column(HashedWords(512).encode(rows, "text"), "embedding")
-    assert first == same != reordered
-    assert np.linalg.norm(first) == pytest.approx(1) and empty == [None, None]
+def test_hashed_terms_weigh_the_subject_far_above_the_figures(spark):
+    texts = ["Tea on 2023-01-02: $5", "TEA, on 2023-01-02 $5", "Tea on 2023-01-02: $9"]
+    texts += ["Tea on 2023-02-01: $5", "?", None]
+    rows = small_table(spark, enumerate(texts), "row_id int, content string")
+    encoded = HashedTerms.fit(rows, 512).encode(rows, "row_id", "content")
+    first, same, other_figure, other_day, *empty = column(encoded, "embedding")
+    assert first == same and np.linalg.norm(first) == pytest.approx(1)
+    assert np.dot(first, other_day) < 0.9 < np.dot(first, other_figure) < 0.9999
+    assert empty == [None, None]
 
 
 def test_prompts_hold_the_whole_context_and_end_with_the_question(spark, odd_dir, workspace):

@@ -171,12 +171,12 @@ class Retrieval:
 
     ``stored_dimensions`` is the length of the embeddings that arrive with documents and
     questions. Stores built here use the sentence model in the folder ``sentence_model`` or,
-    without one, words hashed into ``hashed_dimensions``.
+    without one, weighted terms hashed into ``hashed_dimensions``.
     """
 
     top_k: int = 10
     stored_dimensions: int = 64
-    hashed_dimensions: int = 512
+    hashed_dimensions: int = 1024
     sentence_model: str | None = None
 
     def __post_init__(self) -> None:

@@ -89,7 +89,10 @@ def dated_amounts(sales: DataFrame) -> DataFrame:
 
 
 def all_documents(sales: DataFrame) -> DataFrame:
-    """``DOCUMENT_KEYS`` and ``content`` for all fourteen scopes, from two scans of sales rows."""
+    """``doc_id``, ``DOCUMENT_KEYS`` and ``content`` of all scopes, from two scans of sales rows.
+
+    The id is a hash of the keys, so a document keeps it when the store is rebuilt.
+    """
     amounts = dated_amounts(sales)
     by_day, by_product = scratch.all_checkpointed(
         totals(amounts, "sale_date", "region", "category"),
@@ -101,7 +104,8 @@ def all_documents(sales: DataFrame) -> DataFrame:
         breakdown_documents(by_day),
         entity_documents(by_day, by_product),
     ]
-    return _append(documents).select(*DOCUMENT_KEYS, "content")
+    doc_id = F.xxhash64(F.to_json(F.struct(*DOCUMENT_KEYS))).alias("doc_id")
+    return _append(documents).select(doc_id, *DOCUMENT_KEYS, "content")
 
 
 def total_documents(by_day: DataFrame, by_product: DataFrame) -> DataFrame:

@@ -1,20 +1,24 @@
 """Texts as unit vectors of TF-IDF weighted terms, and searching by them."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillcast.functions.text import TERM_PATTERN, terms
+from tillcast.functions.columns import named
+from tillcast.functions.text import plain_terms
 from tillcast.operators.ranking import top_ranked_per
 from tillcast.operators.retrieval import tiles
 from tillcast.operators.skew import lookup
 from tillcast.sources import scratch, tables
 
+Tokenizer = Callable[[str], Column]
+
 # Distances are compared at this many decimals, so that copies of a text always tie.
 _DECIMALS = 9
 _HIT = pa.schema({"question_id": pa.int64(), "doc_id": pa.int64(), "distance": pa.float64()})
@@ -24,21 +28,25 @@ _HIT = pa.schema({"question_id": pa.int64(), "doc_id": pa.int64(), "distance": p
 class TermStatistics:
     """A table of ``term`` and ``doc_count``, the number of documents that hold it.
 
-    The metadata of ``doc_count`` has the number of documents with any term.
+    The metadata of ``doc_count`` has the number of documents with any term. ``terms`` turns the
+    name of a text column into the array of its terms.
     """
 
     table: DataFrame
+    terms: Tokenizer = plain_terms
 
     @classmethod
-    def fit(cls, documents: DataFrame) -> Self:
-        n_documents = documents.where(F.col("content").rlike(TERM_PATTERN)).count()
-        held = documents.select(F.explode(F.array_distinct(terms("content"))).alias("term"))
-        doc_count = F.count("*").alias("doc_count", metadata={"n_documents": n_documents})
-        return cls(scratch.checkpointed(held.groupBy("term").agg(doc_count)))
+    def fit(cls, documents: DataFrame, terms: Tokenizer = plain_terms) -> Self:
+        held = documents.select(F.posexplode(F.array_distinct(terms("content"))).alias("nth", "term"))
+        counts = held.groupBy("term").agg(*named({"n": "count(*)", "firsts": "count_if(nth = 0)"}))
+        counts = scratch.checkpointed(counts)
+        [[n_documents]] = counts.selectExpr("coalesce(sum(firsts), 0)").collect()
+        doc_count = F.col("n").alias("doc_count", metadata={"n_documents": n_documents})
+        return cls(counts.select("term", doc_count), terms)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Self:
-        return cls(tables.load_table(spark, folder))
+    def load(cls, spark: SparkSession, folder: str, terms: Tokenizer = plain_terms) -> Self:
+        return cls(tables.load_table(spark, folder), terms)
 
     def save(self, folder: str) -> None:
         tables.save_table(self.table, folder)
@@ -54,7 +62,7 @@ class TermStatistics:
         and normalising both reuse that partitioning.
         """
         spread = texts.select(id_column, text_column).repartition(id_column)
-        split = spread.select(id_column, F.explode(terms(text_column)).alias("term"))
+        split = spread.select(id_column, F.explode(self.terms(text_column)).alias("term"))
         counts = split.groupBy(id_column, "term").agg(F.expr("count(*) AS term_count"))
         raw = F.expr(f"term_count * (ln({1 + self.n_documents}D / (1 + doc_count)) + 1)")
         length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy(id_column)))

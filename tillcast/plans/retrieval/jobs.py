@@ -53,7 +53,7 @@ def sentence_embeddings(
     if not settings.retrieval.sentence_model:
         raise SettingsError("set retrieval.sentence_model to the folder of an ONNX sentence model")
     texts = documents.all_documents(read_sales(spark, data_dir))
-    return SentenceModel(settings.retrieval.sentence_model).encode(texts, "content")
+    return SentenceModel(settings.retrieval.sentence_model).encode(texts, "doc_id", "content")
 
 
 def document_term_vectors(
