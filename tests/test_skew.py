@@ -33,6 +33,13 @@ def test_cut_series_give_the_lags_and_statistics_of_whole_ones(lopsided, monkeyp
     assert_same_rows(with_rolling(lopsided, [3, 14]), rolling)
 
 
+def test_cut_series_without_gaps_give_the_statistics_of_whole_ones(lopsided, monkeypatch):
+    complete = lopsided.fillna({"units_sold": 7, "price_unit": 1.0})
+    expected = with_rolling(complete, [3, 14])
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 100)
+    assert_same_rows(with_rolling(complete, [3, 14]), expected)
+
+
 def test_no_window_holds_much_of_a_hot_series_or_of_the_null_key(lopsided, large_data):
     def window_size(window):
         whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

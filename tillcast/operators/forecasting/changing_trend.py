@@ -16,6 +16,7 @@ from tillcast.config import Forecasting
 from tillcast.functions.columns import parsed, with_figures
 from tillcast.operators.forecasting.curve import CURVE_TYPES, WEEK_DAYS, YEAR_DAYS, fit_curve
 from tillcast.operators.forecasting.daily import days_after, with_scenarios
+from tillcast.operators.skew import spread
 from tillcast.schema import ddl
 
 HISTORY_DAYS = 90
@@ -32,8 +33,9 @@ def fit(days: DataFrame, keys: Sequence[str], settings: Forecasting) -> DataFram
         key = {name: series[name][0].as_py() for name in keys}
         return pa.Table.from_pylist([key | curve], arrow_schema)
 
-    series = days.selectExpr(*keys, "unix_date(ds) AS day", "double(y) AS y", "true AS whole")
-    return series.groupBy(*keys or ["whole"]).applyInArrow(fit_series, schema)
+    series = days.selectExpr(*keys, "unix_date(ds) AS day", "double(y) AS y")
+    grouped = spread(series, *keys).groupBy(*keys) if keys else series.groupBy()
+    return grouped.applyInArrow(fit_series, schema)
 
 
 def predict(dated_models: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
@@ -13,6 +13,8 @@ from tillcast.errors import MalformedModelError
 
 # The model goes to every task, so its size is checked. 1000 trees of depth 8 fit.
 MAX_NODES = 600_000
+# Rule n is exact up to degree 2n + 1, which covers every path whose pattern fits 64 bits.
+_QUADRATURES = [np.polynomial.legendre.leggauss(size) for size in range(1, 33)]
 
 
 class Node(NamedTuple):
@@ -25,13 +27,9 @@ class Node(NamedTuple):
     yes: "Node | None" = None
     no: "Node | None" = None
 
-
-class Condition(NamedTuple):
-    """What a path asks of one input, and the share of training rows that its tests let through."""
-
-    low: float = -math.inf
-    high: float = math.inf
-    share: float = 1.0
+    def branches(self) -> list[tuple["Node", float]]:
+        """``yes`` and ``no``, each with the share of the training rows that went there."""
+        return [(side, side.cover / (self.yes.cover + self.no.cover)) for side in (self.yes, self.no)]
 
 
 @dataclass(frozen=True)
@@ -61,10 +59,13 @@ class TreeEnsemble:
     @property
     def base_value(self) -> float:
         """The expected prediction when nothing is known about a row."""
-        return sum(
-            value * math.prod(condition.share for condition in path.values())
-            for value, path in self._leaves()
-        )
+
+        def expected(node: Node) -> float:
+            if node.yes is None:
+                return node.value
+            return sum(share * expected(child) for child, share in node.branches())
+
+        return sum(map(expected, self.trees))
 
     def predict(self, matrix: np.ndarray) -> np.ndarray:
         columns = np.ascontiguousarray(matrix.T)
@@ -87,38 +88,28 @@ class TreeEnsemble:
     def contributions(self, matrix: np.ndarray) -> np.ndarray:
         """Exact Shapley values, where an unknown input follows both branches by their cover.
 
-        Shapley values add up over leaves, and a leaf's part depends only on which of its
-        conditions a row meets. So it is worked out once per such pattern, not once per row.
+        Shapley values add up over leaves, and a leaf's part depends only on which inputs of a row
+        contradict the path to it. So it is worked out once per such pattern, not once per row.
         """
         columns = np.ascontiguousarray(matrix.T)
         result = np.zeros_like(columns)
-        for value, path in self._leaves():
-            pattern = np.zeros(len(matrix), dtype=np.int64)
-            for bit, (input_no, (low, high, _)) in enumerate(path.items()):
-                pattern += ((columns[input_no] >= low) & (columns[input_no] < high)) * (1 << bit)
-            if 1 << len(path) <= len(matrix):
-                cases = np.arange(1 << len(path))
-            else:
-                cases, pattern = np.unique(pattern, return_inverse=True)
-            shares = np.array([condition.share for condition in path.values()])
-            for input_no, worth in zip(path, value * _product_game(shares, cases), strict=True):
-                result[input_no] += worth.take(pattern)
-        return result.T
 
-    def _leaves(self) -> Iterator[tuple[float, dict[int, Condition]]]:
-        """Each leaf's value and, by input, the condition for reaching it."""
-        pending: list[tuple[Node, dict[int, Condition]]] = [(tree, {}) for tree in self.trees]
-        while pending:
-            node, path = pending.pop()
+        def visit(node: Node, shares: dict[int, float], missed: np.ndarray) -> None:
+            """``shares`` has the path's inputs; bit j of ``missed`` tells if the jth strays."""
             if node.yes is None:
-                yield node.value, path
-                continue
-            low, high, share = path.get(node.input_no, Condition())
-            share /= node.yes.cover + node.no.cover
-            below = Condition(low, min(high, node.threshold), share * node.yes.cover)
-            above = Condition(max(low, node.threshold), high, share * node.no.cover)
-            pending.append((node.yes, path | {node.input_no: below}))
-            pending.append((node.no, path | {node.input_no: above}))
+                _add_leaf(result, node.value, shares, missed)
+                return
+            tested = node.input_no
+            shares = shares | {tested: shares.get(tested, 1.0)}
+            bit = 1 << list(shares).index(tested)
+            bit = np.min_scalar_type(bit).type(bit)
+            below = columns[tested] < node.threshold
+            for (child, share), strays in zip(node.branches(), (~below, below), strict=True):
+                visit(child, shares | {tested: shares[tested] * share}, missed | (strays * bit))
+
+        for tree in self.trees:
+            visit(tree, {}, np.zeros(len(matrix), dtype=np.uint8))
+        return result.T
 
 
 def _grow(row: Row, unvisited: dict[int, Row], inputs: Sequence[str]) -> Node:
@@ -147,6 +138,17 @@ def _grow(row: Row, unvisited: dict[int, Row], inputs: Sequence[str]) -> Node:
     return Node(row.cover, None, inputs.index(row.feature), row.threshold, *children)
 
 
+def _add_leaf(result: np.ndarray, value: float, shares: dict[int, float], missed: np.ndarray) -> None:
+    """Add one leaf's Shapley values to ``result``, which has a row per input."""
+    if 1 << len(shares) <= len(missed):
+        cases, case_of_row = np.arange(1 << len(shares)), missed.astype(np.intp)
+    else:
+        cases, case_of_row = np.unique(missed.astype(np.intp), return_inverse=True)
+    by_case = value * _product_game(np.array(list(shares.values())), ~cases)
+    for input_no, worth in zip(shares, by_case, strict=True):
+        result[input_no] += worth[case_of_row]
+
+
 def _product_game(shares: np.ndarray, cases: np.ndarray) -> np.ndarray:
     """Shapley values, by player and case, of a game that is worth a product of one factor each.
 
@@ -158,7 +160,3 @@ def _product_game(shares: np.ndarray, cases: np.ndarray) -> np.ndarray:
     gains = ((cases >> np.arange(len(shares))[:, None]) & 1) - shares[:, None]
     factors = shares[:, None, None] + gains[:, :, None] * (points + 1) / 2
     return gains * ((factors.prod(axis=0) / factors) @ (weights / 2))
-
-
-# Rule n is exact up to degree 2n + 1, which covers every path whose pattern fits 64 bits.
-_QUADRATURES = [np.polynomial.legendre.leggauss(size) for size in range(1, 33)]

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from tillcast.functions.columns import named
 from tillcast.operators import skew
 from tillcast.schema import SERIES
+from tillcast.sources import scratch
+
+Derive = Callable[[WindowSpec], Mapping[str, Column]]
 
 ORDER = ("sale_date", "row_id")
 
@@ -38,7 +41,7 @@ def last_rows(rows: DataFrame, count: int, keys: Sequence[str] = SERIES) -> Data
 def look_back(
     rows: DataFrame,
     reach: int,
-    derive: Callable[[WindowSpec], Mapping[str, Column]],
+    derive: Derive,
     keys: Sequence[str] = SERIES,
     fill_forward: bool = False,
 ) -> DataFrame:
@@ -47,16 +50,21 @@ def look_back(
     They are null on rows that are in no series. With ``fill_forward``, a null takes the latest
     value before it in its series, however far back that is.
     """
-    member = in_series(keys)
-    pieces, was_cut = _with_pieces(rows.withColumn("_member", member), keys)
+    pieces, was_cut = _with_pieces(rows.withColumn("_member", in_series(keys)), keys)
     pieces = pieces.withColumn("_borrowed", F.lit(False))
+    piece = (*keys, "_piece")
     if was_cut:
-        pieces = pieces.unionByName(_borrowed_rows(pieces, reach, keys))
+        tails = last_rows(pieces.where("_piece > 0"), reach + 1, piece)
+        pieces = pieces.unionByName(_borrowed_rows(tails, reach, keys))
 
-    columns = derive(Window.partitionBy(*keys, "_piece").orderBy(*ORDER))
-    result = pieces.withColumns(dict(columns)).where("NOT _borrowed")
+    window = Window.partitionBy(*piece).orderBy(*ORDER)
+    columns = dict(derive(window))
+    result = derived = pieces.withColumns(columns).where("NOT _borrowed")
     if fill_forward:
-        result = _fill_forward(result, list(columns), keys, was_cut)
+        so_far = window.rowsBetween(Window.unboundedPreceding, 0)
+        result = derived.withColumns({name: F.last(name, True).over(so_far) for name in columns})
+        if was_cut:
+            result = _inherit(result, _endings(derived, tails, derive, keys), keys)
     masked = [f"IF(_member, {name}, NULL) AS {name}" for name in columns]
     return result.selectExpr(*rows.columns, *masked)
 
@@ -109,31 +117,38 @@ def _cut_points(placed: DataFrame, hot: Sequence[Row]) -> list[float]:
     return sorted({-math.inf, 0.0, *positions[step::step], math.inf})
 
 
-def _borrowed_rows(pieces: DataFrame, reach: int, keys: Sequence[str]) -> DataFrame:
+def _borrowed_rows(tails: DataFrame, reach: int, keys: Sequence[str]) -> DataFrame:
     """Copies of the closing rows of each piece, addressed to the later pieces that reach them."""
-    tails = last_rows(pieces.where("_piece > 0"), reach, (*keys, "_piece"))
     following = Window.partitionBy(*keys).orderBy(*ORDER).rowsBetween(1, reach)
     reached = tails.withColumn("_reached", F.collect_set("_piece").over(following))
     addressed = reached.withColumn("_piece", F.expr("explode(array_remove(_reached, _piece))"))
     return addressed.withColumn("_borrowed", F.lit(True)).drop("_reached")
 
 
-def _fill_forward(
-    rows: DataFrame, names: Sequence[str], keys: Sequence[str], was_cut: bool
-) -> DataFrame:
-    """Fill nulls from within the piece, then from the values that earlier pieces ended on."""
-    piece = [*keys, "_piece"]
-    so_far = Window.partitionBy(*piece).orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, 0)
-    filled = rows.withColumns({name: F.last(name, True).over(so_far) for name in names})
-    if not was_cut:
-        return filled
+def _endings(derived: DataFrame, tails: DataFrame, derive: Derive, keys: Sequence[str]) -> DataFrame:
+    """The last non-null value of each derived column, per piece of a hot series.
 
-    closing = {
+    As a rule these are all on a piece's last row, and the tails suffice to compute that one. Only
+    if a piece ends on a null are the hot series read again.
+    """
+    piece = (*keys, "_piece")
+    columns = dict(derive(Window.partitionBy(*keys).orderBy(*ORDER)))
+    final = last_rows(tails.withColumns(columns), 1, piece).select(*piece, *columns)
+    final = scratch.checkpointed(final)
+    if final.where(" OR ".join(f"{name} IS NULL" for name in columns)).isEmpty():
+        return final
+    latest = {
         name: f"max_by({name}, struct({', '.join(ORDER)})) FILTER (WHERE {name} IS NOT NULL)"
-        for name in names
+        for name in columns
     }
-    endings = rows.where("_piece > 0").groupBy(*piece).agg(*named(closing))
+    return derived.where("_piece > 0").groupBy(*piece).agg(*named(latest))
+
+
+def _inherit(rows: DataFrame, endings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Fill the nulls at the start of a piece with the values that earlier pieces ended on."""
+    piece = [*keys, "_piece"]
+    names = endings.drop(*piece).columns
     earlier = Window.partitionBy(*keys).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
     inherited = F.struct(*[F.last(name, True).over(earlier).alias(name) for name in names])
-    joined = filled.join(endings.select(*piece, inherited.alias("_inherited")), piece, "left")
+    joined = rows.join(endings.select(*piece, inherited.alias("_inherited")), piece, "left")
     return joined.withColumns({name: F.coalesce(name, f"_inherited.{name}") for name in names})

@@ -25,6 +25,11 @@ def is_small(table: DataFrame) -> bool:
     return (size or 0) <= SMALL_TABLE_BYTES
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that are small but slow to process over all cores, whatever their size."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str], *statistics: Column) -> list[Row]:
     """``key_hash``, ``n_rows`` and further statistics of the keys that would overload a task.
 

@@ -16,6 +16,7 @@ from tillcast.sources import files
 MAX_PARTS = 4096
 _ROWS_PER_PART = 5_000_000
 _MIN_PARTS = 8
+_SALTS = 4
 _MIN_IDS_PER_PART = 65_536
 
 
@@ -108,8 +109,9 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, part: str) -> dict[str, str]:
         write = f"data/{uuid.uuid4().hex}"
-        # Unlike repartition, a rebalance spreads a crowded part over several tasks.
-        parted = rows.withColumn("part", F.expr(part)).hint("rebalance", "part")
+        # The salt lets a few tasks share each part; the rebalance splits a crowded one further.
+        salted = rows.selectExpr("*", f"{part} AS part", f"pmod(hash(*), {_SALTS}) AS _salt")
+        parted = salted.hint("rebalance", "part", "_salt").drop("_salt")
         parted.write.partitionBy("part").parquet(f"{self._folder}/{write}")
         return self._parts_in(write)
 
