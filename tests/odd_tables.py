@@ -23,6 +23,7 @@ _NULLABLE = {
 }
 # The last two sort one way by code point and the other way in UTF-16.
 _ODD_LABELS = ("", " ", "all", "it's 100% {odd}", "Ａ", "\U0001f33e")
+_ODD_PRICES = (math.inf, -math.inf, -0.0, 2.675)
 _ODD_VECTORS = ([math.inf] * 64, [-math.inf] + [0.0] * 63, [None] + [0.1] * 63, [0.0] * 64, [1.0])
 
 
@@ -45,11 +46,11 @@ def _odd_rows() -> dict[str, list[dict]]:
     autumn = date(2023, 10, 1)
     changes = [
         dict.fromkeys(SALES_COLUMNS),
-        *({"price_unit": price, "sale_date": autumn} for price in (math.inf, -math.inf, -0.0, 2.675)),
+        *({"price_unit": price, "sale_date": autumn} for price in _ODD_PRICES),
         *(dict.fromkeys(("sku", "brand", "region", "category"), label) for label in _ODD_LABELS),
         {"stock_available": -1, "promotion_flag": 2, "units_sold": -500},
         {"sale_date": date(2019, 12, 31), "units_sold": None, "price_unit": None, "region": None},
-        {"sale_date": date(2020, 2, 29), "brand": "Lone", "category": None, "stock_available": None},
+        {"sale_date": date(2020, 2, 29), "brand": "One", "category": None, "stock_available": None},
         *({"sku": "flat", "sale_date": day(n, autumn), "price_unit": 0.1} for n in range(7)),
         *(
             {"sku": "gappy", "sale_date": day(n), "units_sold": n if n in (3, 5, 70) else None}
@@ -82,7 +83,9 @@ def _odd_rows() -> dict[str, list[dict]]:
             {**asked, "question_id": -number, "embedding": vector}
             for number, vector in enumerate(_ODD_VECTORS)
         ],
-        "holiday_calendar": [{"holiday_date": day(0), "holiday_name": name} for name in _ODD_LABELS],
+        "holiday_calendar": [
+            {"holiday_date": day(0), "holiday_name": name} for name in _ODD_LABELS
+        ],
         "holiday_rules": [
             {**rule, "rule_id": -1, "month_no": 13, "day_no": 1},
             {**rule, "rule_id": -2, "month_no": 4, "day_no": 31},

@@ -45,8 +45,8 @@ def entry(entry_id: int, row_id: int | None, hour: int = 0, **values: Any) -> di
 
 def table(spark: SparkSession, name: str, rows: Iterable[Mapping[str, Any]]) -> DataFrame:
     """Rows in the declared schema of an input table; columns that a row leaves out are null."""
-    columns = TABLES[name]
-    return small_table(spark, [[row.get(column) for column in columns] for row in rows], ddl(columns))
+    values = [[row.get(column) for column in TABLES[name]] for row in rows]
+    return small_table(spark, values, ddl(TABLES[name]))
 
 
 def sales(spark: SparkSession, **columns: Iterable[Any]) -> DataFrame:

@@ -65,8 +65,8 @@ def test_portfolio_estimates_are_close_and_ignore_repeats(spark):
     assert (overall.n_rows, overall.n_brands) == (120_000, 1)
     assert (overall.n_skus, overall.n_series) == pytest.approx((60_000, 120_000), rel=0.03)
 
-    repeated = rows.union(rows).repartition(7, F.reverse("sku"))
-    assert_same_rows(headline.approximate_portfolio(repeated).drop("n_rows"), estimates.drop("n_rows"))
+    repeated = headline.approximate_portfolio(rows.union(rows).repartition(7, F.reverse("sku")))
+    assert_same_rows(repeated.drop("n_rows"), estimates.drop("n_rows"))
 
 
 def test_the_dashboard_alone_needs_the_cleaned_table(spark, workspace):

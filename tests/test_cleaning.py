@@ -24,7 +24,8 @@ def test_fills_for_ties_even_counts_and_empty_columns(spark):
     )
     filled = imputation.fill_missing(rows, imputation.learn_fills(rows))
     last = filled.where("row_id = 5").first()
-    assert (last.brand, last.channel, last.units_sold, last.price_unit) == ("a", "Unknown", 2.5, None)
+    assert (last.brand, last.channel) == ("a", "Unknown")
+    assert (last.units_sold, last.price_unit) == (2.5, None)
     assert column(filled, "n_filled") == [1, 1, 1, 1, 3]
 
 
@@ -58,7 +59,8 @@ def test_approximate_fences_keep_their_rank_error(spark, medium_dir):
         assert row.n_values == len(values)
         assert row.n_outside == np.sum((values < row.lower_fence) | (values > row.upper_fence))
         for share, estimate in [(0.25, row.q1), (0.5, row.q2), (0.75, row.q3)]:
-            assert np.mean(values < estimate) - 0.001 <= share <= np.mean(values <= estimate) + 0.001
+            assert np.mean(values < estimate) <= share + 0.001
+            assert np.mean(values <= estimate) >= share - 0.001
 
 
 def test_preprocessing_stores_splits_and_a_rerun_replaces_them(spark, tmp_path, workspace):

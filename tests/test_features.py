@@ -17,14 +17,9 @@ from tillcast.operators.features.scaling import Scaler, standardise
 
 
 def test_holiday_distances_stay_within_the_year(spark):
-    calendar = table(
-        spark,
-        "holiday_calendar",
-        [
-            {"holiday_date": holiday, "holiday_name": "Feast"}
-            for holiday in (date(2023, 12, 31), date(2024, 7, 4), date(2024, 12, 25), date(2025, 1, 1))
-        ],
-    )
+    feasts = [date(2023, 12, 31), date(2024, 7, 4), date(2024, 12, 25), date(2025, 1, 1)]
+    entries = [{"holiday_date": feast, "holiday_name": "Feast"} for feast in feasts]
+    calendar = table(spark, "holiday_calendar", entries)
     rows = sales(spark, sale_date=[date(2024, 7, 3), date(2024, 12, 25), date(2024, 12, 26), None])
     marked = holidays.with_holidays(rows, calendar)
     assert column(marked, "days_to_holiday") == [1, 0, 0, None]
@@ -80,8 +75,8 @@ def test_a_matrix_keeps_its_input_names_and_never_holds_its_own_target(spark, wo
 
 @pytest.fixture(scope="module")
 def feature_tables(spark):
-    dates = [date(2023, 3, 1), date(2023, 4, 1), date(2023, 5, 1), date(2023, 7, 1), date(2023, 8, 1)]
-    rows = sales(spark, sale_date=dates, units_sold=[1, 2, 3, 4, 5], stock_available=[1, 3, -1, 0, 4])
+    dates = [date(2023, month, 1) for month in (3, 4, 5, 7, 8)]
+    rows = sales(spark, sale_date=dates, units_sold=range(1, 6), stock_available=[1, 3, -1, 0, 4])
     cleaned = clean_sales(rows, CleaningRules.learn(rows, Cleaning()), Periods())
     calendar = table(spark, "holiday_calendar", [])
     return build_features(cleaned, calendar, Features(include_rolling=True))

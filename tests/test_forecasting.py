@@ -23,7 +23,8 @@ def test_the_forecaster_recovers_a_bend_and_both_seasons(spark):
     trend = 100 + 0.2 * t - 0.3 * np.maximum(t - 500, 0)
     weekly, yearly = 0.1 * np.sin(2 * np.pi * t / 7), 0.2 * np.cos(2 * np.pi * t / 365.25)
     y = trend * (1 + weekly + yearly) + np.random.default_rng(0).normal(size=len(t))
-    days = spark.createDataFrame(pd.DataFrame({"k": "k", "ds": [day(n, START) for n in range(1000)], "y": y}))
+    dates = [day(n, START) for n in range(len(t))]
+    days = spark.createDataFrame(pd.DataFrame({"k": "k", "ds": dates, "y": y}))
 
     parts = changing_trend.decompose(days, ["k"], Forecasting()).orderBy("ds").toPandas()
     np.testing.assert_allclose(parts.trend, trend, rtol=0.02)

@@ -15,7 +15,7 @@ HEADER = ",".join(SALES_COLUMNS)
 LINE = "2023-01-02,tea,Leaf,Core,Drinks,Shop,North,Solo,2.5,0,2,100,10"
 MAIN_LINES = [
     "",
-    "﻿" + HEADER,
+    "\ufeff" + HEADER,
     '2024-02-29, tea ,"Leaf, ""Gold""",NA,N/A,NULL,"",NaN,-.5,+1,2,-1,7',
     "",
     "2023-01-02,short",
@@ -37,6 +37,7 @@ FILES = {
     "twice.csv": HEADER + ",sku",
     "ragged.csv": f"{HEADER}\n{LINE}\n{LINE},",
     "backup.csv.bak": f"{HEADER}\n{LINE}",
+    "broken.csv.gz": "not an archive",
 }
 
 
@@ -59,6 +60,7 @@ def test_audit_says_why_each_file_is_skipped(spark, exports):
         "twice.csv": ("other_columns", 0, [], []),
         "ragged.csv": ("unreadable", 2, [], []),
         "backup.csv.bak": ("not_csv", 1, [], []),
+        "broken.csv.gz": ("not_csv", 0, [], []),
     }
 
 
@@ -76,7 +78,7 @@ def test_ingest_types_good_lines_and_quarantines_the_rest(spark, exports, worksp
     quarantine = workspace.load("export_quarantine")
     assert column(quarantine, "line_text", "line_no") == MAIN_LINES[5:]
     assert column(quarantine, "reason", "line_no")[-1] == "units_sold is no bigint"
-    assert spark.read.json(workspace.report_path("skipped_exports")).count() == 6
+    assert spark.read.json(workspace.report_path("skipped_exports")).count() == 7
 
     appended = append_exports(sales(spark, sku=["first", "second"]), loaded)
     assert column(appended, "sku") == ["first", "second", "tea", "tea", " tea ", "short"]

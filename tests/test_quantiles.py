@@ -22,7 +22,8 @@ def test_quantiles_of_awkward_distributions(spark):
     rows = spark.createDataFrame(pa.table(columns)).repartition(3)
     found = exact_quantiles(rows, {name: name for name in columns}, SHARES)
     for name, values in columns.items():
-        np.testing.assert_allclose(found[name], np.quantile(values, SHARES), rtol=1e-12, err_msg=name)
+        expected = np.quantile(values, SHARES)
+        np.testing.assert_allclose(found[name], expected, rtol=1e-12, err_msg=name)
 
 
 def test_only_finite_values_count(spark):

@@ -5,6 +5,7 @@ import json
 import shutil
 import urllib.request
 from decimal import Decimal
+from unittest.mock import Mock
 from urllib.error import HTTPError
 
 import numpy as np
@@ -60,7 +61,7 @@ def test_many_small_tiles_find_the_same_documents(spark, odd_dir, large_data, mo
     assert_same_rows(getattr(jobs, name)(spark, odd_dir), run_sql(statement(name), odd_dir))
 
 
-def test_approximate_search_finds_most_neighbours_in_part_of_the_store(spark, medium_dir, workspace):
+def test_approximate_search_finds_most_neighbours_in_few_cells(spark, medium_dir, workspace):
     found = jobs.nearest_documents_approx(spark, medium_dir, workspace.root)
     exact = run_sql(statement("nearest_documents"), medium_dir).to_pandas()
     hits = found.toPandas()
@@ -78,8 +79,10 @@ def test_the_cell_index_spreads_copies_over_tiles_and_still_fills_k(spark, tmp_p
     documents = embedded(spark, "doc_id", [[0, 0]] * 200 + [[50 * n, 9] for n in range(1, 6)])
     questions = embedded(spark, "question_id", [[0, 1], [250, 9]])
     index = cell_index.CellIndex.build(documents, questions.limit(1), 3, str(tmp_path / "index"))
-    assert max(size for _, size in index.documents.groupBy("tile").count().collect()) <= 40
+    monkeypatch.setattr(tiles, "search_tiles", Mock(wraps=tiles.search_tiles))
     assert_same_rows(index.nearest(questions, 3), nearest(questions, documents, 3))
+    searched = tiles.search_tiles.call_args.args[1]
+    assert max(size for _, size in searched.groupBy("tile").count().collect()) <= 40
 
 
 def test_saved_term_statistics_encode_alike(spark, small_dir, workspace):
@@ -104,7 +107,8 @@ def test_prompts_hold_the_whole_context_and_end_with_the_question(spark, odd_dir
     prompts = jobs.answer_questions(spark, odd_dir, workspace.root)
     expected = run_sql(statement("question_contexts"), odd_dir).drop_columns("best_distance")
     assert_same_rows(prompts.drop("prompt", "fallback"), expected)
-    for row in prompts.join(read_input(spark, odd_dir, "analyst_questions"), "question_id").collect():
+    questions = read_input(spark, odd_dir, "analyst_questions")
+    for row in prompts.join(questions, "question_id").collect():
         if row.doc_ids:
             assert f"\n=== CONTEXT ===\n{row.context}" in row.prompt
             assert row.prompt.endswith(row.question or "") and row.fallback is None
@@ -115,7 +119,7 @@ def test_prompts_hold_the_whole_context_and_end_with_the_question(spark, odd_dir
 
 def test_without_a_store_every_answer_is_the_fallback(spark, small_dir, tmp_path):
     shutil.copy(f"{small_dir}/analyst_questions.parquet", tmp_path)
-    replies = jobs.generate_answers(spark, str(tmp_path), model=lambda prompt: "should not be asked")
+    replies = jobs.generate_answers(spark, str(tmp_path), model=lambda prompt: "never asked")
     assert replies.groupBy("answer").count().collect() == [(answers.FALLBACK, 200)]
 
 
@@ -125,15 +129,15 @@ def test_transient_failures_are_retried_and_lasting_ones_kept(spark):
     def moody_model(prompt: str) -> str:
         calls.append(prompt)
         if prompt.isdigit():
-            raise HTTPError("https://example.invalid", int(prompt), f"try {calls.count(prompt)}", {}, None)
+            message = f"try {calls.count(prompt)}"
+            raise HTTPError("https://example.invalid", int(prompt), message, {}, None)
         if calls.count(prompt) < 3:
             raise TimeoutError
         return " fine "
 
-    prompts = small_table(
-        spark,
-        [(n, text, None, [n], ["source"]) for n, text in enumerate(["slow", "401", "429", "503", "400"])],
-        "question_id int, prompt string, fallback string, doc_ids array<int>, sources array<string>",
+    texts = enumerate(["slow", "401", "429", "503", "400"])
+    prompts = small_table(spark, texts, "question_id int, prompt string").selectExpr(
+        "*", "string(NULL) AS fallback", "array(1) AS doc_ids", "array('source') AS sources"
     )
     replies = answers.generate(prompts, moody_model, Answering(pause_seconds=0.0))
     assert [(r.answer, r.failure, r.error, r.sources) for r in sorted(replies.collect())] == [

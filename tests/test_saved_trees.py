@@ -101,8 +101,8 @@ def test_rolling_forward_equals_extending_each_series_row_by_row(spark, odd_dir)
             units.append(sum(worth(tree, inputs, range(14)) for tree in model.trees))
             expected[*key, ds, ds.day] = units[-1]
 
-    found = {tuple(row[:4]): row.predicted for row in recursive_model_forecast(spark, odd_dir).collect()}
-    assert found == pytest.approx(expected)
+    found = recursive_model_forecast(spark, odd_dir).collect()
+    assert {tuple(row[:4]): row.predicted for row in found} == pytest.approx(expected)
 
 
 def test_permutation_importance_is_close_to_real_shuffles(spark, odd_dir, monkeypatch):

@@ -19,7 +19,7 @@ def lopsided(spark):
     return sales(
         spark,
         sku=[chance.choice(["hot", "hot", "hot", "cold", "rare", None]) for _ in range(n)],
-        sale_date=[chance.choice([day(50), day(row // 10), day(row // 10), None]) for row in range(n)],
+        sale_date=[chance.choice([day(50), day(i // 10), day(i // 10), None]) for i in range(n)],
         units_sold=[None if row % 400 > 90 else chance.randrange(50) for row in range(n)],
         price_unit=[chance.choice([1.5, 2.25, float("nan")]) for _ in range(n)],
     )

@@ -58,7 +58,8 @@ def test_linear_baseline_equals_least_squares(spark, odd_dir):
 
 
 def test_linear_fit_survives_constant_and_collinear_inputs(spark):
-    rows = spark.range(0, 50, 1, 3).selectExpr("id AS a", "2 * id AS b", "0.1D AS c", "3 + 4 * id AS y")
+    numbers = spark.range(50, numPartitions=3)
+    rows = numbers.selectExpr("id AS a", "2 * id AS b", "0.1D AS c", "3 + 4 * id AS y")
     model = LinearModel.fit(rows, ["a", "b", "c"], "y")
     assert model.slopes["c"] == 0
     assert (model.intercept, model.slopes["a"] + 2 * model.slopes["b"]) == pytest.approx((3, 4))

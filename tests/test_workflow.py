@@ -77,7 +77,8 @@ def test_evaluation_agrees_with_the_stored_residuals_and_with_training(built):
 
 def test_the_store_holds_every_document_with_a_vector_of_its_own(built, odd_dir):
     store = built.load(retrieval.STORE)
-    assert_same_rows(store.drop("doc_id", "embedding"), run_sql(statement("stored_documents"), odd_dir))
+    expected = run_sql(statement("stored_documents"), odd_dir)
+    assert_same_rows(store.drop("doc_id", "embedding"), expected)
     rows = store.toPandas()
     assert rows.doc_scope.nunique() == 14 and rows.doc_id.is_unique
     np.testing.assert_allclose(np.linalg.norm(np.stack(rows.embedding), axis=1), 1, atol=1e-5)

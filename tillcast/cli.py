@@ -30,7 +30,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillcast", description="Retail demand analytics on Spark")
+    parser = argparse.ArgumentParser(prog="tillcast", description="Retail demand analytics")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, function) -> argparse.ArgumentParser:
@@ -108,7 +108,8 @@ def _summarise(outcomes: Sequence[stages.Outcome]) -> int:
     if not outcomes:
         print("nothing is missing")
     for outcome in outcomes:
-        detail = outcome.error or ("" if outcome.records is None else f"{outcome.records:,} records")
+        records = "" if outcome.records is None else f"{outcome.records:,} records"
+        detail = outcome.error or records
         print(f"{outcome.stage:21}{outcome.status:11}{outcome.seconds:8.1f} s  {detail}")
     return int(stages.failed(outcomes))
 

@@ -41,7 +41,7 @@ def dashboard_figures(sales: DataFrame) -> DataFrame:
         "monthly_growth": (trends.monthly_growth(days), month, "growth_pct"),
     }
     figures = [
-        rows.selectExpr(f"'{name}' AS panel", f"string({item}) AS item", f"double({value}) AS figure")
+        rows.selectExpr(f"'{name}'", f"string({item})", f"double({value})")
         for name, (rows, item, value) in panels.items()
     ]
-    return reduce(DataFrame.unionByName, figures)
+    return reduce(DataFrame.union, figures).toDF("panel", "item", "figure")

@@ -35,7 +35,7 @@ def promotion_lift(sales: DataFrame, dimensions: Sequence[str] = DIMENSIONS) ->
 
 
 def price_volume_relation(sales: DataFrame) -> DataFrame:
-    """One row: the correlation of price and units, and mean units on each side of the mean price."""
+    """One row: how price and units correlate, and mean units on each side of the mean price."""
     priced = finite_prices(sales).where("price_unit IS NOT NULL")
     # Rounding must not push the mean of equal prices below them.
     mean = priced.selectExpr("greatest(avg(price_unit), min(price_unit)) AS mean_price")

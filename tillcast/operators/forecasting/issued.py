@@ -9,6 +9,8 @@ from tillcast.functions.numbers import finite, is_finite
 from tillcast.operators.forecasting.changing_trend import HISTORY_DAYS
 from tillcast.operators.forecasting.daily import with_scenarios
 from tillcast.operators.ranking import latest_per, top_ranked_per
+from tillcast.operators.skew import lookup
+from tillcast.sources import scratch
 
 STABLE_WITHIN_PCT = 5
 TIE_TOLERANCE = 1e-9
@@ -45,9 +47,10 @@ def scenarios_with_history(log: DataFrame, days: DataFrame, model_name: str) ->
     runs = latest_per(log.where(F.col("model_name") == model_name), ["sku"], _VERSION)
     numbers = [finite(name).alias(name) for name in ("yhat", "yhat_lower", "yhat_upper")]
     issued = log.select("sku", "run_id", "ds", *numbers)
-    chosen = issued.join(runs, ["sku", "run_id"], "left_semi").distinct()
+    run = ["sku", "run_id"]
+    chosen = lookup(issued, scratch.checkpointed(runs.select(run)), run, "left_semi").distinct()
 
-    starts = chosen.groupBy("sku", "run_id").agg(F.min("ds").alias("first_day"))
+    starts = chosen.groupBy(run).agg(F.min("ds").alias("first_day"))
     before = days.join(starts, "sku").where("ds < first_day")
     actual = top_ranked_per(before, ["sku"], HISTORY_DAYS, F.desc("ds")).selectExpr(
         "sku", "ds", "'actual' AS kind", "run_id", "double(y) AS units"

@@ -44,7 +44,7 @@ def fit(days: DataFrame, keys: Sequence[str], origin: date) -> DataFrame:
 def forecast(
     models: DataFrame, keys: Sequence[str], origin: date, settings: Forecasting
 ) -> DataFrame:
-    """Every fitted series over the horizon after the latest date of any, with band and scenarios."""
+    """Every series over the horizon after the latest date of any, with band and scenarios."""
     dated = with_figures(models, models.selectExpr("max(last_date) AS latest_date"))
     future = dated.select("*", days_after(F.col("latest_date"), settings.horizon_days))
     trend = f"intercept + slope * datediff(ds, DATE'{origin}')"

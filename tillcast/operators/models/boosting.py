@@ -151,8 +151,8 @@ def curve_length(errors: Sequence[float], patience: int, max_rounds: int) -> int
 
 def _training_rows(matrix: DataFrame, held_back: Column) -> tuple[DataFrame, dict[bool, int]]:
     """The labelled rows, stored because boosting reads them often, and their count by side."""
-    labelled = matrix.where("target IS NOT NULL")
-    rows = scratch.staged(labelled.select("features", "target", held_back.alias("held_back")), "fit")
+    labelled = matrix.where("target IS NOT NULL").withColumn("held_back", held_back)
+    rows = scratch.staged(labelled.select("features", "target", "held_back"), "training")
     sizes = dict(rows.groupBy("held_back").count().collect())
     if not sizes:
         raise MissingInputError("there are no rows with units_sold to train on")

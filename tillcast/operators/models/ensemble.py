@@ -29,7 +29,8 @@ class Node(NamedTuple):
 
     def branches(self) -> list[tuple["Node", float]]:
         """``yes`` and ``no``, each with the share of the training rows that went there."""
-        return [(side, side.cover / (self.yes.cover + self.no.cover)) for side in (self.yes, self.no)]
+        both = self.yes.cover + self.no.cover
+        return [(side, side.cover / both) for side in (self.yes, self.no)]
 
 
 @dataclass(frozen=True)
@@ -138,7 +139,9 @@ def _grow(row: Row, unvisited: dict[int, Row], inputs: Sequence[str]) -> Node:
     return Node(row.cover, None, inputs.index(row.feature), row.threshold, *children)
 
 
-def _add_leaf(result: np.ndarray, value: float, shares: dict[int, float], missed: np.ndarray) -> None:
+def _add_leaf(
+    result: np.ndarray, value: float, shares: dict[int, float], missed: np.ndarray
+) -> None:
     """Add one leaf's Shapley values to ``result``, which has a row per input."""
     if 1 << len(shares) <= len(missed):
         cases, case_of_row = np.arange(1 << len(shares)), missed.astype(np.intp)

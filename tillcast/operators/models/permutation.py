@@ -33,13 +33,8 @@ def permutation_importance(matrix: DataFrame, model: TreeEnsemble, seed: int) ->
                 changed[:, shuffled] = np.roll(inputs[:, shuffled], 1)
             return np.abs(model.predict(changed) - actual).sum()
 
-        shared = {"size": len(actual), "before": total_error(None)}
-        return pa.Table.from_pylist(
-            [
-                {"feature": name, **shared, "after": total_error(place)}
-                for place, name in enumerate(model.inputs)
-            ]
-        )
+        after = [total_error(place) for place in range(len(model.inputs))]
+        return pa.table({"size": [len(actual)], "before": [total_error(None)], "after": [after]})
 
     rows = matrix.where(f"{TARGET} IS NOT NULL")
     n_blocks = max(1, math.ceil(rows.count() / BLOCK_ROWS))
@@ -48,12 +43,15 @@ def permutation_importance(matrix: DataFrame, model: TreeEnsemble, seed: int) ->
         "features", TARGET, ticket.alias("ticket"), F.pmod(ticket, n_blocks).alias("block")
     )
     errors = dealt.groupBy("block").applyInArrow(
-        block_errors, "feature string, size bigint, before double, after double"
+        block_errors, "size bigint, before double, after array<double>"
+    )
+    shuffled = ", ".join(f"'{name}', sum(after[{n}])" for n, name in enumerate(model.inputs))
+    sums = {"n_rows": "sum(size)", "before": "sum(before)", "by_input": f"map({shuffled})"}
+    overall = errors.agg(*named(sums)).where("n_rows > 0")
+    return overall.selectExpr("*", "explode(by_input) AS (feature, after)").selectExpr(
+        "feature",
+        "n_rows",
+        "before / n_rows AS base_mae",
+        "after / n_rows AS permuted_mae",
+        "(after - before) / n_rows AS importance",
     )
-    figures = {
-        "n_rows": "sum(size)",
-        "base_mae": "sum(before) / sum(size)",
-        "permuted_mae": "sum(after) / sum(size)",
-        "importance": "sum(after - before) / sum(size)",
-    }
-    return errors.groupBy("feature").agg(*named(figures))

@@ -1,7 +1,6 @@
 """Approximate nearest documents: a question looks only into the cells of the store nearest to it.
 
-This is an inverted-file index (Sivic and Zisserman 2003). Cells are k-means clusters of a bounded
-sample; every document of the store is then filed under its cell.
+This is an inverted-file index (Sivic and Zisserman 2003) whose cells are k-means clusters.
 """
 
 import math
@@ -10,145 +9,131 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.errors import MissingInputError
 from tillcast.functions.arrays import to_matrix
 from tillcast.operators.retrieval import tiles
-from tillcast.operators.retrieval.neighbours import VectorSearch
+from tillcast.operators.retrieval.neighbours import VectorSearch, nearest
 from tillcast.operators.skew import lookup
 from tillcast.sources import files, scratch, tables
 
-_SAMPLE_DOCUMENTS = 30_000
-_SAMPLE_QUESTIONS = 200
-_MAX_CELLS = 1024
-_KMEANS_STEPS = 10
+_MAX_CELLS = 2048
+_TRAINING_DOCUMENTS_PER_CELL = 50
+_KMEANS_STEPS = 5
+_TUNING_QUESTIONS = 32
 _CELLS_FILE = "_cells.json"
 
 
 @dataclass(frozen=True)
 class CellIndex:
-    """Documents stored by ``tile``. A crowded cell is spread over several consecutive tiles.
-
-    ``sampled`` counts the sample's documents per cell, a lower bound of the cell's size.
-    ``first_tile`` has one more entry than there are cells.
-    """
+    """Documents stored by ``cell``, each cell's centre and size, and how many cells to probe."""
 
     documents: DataFrame
-    centres: np.ndarray
-    sampled: np.ndarray
-    first_tile: np.ndarray
+    centres: list[list[float]]
+    sizes: list[int]
     n_probes: int
 
     @classmethod
     def build(
-        cls, documents: DataFrame, questions: DataFrame, k: int, folder: str, recall: float = 0.9
+        cls, documents: DataFrame, questions: DataFrame, k: int, folder: str, recall: float = 0.95
     ) -> Self:
-        """File the documents in ``folder``, and tune the search on typical ``questions``.
+        """File all documents in ``folder``, and tune the search on a few typical ``questions``.
 
-        ``n_probes`` becomes the number of cells in which those questions find the share ``recall``
-        of their k nearest sampled documents.
+        ``n_probes`` becomes the number of cells in which those find the share ``recall`` of their
+        k nearest documents.
         """
-        n_documents = documents.count()
-        sample = _sample(documents, "doc_id", _SAMPLE_DOCUMENTS)
-        centres = _kmeans(sample, min(_MAX_CELLS, math.ceil(2 * math.sqrt(n_documents))))
-        sampled = np.bincount(_nearest_cell(sample, centres), minlength=len(centres))
-        expected = sampled * n_documents / max(len(sample), 1)
-        n_tiles = (expected // tiles.DOCUMENTS_PER_TILE).astype(np.int64) + 1
-        first_tile = np.concatenate([[0], np.cumsum(n_tiles)])
-
-        @F.arrow_udf("bigint")
-        def tile_of(vectors: pa.Array, salts: pa.Array) -> pa.Array:
-            cells = _nearest_cell(to_matrix(vectors), centres)
-            return pa.array(first_tile[cells] + salts.to_numpy() % n_tiles[cells])
-
-        tile = tile_of("embedding", F.xxhash64("doc_id")).alias("tile")
-        filed = documents.select("doc_id", "embedding", tile).hint("rebalance", "tile")
-        tables.save_table(filed.sortWithinPartitions("tile"), folder)
-        typical = _sample(questions, "question_id", _SAMPLE_QUESTIONS)
+        assigned, centres = _cluster(documents.select("doc_id", "embedding"))
+        ordered = assigned.hint("rebalance", "cell").sortWithinPartitions("cell")
+        filed = tables.save_table(ordered, folder)
+        sizes = dict(filed.groupBy("cell").count().collect())
         cells = {
             "centres": centres.tolist(),
-            "sampled": sampled.tolist(),
-            "first_tile": first_tile.tolist(),
-            "n_probes": _probes_for(recall, typical, sample, centres, k),
+            "sizes": [sizes.get(cell, 0) for cell in range(len(centres))],
+            "n_probes": _probes_for(recall, questions, filed, centres, k),
         }
         files.write_json(documents.sparkSession, f"{folder}/{_CELLS_FILE}", cells)
-        return cls.load(documents.sparkSession, folder)
+        return cls(filed, **cells)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         cells = files.read_json(spark, f"{folder}/{_CELLS_FILE}")
         if cells is None:
             raise MissingInputError(f"no complete cell index in {folder}")
-        arrays = (np.array(cells[name]) for name in ("centres", "sampled", "first_tile"))
-        return cls(tables.load_table(spark, folder), *arrays, cells["n_probes"])
+        return cls(tables.load_table(spark, folder), **cells)
 
     def nearest(self, questions: DataFrame, k: int) -> DataFrame:
-        """As ``neighbours.nearest``, within the probed cells; more are probed until they hold k."""
-        centres, sampled, n_probes = self.centres, self.sampled, self.n_probes
-        tiles_of_cell = np.split(np.arange(self.first_tile[-1]), self.first_tile[1:-1])
-
-        @F.arrow_udf("array<bigint>")
-        def probed_tiles(vectors: pa.Array) -> pa.Array:
-            probes = []
-            for cells in _by_distance(to_matrix(vectors), centres):
-                enough = np.searchsorted(np.cumsum(sampled[cells]), k) + 1
-                probed = cells[: max(n_probes, enough)]
-                probes.append([tile for cell in probed for tile in tiles_of_cell[cell]])
-            return pa.array(probes, pa.list_(pa.int64()))
-
-        tile = F.explode(probed_tiles("embedding")).alias("tile")
-        probes = scratch.checkpointed(questions.select("question_id", "embedding", tile))
-        visited = lookup(self.documents, probes.select("tile").distinct(), ["tile"], "left_semi")
+        """As ``neighbours.nearest``, within the probed cells; more are probed until they hold k.
+
+        A crowded cell is spread over several tiles, and cells that nobody probes are not shuffled.
+        """
+        n_tiles = [size // tiles.DOCUMENTS_PER_TILE + 1 for size in self.sizes]
+        layout = tables.small_table(
+            questions.sparkSession,
+            [(cell, sum(n_tiles[:cell]), count) for cell, count in enumerate(n_tiles)],
+            "cell int, first_tile bigint, n_tiles bigint",
+        )
+        probes = lookup(self._probes(questions, k), layout, ["cell"], "inner", known_small=True)
+        probes = scratch.checkpointed(probes)
+        probed = probes.select(*layout.columns).distinct()
+        visited = lookup(self.documents, probed, ["cell"], "inner", known_small=True)
+
+        all_tiles = F.expr("explode(sequence(first_tile, first_tile + n_tiles - 1))")
+        one_tile = F.expr("first_tile + pmod(xxhash64(doc_id), n_tiles)")
         search = VectorSearch(k)
-        hits = tiles.search_tiles(probes, visited, search.for_tiles(), search.schema(visited))
+        hits = tiles.search_tiles(
+            probes.select("question_id", "embedding", all_tiles.alias("tile")),
+            visited.select("doc_id", "embedding", one_tile.alias("tile")),
+            search.for_tiles(),
+            search.schema(visited),
+        )
         return search.merge(hits)
 
+    def _probes(self, questions: DataFrame, k: int) -> DataFrame:
+        """Each question once per ``cell`` that it probes."""
+        centres, sizes, n_probes = np.array(self.centres), np.array(self.sizes), self.n_probes
 
-def _sample(rows: DataFrame, id_column: str, size: int) -> np.ndarray:
-    """The embeddings with the lowest hashed ids: uniform, and the same on every run."""
-    share = min(1.0, 2 * size / max(rows.count(), 1))
-    ticket = F.pmod(F.xxhash64(id_column), 2**32)
-    drawn = rows.where(ticket < share * 2**32).orderBy(ticket, id_column).limit(size)
-    return to_matrix(drawn.select("embedding").toArrow()["embedding"])
-
-
-def _relative_distances(points: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """Squared distances by point and target, less each point's own squared length."""
-    if not (len(points) and len(targets)):
-        return np.zeros((len(points), len(targets)))
-    return np.square(targets).sum(axis=1) - 2 * points @ targets.T
-
+        @F.arrow_udf("array<int>")
+        def cells_to_probe(vectors: pa.Array) -> pa.Array:
+            probes = [
+                cells[: max(n_probes, np.searchsorted(np.cumsum(sizes[cells]), k) + 1)]
+                for cells in _cells_by_distance(to_matrix(vectors), centres)
+            ]
+            return pa.array(probes, pa.list_(pa.int32()))
 
-def _by_distance(points: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    return np.argsort(_relative_distances(points, targets), axis=1, kind="stable")
+        return questions.withColumn("cell", F.explode(cells_to_probe("embedding")))
 
 
-def _nearest_cell(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    if not len(points):
-        return np.zeros(0, dtype=np.int64)
-    return _relative_distances(points, centres).argmin(axis=1)
+def _cluster(documents: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """Every document with its ``cell``, and the centres, which are learned from a sample."""
+    n_documents = documents.count()
+    if not n_documents:
+        return documents.withColumn("cell", F.lit(0)), np.empty(0)
+    n_cells = min(_MAX_CELLS, math.ceil(2 * math.sqrt(n_documents)))
+    one_in = max(1, n_documents // (n_cells * _TRAINING_DOCUMENTS_PER_CELL))
+    vectors = documents.withColumn("features", array_to_vector(F.col("embedding")))
+    learner = KMeans(k=n_cells, maxIter=_KMEANS_STEPS, initMode="random", seed=0)
+    model = learner.fit(vectors.where(f"pmod(xxhash64(doc_id), {one_in}) = 0"))
+    assigned = model.setPredictionCol("cell").transform(vectors).drop("features")
+    return assigned, np.array(model.clusterCenters())
 
 
-def _kmeans(sample: np.ndarray, n_cells: int) -> np.ndarray:
-    """Lloyd's algorithm, started from the first distinct vectors of a random sample."""
-    centres = sample[np.sort(np.unique(sample, axis=0, return_index=True)[1])[:n_cells]]
-    for _ in range(_KMEANS_STEPS):
-        cells = _nearest_cell(sample, centres)
-        sums = np.zeros_like(centres)
-        np.add.at(sums, cells, sample)
-        sizes = np.bincount(cells, minlength=len(centres))
-        centres = sums[sizes > 0] / sizes[sizes > 0, None]
-    return centres
+def _cells_by_distance(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """For each point, all cells from the nearest to the farthest."""
+    centres = centres.reshape(-1, points.shape[1])
+    return np.argsort(np.square(centres).sum(axis=1) - 2 * points @ centres.T, kind="stable")
 
 
 def _probes_for(
-    recall: float, questions: np.ndarray, sample: np.ndarray, centres: np.ndarray, k: int
+    recall: float, questions: DataFrame, filed: DataFrame, centres: np.ndarray, k: int
 ) -> int:
-    if not (len(questions) and len(sample)):
+    typical = questions.orderBy(F.xxhash64("question_id")).limit(_TUNING_QUESTIONS)
+    found = nearest(typical, filed, k, carry=["cell"]).join(typical, "question_id").toArrow()
+    if not len(found):
         return len(centres)
-    cell_ranks = np.argsort(_by_distance(questions, centres), axis=1)
-    true_cells = _nearest_cell(sample, centres)[_by_distance(questions, sample)[:, :k]]
-    needed = np.take_along_axis(cell_ranks, true_cells, axis=1)
-    return int(np.quantile(needed, recall, method="higher")) + 1
+    order = _cells_by_distance(to_matrix(found["embedding"]), centres)
+    needed = (order == found["cell"].to_numpy()[:, None]).argmax(axis=1) + 1
+    return int(np.quantile(needed, recall, method="higher"))

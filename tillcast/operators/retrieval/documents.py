@@ -109,7 +109,7 @@ def all_documents(sales: DataFrame) -> DataFrame:
 
 
 def total_documents(by_day: DataFrame, by_product: DataFrame) -> DataFrame:
-    """The overall total and each year's. The two inputs are the same sales, by date and by label."""
+    """The overall total and each year's. The inputs are the same sales, by date and by label."""
     reach = {
         "n_regions": "count(DISTINCT region)",
         "n_skus": "count(DISTINCT sku)",

@@ -37,7 +37,9 @@ class TermStatistics:
 
     @classmethod
     def fit(cls, documents: DataFrame, terms: Tokenizer = plain_terms) -> Self:
-        held = documents.select(F.posexplode(F.array_distinct(terms("content"))).alias("nth", "term"))
+        distinct_terms = F.array_distinct(terms("content"))
+        held = documents.select(F.posexplode(distinct_terms).alias("nth", "term"))
+        # Every document has one first term, so the same scan also counts the documents.
         counts = held.groupBy("term").agg(*named({"n": "count(*)", "firsts": "count_if(nth = 0)"}))
         counts = scratch.checkpointed(counts)
         [[n_documents]] = counts.selectExpr("coalesce(sum(firsts), 0)").collect()

@@ -121,7 +121,8 @@ class VectorSearch:
             block = asked[start : start + _QUESTIONS_PER_PRODUCT]
             rough = lengths - 2 * block @ stored.T
             for name in self.match:
-                rough[_conflicts(questions[name].slice(start, len(block)), documents[name])] = np.inf
+                wanted = questions[name].slice(start, len(block))
+                rough[_conflicts(wanted, documents[name])] = np.inf
             margins = _ROUNDING_MARGIN * (longest + np.square(block).sum(axis=1))
             for row, (scores, margin) in enumerate(zip(rough, margins, strict=True), start):
                 reach = min(np.partition(scores, last)[last] + margin, np.finfo(float).max)

@@ -125,7 +125,9 @@ def _borrowed_rows(tails: DataFrame, reach: int, keys: Sequence[str]) -> DataFra
     return addressed.withColumn("_borrowed", F.lit(True)).drop("_reached")
 
 
-def _endings(derived: DataFrame, tails: DataFrame, derive: Derive, keys: Sequence[str]) -> DataFrame:
+def _endings(
+    derived: DataFrame, tails: DataFrame, derive: Derive, keys: Sequence[str]
+) -> DataFrame:
     """The last non-null value of each derived column, per piece of a hot series.
 
     As a rule these are all on a piece's last row, and the tails suffice to compute that one. Only

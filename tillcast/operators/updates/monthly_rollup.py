@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.columns import named
 from tillcast.operators.skew import lookup
 from tillcast.operators.totals import finite_prices, totals, with_year_and_month
-from tillcast.operators.updates.entries import latest_entries
+from tillcast.operators.updates.entries import latest_entries, within_ids_of
 from tillcast.sources import scratch
 from tillcast.sources.versioned import VersionedTable
 
@@ -26,13 +26,14 @@ def refresh_rollup(table: VersionedTable, history: DataFrame, entries: DataFrame
     outdated entries, which an earlier refresh may have counted.
     """
     winners = scratch.checkpointed(latest_entries(entries))
-    old = _in_cells(lookup(history, winners.selectExpr("row_id", "true AS replaced"), ["row_id"]))
-    entered = _in_cells(entries.where("row_id IS NOT NULL")).select(*CELL)
-    stale = scratch.checkpointed(old.where("replaced").select(*CELL).union(entered).distinct())
+    ids = winners.selectExpr("row_id", "true AS replaced")
+    replaced = lookup(within_ids_of(history, winners), ids, ["row_id"], "left_semi")
+    versions = replaced.unionByName(entries.where("row_id IS NOT NULL"), allowMissingColumns=True)
+    stale = scratch.checkpointed(_in_cells(versions).select(*CELL).distinct())
 
     # A literal date lets the scan skip all the history before the first stale month.
     [[start]] = stale.selectExpr("min(make_date(year, month, 1))").collect()
-    recent = old.where(F.col("sale_date") >= F.lit(start))
+    recent = _in_cells(lookup(history.where(F.col("sale_date") >= F.lit(start)), ids, ["row_id"]))
     values = (*CELL, "units_sold", "price_unit")
     rows = recent.selectExpr(*values, "true AS was_in", "replaced IS NULL AS is_in").union(
         _in_cells(winners).selectExpr(*values, "false AS was_in", "true AS is_in")

@@ -61,4 +61,5 @@ def _raw_sales(workspace: Workspace, settings: Settings) -> DataFrame:
     sales = read_input_at(spark, paths.sales, "sales_facts") if paths.sales else None
     if not paths.exports:
         return sales
-    return append_exports(sales, ingest_export_folder(spark, paths.exports, workspace.root, settings))
+    exported = ingest_export_folder(spark, paths.exports, workspace.root, settings)
+    return append_exports(sales, exported)

@@ -23,7 +23,8 @@ WITH RECURSIVE branches AS (
     GROUP BY ALL
 ), shapley AS (
     SELECT c.leaf_id, c.feature, absent.met,
-           sum(leaf_value * (present.chance - absent.chance) * gamma(bit_count(absent.coalition) + 1)
+           sum(leaf_value * (present.chance - absent.chance)
+               * gamma(bit_count(absent.coalition) + 1)
                * gamma(n - bit_count(absent.coalition)) / gamma(n + 1)) AS contribution
     FROM conditions c
     JOIN model_trees ON node_id = c.leaf_id

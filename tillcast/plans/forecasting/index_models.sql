@@ -6,7 +6,8 @@ WITH lines AS (
     GROUP BY sku, region
 ), ratios AS (
     SELECT sku, region, n_days, slope, intercept,
-           list({ds: ds, ratio: if(intercept + slope * t > 1e-6, y / (intercept + slope * t), NULL)})
+           list({ds: ds,
+                 ratio: if(intercept + slope * t > 1e-6, y / (intercept + slope * t), NULL)})
                AS days
     FROM known JOIN lines USING (sku, region)
     GROUP BY ALL

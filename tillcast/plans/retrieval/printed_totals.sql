@@ -23,6 +23,7 @@ SELECT concat_ws('_', if(year IS NULL, NULL, 'year'), if(month IS NULL, NULL, 'm
        list_sort(list_distinct(list(category))) AS categories
 FROM exact
 GROUP BY GROUPING SETS ((), (year), (year, region), (year, category), (year, region, category),
-                        (year, month), (year, month, category), (brand), (sale_date), (sku), (region))
+                        (year, month), (year, month, category),
+                        (brand), (sale_date), (sku), (region))
 HAVING count(*) > 0 AND list_count([region, category, brand, sku])
                         + bit_count(grouping(region, category, brand, sku)) = 4

@@ -1,6 +1,7 @@
 -- The documents of the enclosing query's `described` rows, at all fourteen grains.
 WITH rankings AS (
-    SELECT year, dimension, replace(replace(dimension, 'month', 'monthly'), 'region', 'regional') AS kind,
+    SELECT year, dimension,
+           replace(replace(dimension, 'month', 'monthly'), 'region', 'regional') AS kind,
            first(member ORDER BY units DESC, place) AS top, trunc(max(units))::BIGINT AS top_units,
            first(member ORDER BY units, place) AS low, trunc(min(units))::BIGINT AS low_units,
            string_agg(format('{}: {:,} units', member, trunc(units)::BIGINT), ', '
@@ -12,8 +13,9 @@ SELECT if(grain = '', 'overall', grain) AS doc_scope,
        year, month, region, category, brand, sku, sale_date,
        CASE grain
        WHEN '' THEN format(
-           'Overall total sales across the full dataset ({}-{}): {:,} units sold across {} regions, '
-           || '{} SKUs, and {} categories. Average price per unit: ${}. Total revenue: ${:,}.',
+           'Overall total sales across the full dataset ({}-{}): {:,} units sold across '
+           || '{} regions, {} SKUs, and {} categories. Average price per unit: ${}. '
+           || 'Total revenue: ${:,}.',
            first_year, last_year, units, n_regions, n_skus, len(categories), price, revenue)
        WHEN 'year' THEN format(
            'Total sales in {} were {:,} units. Average price was ${} per unit, '

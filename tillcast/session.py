@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 _OPTIONS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Long-running streams checkpoint in every micro-batch.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM does not compile larger methods, which wide feature tables would otherwise get.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every expression slows down building wide plans.

@@ -3,6 +3,7 @@
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillcast.operators.ranking import number_blocks
 from tillcast.sources import files
@@ -20,11 +21,15 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """
     files.require(spark, folder, "export folder")
     text = spark.read.text(folder)
-    lines = text.selectExpr(
+    # A stray archive that cannot be unpacked must not stop the job, but no export may be cut short.
+    is_export = F.col("_metadata.file_name").endswith(".csv")
+    strays = spark.read.option("ignoreCorruptFiles", True).text(folder).where(~is_export)
+    columns = (
         "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
         "_metadata.file_block_start AS _block",
         "value AS line_text",
     )
+    lines = text.where(is_export).selectExpr(*columns).union(strays.selectExpr(*columns))
     numbered = number_blocks(lines, "file_name", "place")
     listing = [(unquote(path.rpartition("/")[2]), 0, "") for path in text.inputFiles()]
     return numbered.selectExpr("file_name", "place + 1 AS line_no", "line_text").unionByName(

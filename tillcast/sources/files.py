@@ -34,6 +34,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def new_scratch_folder(spark: SparkSession, parent: str, purpose: str) -> str:
+    """Make a folder with a name of its own, which is removed when the application ends."""
+    path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return path
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     system, location = _locate(spark, path)
     stream = system.create(location, True)

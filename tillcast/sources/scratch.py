@@ -30,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
+    """An unused path in the shared folder, for results that have been given no other place."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
@@ -48,7 +48,7 @@ def all_checkpointed(*frames: DataFrame) -> list[DataFrame]:
 def staged(rows: DataFrame, purpose: str) -> DataFrame:
     """As ``checkpointed`` for row-level data: Parquet is smaller and is read column by column."""
     spark = rows.sparkSession
-    folder = new_folder(spark, purpose)
+    folder = f"{files.new_scratch_folder(spark, shared_folder(spark), purpose)}/rows"
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

@@ -1,13 +1,11 @@
 """Parquet tables that can be updated in part and stay readable if a job stops midway."""
 
 import math
-import re
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillcast.errors import MissingInputError
@@ -43,7 +41,7 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark, self._folder = spark, folder
         names = files.list_names(spark, f"{folder}/commits")
-        versions = [int(match[1]) for name in names if (match := re.fullmatch(r"(\d+)\.json", name))]
+        versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
         self.version = max(versions, default=0)
         self._state = files.read_json(spark, self._commit_path(self.version))
 
@@ -65,8 +63,8 @@ class VersionedTable:
     def create(self, rows: DataFrame, part: str = "0") -> None:
         """Make ``rows`` the whole table."""
         part = f"pmod(coalesce({part}, 0), {MAX_PARTS})"
-        schema = rows.schema.toNullable().jsonValue()
-        self._commit({"schema": schema, "part": part, "parts": self._write(rows, part), "notes": {}})
+        schema, parts = rows.schema.toNullable().jsonValue(), self._write(rows, part)
+        self._commit({"schema": schema, "part": part, "parts": parts, "notes": {}})
 
     def update(
         self,
@@ -82,10 +80,12 @@ class VersionedTable:
             parts |= self._write(change(stored).to(stored.schema), state["part"])
         self._commit(state | {"parts": parts, "notes": state["notes"] | dict(notes or {})})
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], replacing: DataFrame | None = None) -> None:
-        """Put ``rows`` in place of the stored rows with their keys, or with those of ``replacing``."""
+    def upsert(
+        self, rows: DataFrame, key: Sequence[str], replacing: DataFrame | None = None
+    ) -> None:
+        """Put ``rows`` in place of the stored rows with their keys, or those of ``replacing``."""
         gone = rows if replacing is None else replacing
-        self.update(gone, lambda stored: stored.join(gone, list(key), "left_anti").unionByName(rows))
+        self.update(gone, lambda old: old.join(gone, list(key), "left_anti").unionByName(rows))
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current version does not use, for a retention job to remove."""
@@ -100,12 +100,13 @@ class VersionedTable:
         return self._state
 
     def _parts_of(self, keys: DataFrame) -> set[str]:
-        return {str(part) for (part,) in keys.selectExpr(self._current()["part"]).distinct().collect()}
+        parts = keys.selectExpr(self._current()["part"]).distinct()
+        return {str(part) for (part,) in parts.collect()}
 
     def _read(self, parts: Iterable[str]) -> DataFrame:
-        state = self._current()
-        paths = [f"{self._folder}/{state['parts'][part]}" for part in parts if part in state["parts"]]
-        return self._spark.read.schema(StructType.fromJson(state["schema"])).parquet(*paths)
+        folders, schema = self._current()["parts"], self._current()["schema"]
+        paths = [f"{self._folder}/{folders[part]}" for part in parts if part in folders]
+        return self._spark.read.schema(StructType.fromJson(schema)).parquet(*paths)
 
     def _write(self, rows: DataFrame, part: str) -> dict[str, str]:
         write = f"data/{uuid.uuid4().hex}"

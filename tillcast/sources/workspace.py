@@ -39,7 +39,8 @@ class Workspace:
 
     def count(self, name: str) -> int | None:
         """The rows of a stored table; ``None`` if it is absent or half-written."""
-        return self.load(name).count() if tables.is_saved(self.spark, self.table_path(name)) else None
+        complete = tables.is_saved(self.spark, self.table_path(name))
+        return self.load(name).count() if complete else None
 
     def versioned(self, name: str) -> VersionedTable:
         """A table that is updated in part instead of being replaced."""

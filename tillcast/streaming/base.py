@@ -63,13 +63,19 @@ class BatchLog:
         self._spark, self._folder = workspace.spark, workspace.table_path(name)
 
     def append(self, rows: DataFrame, batch_no: int) -> None:
-        tables.save_table(rows, f"{self._folder}/batch-{batch_no:010}")
+        tables.save_table(rows, self._batch_folder(batch_no))
 
-    def read(self) -> DataFrame:
+    def read(self, before: int | None = None) -> DataFrame:
+        """The complete batches; all of them, or those with a number below ``before``."""
         batches = [f"{self._folder}/{name}" for name in files.list_names(self._spark, self._folder)]
+        if before is not None:
+            batches = [folder for folder in batches if folder < self._batch_folder(before)]
         if batches and not tables.is_saved(self._spark, batches[-1]):
             batches.pop()
         if not batches:
             raise MissingInputError(f"nothing has arrived in {self._folder} yet")
         schema = tables.load_table(self._spark, batches[-1]).schema
         return self._spark.read.schema(schema).parquet(*batches)
+
+    def _batch_folder(self, batch_no: int) -> str:
+        return f"{self._folder}/batch-{batch_no:010}"

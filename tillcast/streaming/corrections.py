@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.columns import named
 from tillcast.operators.totals import amounts
-from tillcast.operators.updates.entries import as_first_versions, latest_entries, signed_changes
+from tillcast.operators.updates import entries
 from tillcast.schema import TABLES, ddl
 from tillcast.sources import scratch
 from tillcast.sources.tables import small_table
@@ -22,7 +22,7 @@ from tillcast.streaming.base import StreamJob
 
 
 class RunningTotals:
-    """A stored table of ``n_rows`` and further ``AMOUNTS`` per key, for rows that pass ``where``."""
+    """Stored ``n_rows`` and further ``AMOUNTS`` per key, for rows that pass ``where``."""
 
     def __init__(
         self,
@@ -87,7 +87,7 @@ class CorrectedSalesJob(StreamJob):
         super().__init__(workspace)
         if history is None:
             history = small_table(workspace.spark, [], ddl(TABLES["sales_facts"]))
-        self._running, self._history = running, as_first_versions(history)
+        self._running, self._history = running, entries.as_first_versions(history)
         self._latest = workspace.versioned(f"{name}_entries")
         for totals in running:
             totals.seed(history)
@@ -96,13 +96,11 @@ class CorrectedSalesJob(StreamJob):
         """Refresh whatever is derived from the totals; must be safe to repeat."""
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        winners = scratch.checkpointed(latest_entries(batch))
-        # Literal bounds let the scan skip the history outside the batch's ids.
-        [[first, last]] = winners.selectExpr("min(row_id)", "max(row_id)").collect()
-        known = self._history.where(F.col("row_id").between(first, last))
+        winners = scratch.checkpointed(entries.latest_entries(batch))
+        known = entries.within_ids_of(self._history, winners)
         if self._latest.exists:
             known = known.unionByName(self._latest.read_around(winners))
-        changes = scratch.checkpointed(signed_changes(known, winners))
+        changes = scratch.checkpointed(entries.signed_changes(known, winners))
 
         for totals in self._running:
             totals.apply(changes, self._latest.version)

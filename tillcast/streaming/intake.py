@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillcast.config import Cleaning
 from tillcast.functions.columns import named
 from tillcast.operators.cleaning.rules import CleaningRules
+from tillcast.operators.updates.entries import within_ids_of
 from tillcast.schema import SALES_COLUMNS
 from tillcast.sources import scratch
 from tillcast.sources.workspace import Workspace
@@ -18,15 +19,26 @@ _REJECTION = """
          WHEN sale_date IS NULL THEN 'no sale_date'
          WHEN sale_date > batch_date THEN 'dated after its drop'
     END"""
-_LEDGER = {
-    "received": "count_if(NOT is_entry)",
-    "repeats": "count_if(NOT is_entry) - count_if(is_entry)",
-    "rejected": "count_if(is_entry AND reason IS NOT NULL)",
-    "accepted": "count_if(is_entry AND reason IS NULL)",
-    "late": f"count_if(is_entry AND reason IS NULL AND sale_date < batch_date - {LATE_AFTER_DAYS})",
+_VERDICTS = {
+    "rejected": "count(reason)",
+    "accepted": "count_if(reason IS NULL)",
+    "late": f"count_if(reason IS NULL AND datediff(batch_date, sale_date) > {LATE_AFTER_DAYS})",
 }
 
 
+def new_entries(batch: DataFrame, batch_no: int, *outputs: BatchLog) -> DataFrame:
+    """One row per entry of the batch that no earlier batch has put into one of the outputs.
+
+    The outputs themselves are the memory. Spark's streaming ``dropDuplicates`` would hold every id
+    in its state for ever, and would send all copies of an entry to one task.
+    """
+    entries = scratch.checkpointed(batch.dropDuplicates(["entry_id"]))
+    for output in outputs if batch_no else ():
+        seen = within_ids_of(output.read(before=batch_no), entries, "entry_id")
+        entries = scratch.checkpointed(entries.join(seen, "entry_id", "left_anti"))
+    return entries
+
+
 class EntryIntake(StreamJob):
     """Stores valid entries once, quarantines the others, and keeps a ledger per drop."""
 
@@ -36,24 +48,23 @@ class EntryIntake(StreamJob):
         self.rejected = BatchLog(workspace, "rejected_entries")
         self._counts = BatchLog(workspace, "intake_counts")
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        """New entries, plus a bare receipt for every row so that dropped copies are counted too."""
-        entries = stream.dropDuplicates(["entry_id"]).selectExpr(
-            "*", f"{_REJECTION} AS reason", "true AS is_entry"
-        )
-        receipts = stream.selectExpr("batch_date", "false AS is_entry")
-        return entries.unionByName(receipts, allowMissingColumns=True)
-
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        with scratch.cached(batch):
-            entries = batch.where("is_entry").drop("is_entry")
-            self.accepted.append(entries.where("reason IS NULL").drop("reason"), batch_no)
-            self.rejected.append(entries.where("reason IS NOT NULL"), batch_no)
-            self._counts.append(batch.groupBy("batch_date").agg(*named(_LEDGER)), batch_no)
+        entries = new_entries(batch, batch_no, self.accepted, self.rejected)
+        judged = entries.withColumn("reason", F.expr(_REJECTION))
+        self.accepted.append(judged.where("reason IS NULL").drop("reason"), batch_no)
+        self.rejected.append(judged.where("reason IS NOT NULL"), batch_no)
+
+        received = batch.groupBy("batch_date").agg(F.expr("count(*) AS received"))
+        verdicts = judged.groupBy("batch_date").agg(*named(_VERDICTS))
+        self._counts.append(received.join(verdicts, "batch_date", "left").fillna(0), batch_no)
 
     def result(self) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in _LEDGER]
-        return self._counts.read().groupBy("batch_date").agg(*sums)
+        ledger = {
+            "received": "sum(received)",
+            "repeats": "sum(received - rejected - accepted)",
+            **{name: f"sum({name})" for name in _VERDICTS},
+        }
+        return self._counts.read().groupBy("batch_date").agg(*named(ledger))
 
 
 class EntryCleaning(StreamJob):
@@ -69,14 +80,11 @@ class EntryCleaning(StreamJob):
             self.rules = CleaningRules.learn(history, cleaning)
             self.rules.save(workspace.spark, path)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        entries = stream.select("entry_id", "row_id", *SALES_COLUMNS)
-        return self.rules.apply(entries.dropDuplicates(["entry_id"]))
-
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        with scratch.cached(batch):
-            self.clean.append(batch.where("outlier_in IS NULL"), batch_no)
-            self.outliers.append(batch.where("outlier_in IS NOT NULL"), batch_no)
+        arrived = batch.select("entry_id", "row_id", *SALES_COLUMNS)
+        entries = self.rules.apply(new_entries(arrived, batch_no, self.clean, self.outliers))
+        self.clean.append(entries.where("outlier_in IS NULL"), batch_no)
+        self.outliers.append(entries.where("outlier_in IS NOT NULL"), batch_no)
 
     def result(self) -> DataFrame:
         return self.clean.read().unionByName(self.outliers.read())
