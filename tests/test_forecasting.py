@@ -38,14 +38,16 @@ def test_the_forecaster_recovers_a_bend_and_both_seasons(spark):
     ids=["one day", "two days", "zeros", "constant", "alternating", "spike", "through zero"],
 )
 def test_odd_series_get_a_finite_fit(y):
-    curve = fit_curve(np.arange(len(y)), np.array(y, dtype=float), Forecasting())
+    days = np.arange(len(y))
+    curve = fit_curve(days, days % 365, np.array(y, dtype=float), Forecasting())
     assert all(np.isfinite(value).all() for value in curve.values())
     assert curve["band"] >= 0
 
 
 def test_a_product_sold_only_in_summer_gets_no_yearly_curve():
     days = np.array([n for n in range(1100) if 150 < n % 365 < 250])
-    assert len(fit_curve(days, np.ones(len(days)), Forecasting())["yearly_terms"]) == 0
+    curve = fit_curve(days, days % 365, np.ones(len(days)), Forecasting())
+    assert len(curve["yearly_terms"]) == 0
 
 
 def test_total_forecast_beats_the_mean_and_its_band_holds(spark, medium_dir, workspace):
@@ -86,6 +88,7 @@ def test_decomposition_explains_more_than_straight_lines(spark, odd_dir):
     for _, series in parts.groupby("category"):
         t = series.ds.map(date.toordinal) - START.toordinal()
         assert series.groupby(t % 7).weekly.nunique().max() == 1
+        assert series.groupby(series.ds.map("{:%m-%d}".format)).yearly.nunique().max() == 1
         if len(series) > 2:
             line_error += np.sum((np.polyval(np.polyfit(t, series.y, 1), t) - series.y) ** 2)
     assert np.sum(parts.residual**2) <= 0.95 * line_error

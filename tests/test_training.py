@@ -106,9 +106,19 @@ def test_the_best_correlated_input_is_among_the_top_sales_drivers(spark, small_d
     assert {"Promotion Flag", "Stock Available", "Lag 1 Sales"} <= set(ranked.display_name[:10])
 
 
-def test_the_validation_curve_ends_when_patience_runs_out(spark):
-    rows = spark.range(0, 400, 1, 1).selectExpr("id", "id % 5 + 3 * sin(id * id) AS target")
-    matrix = assemble(rows, {"signal": "id % 5", "noise": "cos(id)"})
+@pytest.fixture
+def matrix(spark):
+    rows = spark.range(400).selectExpr("id", "id AS row_id", "id % 5 + 3 * sin(id * id) AS target")
+    return assemble(rows, {"signal": "id % 5", "noise": "cos(id)"})
+
+
+def test_trees_do_not_depend_on_the_layout_of_the_rows(matrix):
+    layouts = (matrix, matrix.repartition(7, "target"))
+    models = [boosting.BoostedModel.fit(rows, Boosting(fixed_trees=2)) for rows in layouts]
+    assert_same_rows(*[model.score(matrix) for model in models])
+
+
+def test_the_validation_curve_ends_when_patience_runs_out(matrix):
     settings = Boosting(max_depth=2, min_leaf_rows=1, learning_rate=0.3, patience=2)
     curve = boosting.validation_curve(matrix, settings, F.expr("id >= 300"), 60).toPandas()
 

@@ -20,6 +20,8 @@ from tillcast.operators.skew import spread
 from tillcast.schema import ddl
 
 HISTORY_DAYS = 90
+# Counted as in a leap year, so that a calendar date has the same season in every year.
+_YEAR_DAY = "dayofyear(make_date(2000, month(ds), day(ds)))"
 
 
 def fit(days: DataFrame, keys: Sequence[str], settings: Forecasting) -> DataFrame:
@@ -29,11 +31,13 @@ def fit(days: DataFrame, keys: Sequence[str], settings: Forecasting) -> DataFram
 
     def fit_series(series: pa.Table) -> pa.Table:
         series = series.sort_by("day")
-        curve = fit_curve(series["day"].to_numpy(), series["y"].to_numpy(), settings)
+        curve = fit_curve(*(series[name].to_numpy() for name in ("day", "year_day", "y")), settings)
         key = {name: series[name][0].as_py() for name in keys}
         return pa.Table.from_pylist([key | curve], arrow_schema)
 
-    series = days.selectExpr(*keys, "unix_date(ds) AS day", "double(y) AS y")
+    series = days.selectExpr(
+        *keys, "unix_date(ds) AS day", f"{_YEAR_DAY} AS year_day", "double(y) AS y"
+    )
     grouped = spread(series, *keys).groupBy(*keys) if keys else series.groupBy()
     return grouped.applyInArrow(fit_series, schema)
 
@@ -48,8 +52,8 @@ def predict(dated_models: DataFrame) -> DataFrame:
     def total(terms: str) -> str:
         return f"aggregate({terms}, 0D, (so_far, term) -> so_far + term)"
 
-    def fourier(weights: str, period: float) -> str:
-        angle = f"2 * pi() * (i DIV 2 + 1) * pmod(unix_date(ds), {period}D) / {period}D"
+    def fourier(weights: str, day: str, period: int) -> str:
+        angle = f"2 * pi() * (i DIV 2 + 1) * pmod({day}, {period}) / {period}"
         wave = f"IF(i % 2 = 0, sin({angle}), cos({angle}))"
         return total(f"transform({weights}, (weight, i) -> weight * {wave})")
 
@@ -58,8 +62,8 @@ def predict(dated_models: DataFrame) -> DataFrame:
     bends = total(f"zip_with(changepoints, slope_changes, {bend})")
     components = {
         "trend": f"level + slope * {elapsed} + {bends}",
-        "weekly": fourier("weekly_terms", WEEK_DAYS),
-        "yearly": fourier("yearly_terms", YEAR_DAYS),
+        "weekly": fourier("weekly_terms", "unix_date(ds)", WEEK_DAYS),
+        "yearly": fourier("yearly_terms", _YEAR_DAY, YEAR_DAYS),
         "half_band": "sqrt(band * band + drift * pow(greatest(unix_date(ds) - last_day, 0), 3))",
     }
     band = {"yhat_lower": "yhat - half_band", "yhat_upper": "yhat + half_band"}

@@ -10,7 +10,7 @@ import numpy as np
 from tillcast.config import Forecasting
 
 WEEK_DAYS = 7
-YEAR_DAYS = 365.25
+YEAR_DAYS = 366
 CURVE_TYPES = {
     "first_day": "int",
     "last_day": "int",
@@ -36,10 +36,13 @@ _TREND_PRIOR_SCALE = 5.0
 _MAX_STEPS = 50
 
 
-def fit_curve(days: np.ndarray, y: np.ndarray, settings: Forecasting) -> dict:
+def fit_curve(
+    days: np.ndarray, year_days: np.ndarray, y: np.ndarray, settings: Forecasting
+) -> dict:
     """The ``CURVE_TYPES`` of the values ``y`` on the rising ``days`` (counted from 1970).
 
-    Short series get a simpler model, down to their mean.
+    ``year_days`` are their places in the year. Short series get a simpler model, down to their
+    mean.
     """
     elapsed = days - days[0]
     span, scale = max(elapsed[-1], 1), np.abs(y).max() or 1.0
@@ -52,7 +55,7 @@ def fit_curve(days: np.ndarray, y: np.ndarray, settings: Forecasting) -> dict:
     trend_basis = np.column_stack([np.ones(len(y)), has_slope * elapsed / span, hinges / span])
 
     weekly = _fourier(days, WEEK_DAYS, has_slope * _WEEKLY_ORDER)
-    yearly = _fourier(days, YEAR_DAYS, _covers_year(days) * _YEARLY_ORDER)
+    yearly = _fourier(year_days, YEAR_DAYS, _covers_year(span, year_days) * _YEARLY_ORDER)
     season_basis = np.hstack([weekly, yearly])
 
     trend, season = _posterior_mode(trend_basis, season_basis, y / scale, settings)
@@ -74,17 +77,17 @@ def fit_curve(days: np.ndarray, y: np.ndarray, settings: Forecasting) -> dict:
     }
 
 
-def _fourier(days: np.ndarray, period: float, order: int) -> np.ndarray:
+def _fourier(days: np.ndarray, period: int, order: int) -> np.ndarray:
     """The sine and the cosine of each harmonic, in turn."""
     angles = 2 * np.pi * np.outer(days % period, np.arange(1, order + 1)) / period
     return np.stack([np.sin(angles), np.cos(angles)], axis=2).reshape(len(days), 2 * order)
 
 
-def _covers_year(days: np.ndarray) -> bool:
+def _covers_year(span: int, year_days: np.ndarray) -> bool:
     """Whether no time of year is so poorly observed that the yearly curve could swing freely."""
-    times = np.sort(days % YEAR_DAYS)
+    times = np.sort(year_days)
     widest_gap = np.diff(times, append=times[0] + YEAR_DAYS).max()
-    long_enough = days[-1] - days[0] >= YEAR_DAYS and len(days) >= _MIN_DAYS_FOR_YEARLY
+    long_enough = span >= YEAR_DAYS and len(times) >= _MIN_DAYS_FOR_YEARLY
     return long_enough and widest_gap <= YEAR_DAYS / (2 * _YEARLY_ORDER)
 
 

@@ -20,6 +20,8 @@ from tillcast.sources.tables import small_table
 
 # Written after the trees, so it also marks a saved model as complete.
 _CARD_FILE = "card.json"
+# Boosting runs hundreds of short jobs. They use every core as far as these task sizes allow.
+_ROWS_PER_TASK = (20_000, 1_000_000)
 
 
 @dataclass(frozen=True)
@@ -150,12 +152,19 @@ def curve_length(errors: Sequence[float], patience: int, max_rounds: int) -> int
 
 
 def _training_rows(matrix: DataFrame, held_back: Column) -> tuple[DataFrame, dict[bool, int]]:
-    """The labelled rows, stored because boosting reads them often, and their count by side."""
+    """The labelled rows, stored because boosting reads them often, and their count by side.
+
+    Seeded row sampling goes by position, so the rows are dealt out and ordered by ``row_id``. That
+    makes the trees independent of how the matrix happened to be partitioned.
+    """
     labelled = matrix.where("target IS NOT NULL").withColumn("held_back", held_back)
-    rows = scratch.staged(labelled.select("features", "target", "held_back"), "training")
-    sizes = dict(rows.groupBy("held_back").count().collect())
+    sizes = dict(labelled.groupBy("held_back").count().collect())
     if not sizes:
         raise MissingInputError("there are no rows with units_sold to train on")
+    most, fewest = (math.ceil(sum(sizes.values()) / limit) for limit in _ROWS_PER_TASK)
+    n_tasks = min(most, max(fewest, matrix.sparkSession.sparkContext.defaultParallelism))
+    dealt = labelled.repartition(n_tasks, "row_id").sortWithinPartitions("row_id")
+    rows = scratch.checkpointed(dealt.select("features", "target", "held_back"))
     return rows.withColumn("vector", array_to_vector(F.col("features"))), sizes
 
 
