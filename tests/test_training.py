@@ -109,6 +109,7 @@ def test_the_best_correlated_input_is_among_the_top_sales_drivers(spark, small_d
 @pytest.fixture
 def matrix(spark):
     rows = spark.range(400).selectExpr("id", "id AS row_id", "id % 5 + 3 * sin(id * id) AS target")
+    rows = rows.withColumn("units_sold", F.col("target"))
     return assemble(rows, {"signal": "id % 5", "noise": "cos(id)"})
 
 

@@ -133,6 +133,7 @@ def _grow(row: Row, unvisited: dict[int, Row], inputs: Sequence[str]) -> Node:
     if (row.feature, row.yes_id, row.no_id) == (None, None, None):
         require(is_number(row.leaf_value), "is a leaf without a finite value")
         return Node(row.cover, row.leaf_value)
+    require(row.feature is not None, "has children but tests no input")
     require(row.feature in inputs, f"tests the unknown input {row.feature!r}")
     require(is_number(row.threshold), "has no finite threshold")
     children = child(row.yes_id), child(row.no_id)

@@ -22,16 +22,16 @@ class QuestionService(StreamJob):
         return stream.drop("filters").dropDuplicates(["question_id"])
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        with scratch.cached(batch):
-            usable = with_usable_embedding(batch, self._dimensions)
-            served = with_hits(batch, nearest(usable, self._documents, N_SOURCES)).selectExpr(
-                "question_id",
-                "asked_at",
-                "question",
-                "hits.doc_id AS source_ids",
-                "get(hits.distance, 0) AS best_distance",
-            )
-            self.history.append(served, batch_no)
+        asked = scratch.checkpointed(batch.hint("rebalance"))
+        hits = nearest(with_usable_embedding(asked, self._dimensions), self._documents, N_SOURCES)
+        served = with_hits(asked, hits).selectExpr(
+            "question_id",
+            "asked_at",
+            "question",
+            "hits.doc_id AS source_ids",
+            "get(hits.distance, 0) AS best_distance",
+        )
+        self.history.append(served, batch_no)
 
     def result(self) -> DataFrame:
         return self.history.read().select("question_id", "source_ids", "best_distance")
