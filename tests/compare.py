@@ -40,7 +40,7 @@ def _assert_same_values(name: str, found: pa.ChunkedArray, expected: pa.ChunkedA
         _assert_same_values(name, pc.list_flatten(found), pc.list_flatten(expected))
     elif pa.types.is_floating(found.type):
         np.testing.assert_allclose(found, expected, rtol=1e-9, atol=1e-7, err_msg=name)
-    else:
+    elif not found.equals(expected):
         pairs = zip(found.to_pylist(), expected.to_pylist(), strict=True)
         differences = [pair for pair in pairs if pair[0] != pair[1]]
         assert not differences, f"{len(differences)} values differ in {name}: {differences[:3]}"

@@ -107,6 +107,11 @@ def test_ask_prints_the_sources(built, capsys):
     assert "The top-performing region in 2023" in capsys.readouterr().out
 
 
+def test_the_dashboard_is_refreshed_from_the_stored_cleaned_table(built, cleaned, capsys):
+    assert main(["dashboard", "--output", built.root]) == 0
+    assert f"{cleaned.units_sold.sum():,.2f}" in capsys.readouterr().out
+
+
 def test_resume_rebuilds_only_a_half_written_store(built, workspace):
     def without_the_stores_marker(folder, names):
         return ["_schema.json"] if folder.endswith(retrieval.STORE) else []

@@ -4,12 +4,13 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from tillcast.catalog import JOBS, purpose
 from tillcast.config import DEFAULTS, Settings, load_settings
 from tillcast.errors import SettingsError, TillcastError
 from tillcast.operators.retrieval import answers
+from tillcast.plans.analytics.jobs import refresh_dashboard
 from tillcast.plans.retrieval import stage as retrieval
 from tillcast.plans.workflow import stages
 from tillcast.session import build_session
@@ -33,7 +34,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillcast", description="Retail demand analytics")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, function) -> argparse.ArgumentParser:
+    def command(name: str, function: Callable[..., int]) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
         added.add_argument("--config", help="TOML file with settings")
         added.add_argument("--output", help="output folder, instead of paths.output")
@@ -45,6 +46,7 @@ def _parser() -> argparse.ArgumentParser:
     choice.add_argument("--skip", nargs="+", choices=names, default=[], help="stages to leave out")
     choice.add_argument("--only", nargs="+", choices=names, default=names, help="stages to run")
     command("resume", _resume)
+    command("dashboard", _dashboard)
     command("ask", _ask).add_argument("questions", nargs="+", metavar="QUESTION")
     command("jobs", _jobs)
     job = command("job", _job)
@@ -64,6 +66,15 @@ def _resume(arguments: argparse.Namespace, settings: Settings) -> int:
     return _summarise(stages.resume(_workspace(arguments, settings), settings))
 
 
+def _dashboard(arguments: argparse.Namespace, settings: Settings) -> int:
+    """Recompute the dashboard's figures from the stored cleaned sales."""
+    workspace = _workspace(arguments, settings)
+    figures = refresh_dashboard(workspace.spark, None, workspace.root, settings)
+    for _, item, figure in figures.where("panel = 'kpi'").dropna().collect():
+        print(f"{item:15}{figure:20,.2f}")
+    return 0
+
+
 def _ask(arguments: argparse.Namespace, settings: Settings) -> int:
     """Search the retrieval store, and have the language model answer if one is set."""
     workspace = _workspace(arguments, settings)

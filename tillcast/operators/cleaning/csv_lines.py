@@ -1,4 +1,4 @@
-"""Judging CSV exports file by file and typing their lines.
+"""Auditing CSV exports file by file and typing their lines.
 
 Spark's CSV reader matches columns by position and does not tell where a record came from. These
 exports order their columns freely and must be traceable to the line, so they are handled as a
@@ -69,8 +69,8 @@ def audit_files(lines: DataFrame) -> DataFrame:
         "extra_columns": difference("header", _EXPECTED),
         "header_no": "first.line_no",
     }
-    judged = files.withColumn("header", header).withColumn("status", status)
-    return judged.select("file_name", "status", *named(findings), "header")
+    audited = files.withColumn("header", header).withColumn("status", status)
+    return audited.select("file_name", "status", *named(findings), "header")
 
 
 def type_lines(lines: DataFrame, audit: DataFrame) -> DataFrame:

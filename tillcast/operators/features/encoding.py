@@ -8,6 +8,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillcast.functions.columns import named
 from tillcast.operators import skew
 from tillcast.operators.ranking import number_sorted
 from tillcast.sources import scratch, tables
@@ -63,9 +64,9 @@ class Vocabulary:
         for name in columns:
             if name in self.columns:
                 entries = self.table.where(f"column_name = '{name}'")
-                codes = entries.selectExpr(f"label AS {name}", f"code AS {code_name(name)}")
-                encoded = skew.lookup(encoded, codes, [name], known_small=self._is_small)
+                known = entries.selectExpr(f"label AS {name}", f"code AS {code_name(name)}")
+                encoded = skew.lookup(encoded, known, [name], known_small=self._is_small)
             else:
                 encoded = encoded.withColumn(code_name(name), F.lit(0))
-        codes = [f"coalesce({code}, {UNSEEN}) AS {code}" for code in map(code_name, columns)]
-        return encoded.selectExpr(*rows.columns, *codes)
+        codes = {code: f"coalesce({code}, {UNSEEN})" for code in map(code_name, columns)}
+        return encoded.select(*rows.columns, *named(codes))

@@ -42,7 +42,7 @@ def with_hits(questions: DataFrame, hits: DataFrame) -> DataFrame:
 
 
 def build_prompts(questions: DataFrame, hits: DataFrame) -> DataFrame:
-    """Per question its ``doc_ids``, ``context``, ``sources`` and ``prompt``, or a ``fallback``.
+    """Each question with ``doc_ids``, ``context``, ``sources`` and ``prompt``, or a ``fallback``.
 
     ``hits`` is a result of ``nearest`` that carries ``content``. The context has the whole texts;
     sources are short previews for display.
@@ -61,8 +61,7 @@ def build_prompts(questions: DataFrame, hits: DataFrame) -> DataFrame:
     )
     asked = with_hits(questions.select("question_id", "question"), hits)
     return asked.select("question_id", "question", *named(found)).select(
-        "question_id",
-        *found,
+        "*",
         prompt.alias("prompt"),
         F.when(F.col("context").isNull(), FALLBACK).alias("fallback"),
     )

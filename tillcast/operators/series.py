@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.columns import named
 from tillcast.operators import skew
+from tillcast.operators.ranking import top_ranked_per
 from tillcast.schema import SERIES
 from tillcast.sources import scratch
 
@@ -24,6 +25,7 @@ ORDER = ("sale_date", "row_id")
 _MAX_PIECES = 20_000
 _SAMPLES_PER_PIECE = 20
 _SERIES_SLOTS = 8192
+_STRAY_PIECES = 2**20
 
 
 def in_series(keys: Sequence[str] = SERIES) -> Column:
@@ -33,9 +35,7 @@ def in_series(keys: Sequence[str] = SERIES) -> Column:
 
 def last_rows(rows: DataFrame, count: int, keys: Sequence[str] = SERIES) -> DataFrame:
     """The last ``count`` rows of each series. Spark applies the limit before the shuffle too."""
-    newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, ORDER))
-    numbered = rows.withColumn("_age", F.row_number().over(newest_first))
-    return numbered.where(f"_age <= {count}").drop("_age")
+    return top_ranked_per(rows, keys, count, *map(F.desc, ORDER)).drop("rank_no")
 
 
 def look_back(
@@ -65,8 +65,8 @@ def look_back(
         result = derived.withColumns({name: F.last(name, True).over(so_far) for name in columns})
         if was_cut:
             result = _inherit(result, _endings(derived, tails, derive, keys), keys)
-    masked = [f"IF(_member, {name}, NULL) AS {name}" for name in columns]
-    return result.selectExpr(*rows.columns, *masked)
+    masked = {name: f"IF(_member, {name}, NULL)" for name in columns}
+    return result.select(*rows.columns, *named(masked))
 
 
 def _with_pieces(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, bool]:
@@ -82,7 +82,7 @@ def _with_pieces(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, bool]
         "last_id": "max(row_id)",
     }
     hot = skew.hot_keys(rows.where("_member"), keys, *named(extent))
-    piece = F.expr("IF(_member, 0L, -1 - pmod(xxhash64(row_id), 1048576))")
+    piece = F.expr(f"IF(_member, 0L, -1 - pmod(xxhash64(row_id), {_STRAY_PIECES}))")
     if not hot:
         return rows.withColumn("_piece", piece), False
 
@@ -114,6 +114,7 @@ def _cut_points(placed: DataFrame, hot: Sequence[Row]) -> list[float]:
     drawn = placed.select("_position").dropna().sample(share, seed=0)
     positions = sorted(position for (position,) in drawn.collect())
     step = max(1, len(positions) // n_pieces)
+    # Bucketizer needs at least one inner split; no position lies below 0.
     return sorted({-math.inf, 0.0, *positions[step::step], math.inf})
 
 

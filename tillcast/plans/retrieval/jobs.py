@@ -150,4 +150,4 @@ def _prompts(spark: SparkSession, data_dir: str, settings: Settings) -> DataFram
         k,
         carry=["content"],
     )
-    return answers.build_prompts(questions, hits)
+    return answers.build_prompts(questions, hits).drop("question")

@@ -50,12 +50,12 @@ class EntryIntake(StreamJob):
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         entries = new_entries(batch, batch_no, self.accepted, self.rejected)
-        judged = entries.withColumn("reason", F.expr(_REJECTION))
-        self.accepted.append(judged.where("reason IS NULL").drop("reason"), batch_no)
-        self.rejected.append(judged.where("reason IS NOT NULL"), batch_no)
+        checked = entries.withColumn("reason", F.expr(_REJECTION))
+        self.accepted.append(checked.where("reason IS NULL").drop("reason"), batch_no)
+        self.rejected.append(checked.where("reason IS NOT NULL"), batch_no)
 
         received = batch.groupBy("batch_date").agg(F.expr("count(*) AS received"))
-        verdicts = judged.groupBy("batch_date").agg(*named(_VERDICTS))
+        verdicts = checked.groupBy("batch_date").agg(*named(_VERDICTS))
         self._counts.append(received.join(verdicts, "batch_date", "left").fillna(0), batch_no)
 
     def result(self) -> DataFrame:
