@@ -37,6 +37,7 @@ def measure_fills(sales: DataFrame) -> Fills:
 
 
 def label_fills(sales: DataFrame) -> Fills:
+    """The most frequent value of each label; 'Unknown' for one without values."""
     modes = label_counts(sales).groupBy("column_name").agg(F.expr(MOST_FREQUENT))
     return dict.fromkeys(LABELS, UNKNOWN_LABEL) | dict(modes.collect())
 

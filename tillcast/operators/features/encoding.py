@@ -17,6 +17,7 @@ UNSEEN = -1
 
 
 def code_name(label: str) -> str:
+    """The column that holds the codes of a label column."""
     return f"{label}_encoded"
 
 

@@ -30,6 +30,8 @@ _TIME_FEATURES = ("year", "month", "quarter", "day_of_week", "is_weekend")
 
 
 class FeatureTables(NamedTuple):
+    """The features of all splits, and what was learned to make them."""
+
     rows: DataFrame
     vocabulary: Vocabulary
     scaler: Scaler

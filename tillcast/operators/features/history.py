@@ -27,10 +27,12 @@ ROLLED = {
 
 
 def lag_names(lags: Sequence[int], kinds: Sequence[str] = tuple(LAGGED)) -> list[str]:
+    """The columns that ``with_lags`` adds, in order."""
     return [f"lag_{lag}_{kind}" for lag in lags for kind in kinds]
 
 
 def rolling_names(widths: Sequence[int]) -> list[str]:
+    """The columns that ``with_rolling`` adds, in order."""
     return [f"rolling_{width}_{kind}" for width in widths for kind in ROLLED]
 
 

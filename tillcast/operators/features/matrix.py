@@ -33,6 +33,7 @@ def assemble(rows: DataFrame, inputs: Mapping[str, str]) -> DataFrame:
 
 
 def input_names(matrix: DataFrame) -> tuple[str, ...]:
+    """The name of each place of ``features``."""
     return tuple(matrix.schema["features"].metadata["inputs"])
 
 

@@ -31,6 +31,7 @@ def days_after(last: Column | date, horizon: int) -> Column:
 
 
 def with_scenarios(forecast: DataFrame) -> DataFrame:
+    """Add ``best_case`` and ``worst_case`` to rows with a band."""
     return forecast.withColumns(parsed(SCENARIOS))
 
 

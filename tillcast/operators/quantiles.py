@@ -70,6 +70,7 @@ def exact_quantiles(
 
 
 def exact_medians(rows: DataFrame, values: Mapping[Key, str]) -> dict[Key, float | None]:
+    """``exact_quantiles`` for the median alone."""
     return {key: median for key, [median] in exact_quantiles(rows, values, [0.5]).items()}
 
 

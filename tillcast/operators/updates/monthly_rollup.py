@@ -14,6 +14,7 @@ CELL = ("year", "month", "category")
 
 
 def create_rollup(table: VersionedTable, history: DataFrame) -> None:
+    """Start the table with the totals of the whole history."""
     cells = totals(_in_cells(history), *CELL)
     table.create(cells.select(*CELL, "n_rows", "units", "avg_price"), "year")
 

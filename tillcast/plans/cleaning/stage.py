@@ -33,6 +33,7 @@ def run(workspace: Workspace, settings: Settings) -> DataFrame:
 
 
 def stored_records(workspace: Workspace) -> int | None:
+    """The stored cleaned rows; ``None`` unless the table is complete."""
     return workspace.count(CLEANED)
 
 

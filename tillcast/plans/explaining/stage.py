@@ -21,6 +21,7 @@ def run(workspace: Workspace, settings: Settings) -> DataFrame:
 
 
 def stored_records(workspace: Workspace) -> int | None:
+    """The rows that the stored report explains; ``None`` without one."""
     return (workspace.read_report("explainability") or {}).get("rows_explained")
 
 

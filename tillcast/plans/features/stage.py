@@ -35,6 +35,7 @@ def run(workspace: Workspace, settings: Settings) -> DataFrame:
 
 
 def stored_records(workspace: Workspace) -> int | None:
+    """The stored feature rows, validation rows twice; ``None`` unless the table is complete."""
     return workspace.count(FEATURES)
 
 

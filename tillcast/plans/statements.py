@@ -15,6 +15,7 @@ def _paths() -> dict[str, Path]:
 
 
 def has_statement(name: str) -> bool:
+    """Whether there is a file ``<name>.sql``."""
     return name in _paths()
 
 

@@ -16,6 +16,7 @@ def _locate(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
     system, location = _locate(spark, path)
     return system.exists(location)
 
@@ -44,6 +45,7 @@ def new_scratch_folder(spark: SparkSession, parent: str, purpose: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a UTF-8 file, making its folders as needed."""
     system, location = _locate(spark, path)
     stream = system.create(location, True)
     try:
@@ -53,6 +55,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """The whole of a UTF-8 file."""
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:

@@ -18,6 +18,7 @@ _SCHEMA_FILE = "_schema.json"
 
 
 def input_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps a table, as one file or a folder of them."""
     return f"{data_dir}/{name}.parquet"
 
 
@@ -48,6 +49,7 @@ def read_input_at(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw sales history of a data folder."""
     return read_input(spark, data_dir, "sales_facts")
 
 
