@@ -4,6 +4,7 @@ This is an inverted-file index (Sivic and Zisserman 2003) whose cells are k-mean
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
 
@@ -76,6 +77,7 @@ class CellIndex:
             [(cell, sum(n_tiles[:cell]), count) for cell, count in enumerate(n_tiles)],
             "cell int, first_tile bigint, n_tiles bigint",
         )
+        # Both lookup tables have at most one short row per cell.
         probes = lookup(self._probes(questions, k), layout, ["cell"], "inner", known_small=True)
         probes = scratch.checkpointed(probes)
         probed = probes.select(*layout.columns).distinct()
@@ -121,10 +123,12 @@ def _cluster(documents: DataFrame) -> tuple[DataFrame, np.ndarray]:
     return assigned, np.array(model.clusterCenters())
 
 
-def _cells_by_distance(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """For each point, all cells from the nearest to the farthest."""
+def _cells_by_distance(points: np.ndarray, centres: np.ndarray) -> Iterator[np.ndarray]:
+    """For each point in turn, all cells from the nearest to the farthest."""
     centres = centres.reshape(-1, points.shape[1])
-    return np.argsort(np.square(centres).sum(axis=1) - 2 * points @ centres.T, kind="stable")
+    lengths = np.square(centres).sum(axis=1)
+    for point in points:
+        yield np.argsort(lengths - 2 * (centres @ point), kind="stable")
 
 
 def _probes_for(
@@ -134,6 +138,9 @@ def _probes_for(
     found = nearest(typical, filed, k, carry=["cell"]).join(typical, "question_id").toArrow()
     if not len(found):
         return len(centres)
-    order = _cells_by_distance(to_matrix(found["embedding"]), centres)
-    needed = (order == found["cell"].to_numpy()[:, None]).argmax(axis=1) + 1
+    orders = _cells_by_distance(to_matrix(found["embedding"]), centres)
+    needed = [
+        order.tolist().index(cell) + 1
+        for order, cell in zip(orders, found["cell"].to_pylist(), strict=True)
+    ]
     return int(np.quantile(needed, recall, method="higher"))
