@@ -50,7 +50,7 @@ def staged(rows: DataFrame, purpose: str) -> DataFrame:
     """As ``checkpointed`` for row-level data: Parquet is smaller and is read column by column."""
     spark = rows.sparkSession
     folder = f"{files.new_scratch_folder(spark, shared_folder(spark), purpose)}/rows"
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)
 
 
