@@ -18,8 +18,8 @@ def linked(spark, rows):
 
 def test_levels_wrapping_and_attributions():
     body, passages = split_message(
-        "Kim wrote:\r\n> Ash wrote:\r\n> > Is it\r\n>> ﬁne?\r\n> Yes.\r\n\r\nThey wrote:\r\n  code\r\n"
-        "-----Original Message-----\nFrom: Kim\nIS IT FINE?"
+        "Kim wrote:\r\n> Ash wrote:\r\n> > Is it\r\n>> ﬁne?\r\n> Yes.\r\n\r\n"
+        "They wrote:\r\n  code\r\n-----Original Message-----\nFrom: Kim\nIS IT FINE?"
     )
     [(_, question, _)] = split_message("Is it fine?")[1]
     assert body == "They wrote:\n  code"

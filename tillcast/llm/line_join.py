@@ -186,7 +186,8 @@ def _prefix_words(sketches: pa.RecordBatch, threshold: Fraction) -> tuple[np.nda
 
 def _search_bucket(bundles: pa.Table, threshold: Fraction, quota: int) -> pa.Table:
     record = _posting(bundles["size_class"][0].as_py())
-    postings = np.concatenate([buffers.unpack_records(b.as_py(), record) for b in bundles["packed"]])
+    parts = [buffers.unpack_records(packed.as_py(), record) for packed in bundles["packed"]]
+    postings = np.concatenate(parts)
     postings = postings.take(np.lexsort([postings[name] for name in (*LINE[::-1], "cell")]))
     later, earlier, has_more = _passing_pairs(postings, threshold, quota)
     columns = [postings[name][side] for side in (later, earlier) for name in LINE]
@@ -208,7 +209,7 @@ def _passing_pairs(postings: np.ndarray, threshold: Fraction, quota: int) -> tup
         steps = np.minimum(stride, n_earlier[waiting] - walked)
         later = np.repeat(waiting, steps)
         earlier = buffers.ranges(cell_starts[waiting] + walked, steps)
-        fit = np.flatnonzero((sizes[earlier] <= reaches[later]) & (sizes[later] <= reaches[earlier]))
+        fit = (sizes[earlier] <= reaches[later]) & (sizes[later] <= reaches[earlier])
         later, earlier = later[fit], earlier[fit]
         differing = signatures.take(later, axis=0) ^ signatures.take(earlier, axis=0)
         allowed = (sizes[later].astype(np.int64) + sizes[earlier]) * (below - above)

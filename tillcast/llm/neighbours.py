@@ -100,7 +100,7 @@ class ProjectionIndex:
 
 def _dealt(rows: DataFrame, part: str, values: int) -> tuple[DataFrame, DataFrame]:
     """The usable vectors in parts of about so many values, and ``n_parts`` per ``length``."""
-    typed = rows.selectExpr("bigint(vec_id) AS vec_id", "CAST(embedding AS array<double>) AS vector")
+    typed = rows.selectExpr("bigint(vec_id) vec_id", "CAST(embedding AS array<double>) vector")
     unique = ranking.latest_per(typed.where(_IS_USABLE), ["vec_id"], ["vector"])
     unique = scratch.staged(unique.withColumn("length", F.size("vector")), "vectors")
     counts = unique.groupBy("length").agg(F.ceil(F.sum("length") / values).alias("n_parts"))

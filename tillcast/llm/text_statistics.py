@@ -29,8 +29,8 @@ _REPEAT_STEPS = {
     "_repeated": """filter(
         _suspects,
         (w, i) -> w.spelled IN (get(_suspects, i - 1).spelled, get(_suspects, i + 1).spelled))""",
+    "_covered": "flatten(transform(_repeated, w -> sequence(w.start, w.start + 2)))",
 }
-_COVERED_WORDS = "array_distinct(flatten(transform(_repeated, w -> sequence(w.start, w.start + 2))))"
 
 
 def text_statistics(rows: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def text_statistics(rows: DataFrame) -> DataFrame:
         "n_words": F.size("_words"),
         "word_chars": F.length("_joined"),
         "n_dup_lines": F.size("_lines") - F.size(F.array_distinct("_lines")),
-        "n_repeat_words": F.size(F.expr(_COVERED_WORDS)),
+        "n_repeat_words": F.size(F.array_distinct("_covered")),
     } | {name: F.regexp_count("_joined", F.lit(kind)) for name, kind in _COUNTED_CHARACTERS.items()}
     return parts.withColumn("_joined", F.concat_ws("", "_words")).select(
         *others, *(counts[name].cast("long").alias(name) for name in COUNTS)
