@@ -85,6 +85,26 @@ def test_ingest_types_good_lines_and_quarantines_the_rest(spark, exports, worksp
     assert appended.select("row_id").distinct().count() == 6
 
 
+def test_awkward_names_lose_no_file(spark, tmp_path):
+    names = ["sales_main.csv", "_late.csv", ".x.csv", "s 10:30.csv", "[e\u0301]*.csv", "old.csv.gz"]
+    for name in names:
+        (tmp_path / name).write_text(f"{HEADER}\n{LINE}\n{LINE}")
+    audit = export_file_audit(spark, str(tmp_path))
+    assert dict(audit.select("file_name", "data_lines").collect()) == dict.fromkeys(names, 2)
+    loaded = ingest_export_folder(spark, str(tmp_path)).groupBy("file_name").count()
+    assert dict(loaded.collect()) == dict.fromkeys(names[:-1], 2)
+
+
+@pytest.mark.parametrize("name", ["parts.csv", "_parts.csv"])
+def test_a_folder_of_parts_is_one_export(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr("tillcast.sources.exports.RANGE_BYTES", 2)
+    (tmp_path / name).mkdir()
+    for part, text in {"part-0": "a\r\né\n\nlong one\r", "part-1": "b\n", "_SUCCESS": "x"}.items():
+        (tmp_path / name / part).write_bytes(text.encode())
+    lines = read_lines(spark, str(tmp_path)).where("line_no > 0")
+    assert column(lines, "line_text", "line_no") == ["a", "é", "", "long one", "b"]
+
+
 def test_ingest_needs_the_main_export(spark, tmp_path):
     (tmp_path / "feed.csv").write_text(HEADER)
     with pytest.raises(MissingInputError, match="main export not found"):

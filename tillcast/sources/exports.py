@@ -1,37 +1,111 @@
-"""A folder of text exports as a table of numbered lines."""
+"""A folder of text exports as a table of numbered lines.
 
-from urllib.parse import unquote
+Spark's text source hides names that start with a dot or an underscore, fails on colons, expands
+wildcards, and unpacks whatever is named like an archive. So the file system supplies the list of
+files, and those with such names are read in byte ranges through Arrow instead.
+"""
 
+import io
+import re
+from collections.abc import Iterator, Sequence
+from itertools import islice
+from typing import NamedTuple
+from urllib.parse import unquote, urlsplit
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.operators.ranking import number_blocks
+from tillcast.operators.skew import lookup
 from tillcast.sources import files
 from tillcast.sources.tables import small_table
 
 LINE_SCHEMA = "file_name string, line_no bigint, line_text string"
+RANGE_BYTES = 64 * 2**20
+
+_BLOCK_SCHEMA = "file_name string, _block bigint, line_text string"
+_AWKWARD = re.compile(
+    r"(^|/)[._]|[:*?\[\]{}\\]|\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd|_COPYING_)$", re.IGNORECASE
+)
+_LINES_PER_BATCH = 10_000
+
+
+class _Part(NamedTuple):
+    """A file that holds an export, or its bytes from ``offset`` on."""
+
+    file_name: str
+    offset: int
+    size: int
+    uri: str
+    is_awkward: bool
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every file, with ``file_name`` and ``line_no`` from 1.
+    """Every line of every export, with ``file_name`` and ``line_no`` from 1.
 
-    Large files are split over tasks. Each file also gets an empty line 0, so files without a
-    single byte are not overlooked. As everywhere in Spark, names that start with a dot or an
-    underscore count as hidden.
+    An export is a file, or a folder of parts that follow each other by name, as Spark writes them.
+    Large files are split over tasks. Each export also gets an empty line 0, so those without a
+    single byte are not overlooked.
     """
     files.require(spark, folder, "export folder")
-    text = spark.read.text(folder)
-    # A stray archive that cannot be unpacked must not stop the job, but no export may be cut short.
-    is_export = F.col("_metadata.file_name").endswith(".csv")
-    strays = spark.read.option("ignoreCorruptFiles", True).text(folder).where(~is_export)
-    columns = (
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-        "_metadata.file_block_start AS _block",
-        "value AS line_text",
-    )
-    lines = text.where(is_export).selectExpr(*columns).union(strays.selectExpr(*columns))
+    exports = files.list_entries(spark, folder)
+    parts = [part for export in exports for part in _parts_of(export) if part.size]
+    lines = small_table(spark, [], _BLOCK_SCHEMA)
+    if ordinary := [part for part in parts if not part.is_awkward]:
+        lines = lines.union(_read_as_text(spark, ordinary))
+    if awkward := [part for part in parts if part.is_awkward]:
+        lines = lines.union(_read_in_ranges(spark, awkward))
     numbered = number_blocks(lines, "file_name", "place")
-    listing = [(unquote(path.rpartition("/")[2]), 0, "") for path in text.inputFiles()]
     return numbered.selectExpr("file_name", "place + 1 AS line_no", "line_text").unionByName(
-        small_table(spark, listing, LINE_SCHEMA)
+        small_table(spark, [(export.name, 0, "") for export in exports], LINE_SCHEMA)
     )
+
+
+def _parts_of(export: files.Entry) -> Iterator[_Part]:
+    offset = 0
+    for entry in [export] if export.children is None else export.children:
+        if entry is export or entry.children is None and not entry.name.startswith((".", "_")):
+            is_awkward = bool(_AWKWARD.search(f"{export.name}/{entry.name}"))
+            yield _Part(export.name, offset, entry.size, entry.uri, is_awkward)
+            offset += entry.size
+
+
+def _read_as_text(spark: SparkSession, parts: Sequence[_Part]) -> DataFrame:
+    path = "url_decode(replace(parse_url(_metadata.file_path, 'PATH'), '+', '%2B')) AS path"
+    text = spark.read.text([unquote(part.uri) for part in parts])
+    lines = text.selectExpr(path, "_metadata.file_block_start AS start", "value")
+    places = [(unquote(urlsplit(part.uri).path), part.file_name, part.offset) for part in parts]
+    owners = small_table(spark, places, "path string, file_name string, offset bigint")
+    return lookup(lines, owners, ["path"]).select("file_name", F.expr("offset + start"), "value")
+
+
+def _read_in_ranges(spark: SparkSession, parts: Sequence[_Part]) -> DataFrame:
+    ranges = [
+        (part.file_name, part.offset + start, part.uri, start, start + RANGE_BYTES)
+        for part in parts
+        for start in range(0, part.size, RANGE_BYTES)
+    ]
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, block, *place in (row.values() for batch in batches for row in batch.to_pylist()):
+            lines = _lines_starting_in(*place)
+            while texts := list(islice(lines, _LINES_PER_BATCH)):
+                columns = [[name] * len(texts), [block] * len(texts), texts]
+                yield pa.record_batch(columns, ["file_name", "_block", "line_text"])
+
+    work = small_table(spark, ranges, "name string, block long, uri string, start long, end long")
+    return work.repartition(len(ranges)).mapInArrow(read, _BLOCK_SCHEMA)
+
+
+def _lines_starting_in(uri: str, start: int, end: int) -> Iterator[str]:
+    system, path = FileSystem.from_uri(uri)
+    with system.open_input_file(path) as file:
+        at = file.seek(max(start - 1, 0))
+        # Latin-1 keeps one character per byte, so that lengths are offsets.
+        text = io.TextIOWrapper(file, "latin-1", newline="")
+        at += len(text.readline()) if start else 0
+        while at < end and (line := text.readline()):
+            at += len(line)
+            yield line.rstrip("\r\n").encode("latin-1").decode(errors="replace")

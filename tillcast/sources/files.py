@@ -3,11 +3,21 @@
 import json
 import math
 import uuid
-from typing import Any
+from typing import Any, NamedTuple
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
-from tillcast.errors import MissingInputError
+from tillcast.errors import MissingInputError, SettingsError
+
+
+class Entry(NamedTuple):
+    """A file, or a folder with the entries directly in it as ``children``."""
+
+    name: str
+    size: int
+    uri: str
+    children: "list[Entry] | None"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -24,7 +34,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 def qualified(spark: SparkSession, path: str) -> str:
     """The path as a full URI, which means the same place on every machine."""
     system, location = _locate(spark, path)
-    return system.makeQualified(location).toUri().toASCIIString()
+    return _uri(system.makeQualified(location))
 
 
 def require(spark: SparkSession, path: str, what: str) -> None:
@@ -41,6 +51,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def list_entries(spark: SparkSession, folder: str) -> list[Entry]:
+    """Everything in a folder and in its subfolders, hidden or not, sorted by name."""
+    system, location = _locate(spark, folder)
+
+    def entries(parent, levels: int) -> list[Entry]:
+        found = []
+        for status in system.listStatus(parent) if levels else ():
+            path = status.getPath()
+            children = entries(path, levels - 1) if status.isDirectory() else None
+            found.append(Entry(path.getName(), status.getLen(), _uri(path), children))
+        return sorted(found)
+
+    return entries(location, 2)
+
+
 def new_scratch_folder(spark: SparkSession, parent: str, purpose: str) -> str:
     """Make a folder with a name of its own, which is removed when the application ends."""
     path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
@@ -50,26 +75,38 @@ def new_scratch_folder(spark: SparkSession, parent: str, purpose: str) -> str:
     return path
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create or replace a UTF-8 file, making its folders as needed."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create or replace a file, making its folders as needed."""
     system, location = _locate(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The whole of a UTF-8 file."""
+def read_bytes(spark: SparkSession, path: str, limit: int | None = None) -> bytes:
+    """The whole of a file; fails if it is larger than ``limit``."""
     system, location = _locate(spark, path)
+    if limit is not None and system.getFileStatus(location).getLen() > limit:
+        raise SettingsError(f"{path} is larger than {limit} bytes")
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a UTF-8 file."""
+    write_bytes(spark, path, text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The whole of a UTF-8 file."""
+    return read_bytes(spark, path).decode()
+
+
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Write strict JSON: dates become ISO text and non-finite numbers null."""
     text = json.dumps(_finite_only(content), indent=2, default=str, ensure_ascii=False)
@@ -93,6 +130,11 @@ def publish_json(spark: SparkSession, path: str, content: Any) -> None:
         raise FileExistsError(f"another writer has published {path}")
 
 
+def _uri(location) -> str:
+    # Java's own escaping would also normalise accents, and so name another file.
+    return quote(location.toUri().toString(), safe=":/@%")
+
+
 def _finite_only(content: Any) -> Any:
     if isinstance(content, dict):
         return {key: _finite_only(value) for key, value in content.items()}
