@@ -14,6 +14,13 @@ def finite(name: str) -> Column:
     return F.when(is_finite(name), F.col(name))
 
 
+def as_decimal(sql: str, digits: int, places: int) -> str:
+    """SQL for a double as a decimal. It is null if not finite, and an error if it does not fit."""
+    fitted = f"try_cast({sql} AS decimal({digits + places}, {places}))"
+    too_large = f"raise_error(string({sql}) || ' is too large to add exactly')"
+    return f"IF(abs({sql}) < double('inf'), coalesce({fitted}, {too_large}), NULL)"
+
+
 def growth_pct(current: str, previous: str) -> Column:
     """Percent change against ``previous``; 0 unless that is positive."""
     return F.expr(f"IF({previous} > 0, 100D * ({current} - {previous}) / {previous}, 0D)")
@@ -26,7 +33,7 @@ def divide_half_even(dividend: str, divisor: str, places: int) -> Column:
     tie into a tie. The remainder of the whole-number division decides without that error.
     """
     size = f"abs({dividend}) * {10**places}"
-    whole = f"({size} DIV {divisor})"
+    whole = f"CAST(({size} - {size} % {divisor}) / {divisor} AS decimal(32, 0))"
     excess = f"(2 * ({size} % {divisor}) - {divisor})"
     rounded = f"{whole} + int({excess} > 0 OR {excess} = 0 AND {whole} % 2 = 1)"
     return F.expr(f"IF({divisor} > 0, int(sign({dividend})) * ({rounded}) * 1E-{places}BD, NULL)")

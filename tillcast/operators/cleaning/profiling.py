@@ -12,6 +12,7 @@ from tillcast.functions.text import grouped_digits, plain_digits, sentence
 from tillcast.operators.cleaning import imputation
 from tillcast.operators.totals import decimal_amounts, finite_prices, totals
 from tillcast.schema import LABELS, MEASURES, SALES_COLUMNS
+from tillcast.sources import scratch
 from tillcast.sources.tables import small_table
 
 # The lines of the plain-text report.
@@ -67,8 +68,14 @@ def split_summary(sales: DataFrame, periods: Periods) -> DataFrame:
         splits = F.array(*[F.when(F.col(name), name) for name in flags])
         return cells.withColumn("split", F.explode(splits)).groupBy("split").agg(*named(figures))
 
+    labels = ["sku", "brand", "region"]
+    both = sales.withColumns(flags).groupingSets(
+        [["sale_date", *flags], [*labels, *flags]], "sale_date", *labels, *flags
+    )
+    sums = {"n_rows": "count(*)", "units": "coalesce(sum(units_sold), 0)"}
+    cells = scratch.checkpointed(both.agg(*named({"is_day": "grouping(sale_date) = 0"} | sums)))
     volume = per_split(
-        totals(sales, "sale_date").withColumns(flags),
+        cells.where("is_day"),
         {
             "total_records": "sum(n_rows)",
             "first_date": "min(sale_date)",
@@ -78,7 +85,7 @@ def split_summary(sales: DataFrame, periods: Periods) -> DataFrame:
         },
     )
     portfolio = per_split(
-        sales.withColumns(flags).select("sku", "brand", "region", *flags).distinct(),
+        cells.where("NOT is_day"),
         {
             "unique_products": "count(DISTINCT sku)",
             "unique_brands": "count(DISTINCT brand)",

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.columns import named, parsed
-from tillcast.functions.numbers import finite
+from tillcast.functions.numbers import as_decimal, finite
 
 # What one sales row adds to each total.
 AMOUNTS = {
@@ -42,11 +42,7 @@ def finite_prices(sales: DataFrame) -> DataFrame:
 
 def decimal_amounts(sales: DataFrame) -> DataFrame:
     """``amounts`` with fractional measures as four-place decimals, for figures printed as text."""
-    exact = {
-        name: f"try_cast({name} AS decimal({18 if name == 'price_unit' else 19}, 4))"
-        for name, kind in sales.dtypes
-        if kind == "double"
-    }
+    exact = {name: as_decimal(name, 24, 4) for name, kind in sales.dtypes if kind == "double"}
     return sales.withColumns(parsed(exact)).withColumns(parsed(AMOUNTS))
 
 
