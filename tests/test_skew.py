@@ -53,7 +53,7 @@ def test_no_window_holds_much_of_a_hot_series_or_of_the_null_key(lopsided, large
 def test_keys_beyond_the_hot_key_limit_still_get_their_lags(lopsided, monkeypatch):
     expected = with_lags(lopsided, [2])
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 20)
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
+    monkeypatch.setattr(skew, "finest_division", lambda rows: 1)
     assert_same_rows(with_lags(lopsided, [2]), expected)
 
 

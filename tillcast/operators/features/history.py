@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, WindowSpec
 from pyspark.sql import functions as F
 
 from tillcast.functions.columns import parsed
@@ -41,6 +41,7 @@ def with_lags(
     lags: Sequence[int],
     kinds: Sequence[str] = tuple(LAGGED),
     keys: Sequence[str] = SERIES,
+    hot: Sequence[Row] | None = None,
 ) -> DataFrame:
     """Add ``lag_N_kind``: the value N rows earlier in the series, or 0 if there is none."""
     names = lag_names(lags, kinds)
@@ -49,11 +50,14 @@ def with_lags(
         values = [F.lag(LAGGED[kind], lag).over(series) for lag in lags for kind in kinds]
         return dict(zip(names, values, strict=True))
 
-    return _zero_if_null(look_back(finite_prices(sales), max(lags), derive, keys), names)
+    return _zero_if_null(look_back(finite_prices(sales), max(lags), derive, keys, hot=hot), names)
 
 
 def with_rolling(
-    sales: DataFrame, widths: Sequence[int], keys: Sequence[str] = SERIES
+    sales: DataFrame,
+    widths: Sequence[int],
+    keys: Sequence[str] = SERIES,
+    hot: Sequence[Row] | None = None,
 ) -> DataFrame:
     """Add ``rolling_W_kind``: statistics of the row and up to W - 1 rows before it.
 
@@ -66,7 +70,8 @@ def with_rolling(
         values = [F.expr(sql).over(frame) for frame in frames for sql in ROLLED.values()]
         return dict(zip(names, values, strict=True))
 
-    rolled = look_back(finite_prices(sales), max(widths) - 1, derive, keys, fill_forward=True)
+    reach = max(widths) - 1
+    rolled = look_back(finite_prices(sales), reach, derive, keys, fill_forward=True, hot=hot)
     return _zero_if_null(rolled, names)
 
 

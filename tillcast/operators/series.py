@@ -22,7 +22,6 @@ Derive = Callable[[WindowSpec], Mapping[str, Column]]
 
 ORDER = ("sale_date", "row_id")
 
-_MAX_PIECES = 20_000
 _SAMPLES_PER_PIECE = 20
 _SERIES_SLOTS = 8192
 _STRAY_PIECES = 2**20
@@ -38,19 +37,33 @@ def last_rows(rows: DataFrame, count: int, keys: Sequence[str] = SERIES) -> Data
     return top_ranked_per(rows, keys, count, *map(F.desc, ORDER)).drop("rank_no")
 
 
+def hot_series(rows: DataFrame, keys: Sequence[str] = SERIES) -> list[Row]:
+    """The series that must be cut, with the dates and ids that they span."""
+    extent = {
+        "first_day": "unix_date(min(sale_date))",
+        "last_day": "unix_date(max(sale_date))",
+        "first_id": "min(row_id)",
+        "last_id": "max(row_id)",
+    }
+    return skew.hot_keys(rows.where(in_series(keys)), keys, *named(extent))
+
+
 def look_back(
     rows: DataFrame,
     reach: int,
     derive: Derive,
     keys: Sequence[str] = SERIES,
     fill_forward: bool = False,
+    hot: Sequence[Row] | None = None,
 ) -> DataFrame:
     """Add the columns that ``derive`` builds on the series window, seeing ``reach`` rows back.
 
     They are null on rows that are in no series. With ``fill_forward``, a null takes the latest
-    value before it in its series, however far back that is.
+    value before it in its series, however far back that is. Several calls on the same rows can
+    share their ``hot_series``.
     """
-    pieces, was_cut = _with_pieces(rows.withColumn("_member", in_series(keys)), keys)
+    hot = hot_series(rows, keys) if hot is None else hot
+    pieces, was_cut = _with_pieces(rows.withColumn("_member", in_series(keys)), keys, hot)
     pieces = pieces.withColumn("_borrowed", F.lit(False))
     piece = (*keys, "_piece")
     if was_cut:
@@ -69,19 +82,14 @@ def look_back(
     return result.select(*rows.columns, *named(masked))
 
 
-def _with_pieces(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, bool]:
+def _with_pieces(
+    rows: DataFrame, keys: Sequence[str], hot: Sequence[Row]
+) -> tuple[DataFrame, bool]:
     """Add ``_piece``, and tell whether any series was cut.
 
     It is 0 in an ordinary series and rises from 1 along a hot one. Rows in no series are
     scattered over negative pieces, because a null key can be hot as well.
     """
-    extent = {
-        "first_day": "unix_date(min(sale_date))",
-        "last_day": "unix_date(max(sale_date))",
-        "first_id": "min(row_id)",
-        "last_id": "max(row_id)",
-    }
-    hot = skew.hot_keys(rows.where("_member"), keys, *named(extent))
     piece = F.expr(f"IF(_member, 0L, -1 - pmod(xxhash64(row_id), {_STRAY_PIECES}))")
     if not hot:
         return rows.withColumn("_piece", piece), False
@@ -109,7 +117,7 @@ def _position(keys: Sequence[str], hot: Sequence[Row]) -> Column:
 def _cut_points(placed: DataFrame, hot: Sequence[Row]) -> list[float]:
     """Positions that divide the hot rows about evenly. Any choice gives the same result."""
     hot_rows = sum(key.n_rows for key in hot)
-    n_pieces = min(math.ceil(2 * hot_rows / skew.HOT_KEY_ROWS), _MAX_PIECES)
+    n_pieces = min(math.ceil(2 * hot_rows / skew.HOT_KEY_ROWS), skew.finest_division(placed))
     share = min(1.0, n_pieces * _SAMPLES_PER_PIECE / hot_rows)
     drawn = placed.select("_position").dropna().sample(share, seed=0)
     positions = sorted(position for (position,) in drawn.collect())

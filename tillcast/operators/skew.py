@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 
 SMALL_TABLE_BYTES = 64 * 2**20
 HOT_KEY_ROWS = 250_000
-# A key beyond this many heavier ones holds under a ten-thousandth of the rows, so the ordinary
-# shuffle deals with it.
-MAX_HOT_KEYS = 10_000
+SHARES_PER_TASK = 64
 _FIELD_BYTES = 16
 
 
 def is_small(table: DataFrame) -> bool:
     """Measure whether a table of scalars and number lists may be broadcast or held by one task."""
+    return measured_bytes(table) <= SMALL_TABLE_BYTES
+
+
+def measured_bytes(table: DataFrame) -> int:
+    """About how much memory a table of scalars and number lists takes."""
     sizes = [f"{_FIELD_BYTES * len(table.columns)}L"]
     for name, kind in table.dtypes:
         if kind == "string":
@@ -22,7 +25,15 @@ def is_small(table: DataFrame) -> bool:
         elif kind.startswith("array"):
             sizes.append(f"8L * coalesce(array_size({name}), 0)")
     [[size]] = table.selectExpr(f"sum({' + '.join(sizes)})").collect()
-    return (size or 0) <= SMALL_TABLE_BYTES
+    return size or 0
+
+
+def finest_division(rows: DataFrame) -> int:
+    """Into how many shares rows are ever worth dividing: each is a sliver of a shuffle's task.
+
+    It grows with the number of shuffle partitions, and so with the data that a session is set for.
+    """
+    return SHARES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -34,13 +45,14 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], *statistics: Column) -> list[
     """``key_hash``, ``n_rows`` and further statistics of the keys that would overload a task.
 
     Keys are known by their hash, which bounds the result however long the labels are. A
-    collision only makes an ordinary key share the treatment of a hot one.
+    collision only makes an ordinary key share the treatment of a hot one. A key with more heavier
+    ones before it than the ``finest_division`` is lighter than one such share, and is left out.
     """
     sizes = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).agg(
         F.expr("count(*) AS n_rows"), *statistics
     )
     heavy = sizes.where(f"n_rows > {HOT_KEY_ROWS}")
-    return heavy.orderBy(F.desc("n_rows")).limit(MAX_HOT_KEYS).collect()
+    return heavy.orderBy(F.desc("n_rows")).limit(finest_division(rows)).collect()
 
 
 def is_hot(keys: Sequence[str], hot: Sequence[Row]) -> Column:
