@@ -1,14 +1,16 @@
 """Streaming jobs survive a stop in the middle of a micro-batch and entries in any order."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_same_rows, run_sql
-from tests.rows import column, entry, land, sales, table
+from tests.rows import column, entry, land, sale, sales, table
 from tillcast.config import Cleaning
+from tillcast.operators.updates import entries
 from tillcast.plans.statements import statement
 from tillcast.sources import files
 from tillcast.streaming import base, intake, jobs, live_figures
@@ -64,6 +66,29 @@ def test_a_correction_takes_back_exactly_what_the_row_had_added(spark, tmp_path,
     assert (week.region, week.n_rows, week.revenue, week.avg_price) == ("North", 2, 3.0, 0.15)
 
 
+def test_an_old_correction_reads_only_its_own_range_of_history(spark, workspace, monkeypatch):
+    history = table(spark, "sales_facts", [sale(100_000 * number) for number in range(50)])
+    job = live_figures.LiveKpis(workspace, history)
+    monkeypatch.setattr(entries, "signed_changes", Mock(wraps=entries.signed_changes))
+    drop = [entry(1, 100_000, units_sold=11), entry(2, 4_900_000), entry(3, 4_900_001)]
+    job.process(table(spark, "weekly_batches", drop), 0)
+    assert column(entries.signed_changes.call_args.args[0], "row_id") == [100_000, 4_900_000]
+    assert job.result().first().total_units == 511
+
+
+def test_a_late_batch_touches_only_the_ranges_of_its_ids(spark, workspace):
+    def admitted(batch_no, *ids):
+        batch = table(spark, "weekly_batches", [entry(entry_id, 1) for entry_id in ids])
+        return column(seen.admit(batch, batch_no), "entry_id", "entry_id")
+
+    seen = base.SeenIds(workspace, "ids", "entry_id")
+    for batch_no in range(12):
+        assert admitted(batch_no, 100_000 * batch_no) == [100_000 * batch_no]
+    assert admitted(12, 0, 1, 1) == admitted(12, 0, 1, 1) == [1]
+    replaced = workspace.versioned("ids").superseded_folders()
+    assert {folder.rpartition("/")[2] for folder in replaced} == {"part=0"}
+
+
 def test_a_running_intake_stores_entries_and_reasons(spark, tmp_path, workspace):
     drop = [entry(1, 1), entry(1, 1), entry(2, None), entry(3, 3, sale_date=None)]
     data_dir = land(tmp_path, "weekly_batches", table(spark, "weekly_batches", drop))

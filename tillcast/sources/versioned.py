@@ -18,15 +18,16 @@ _SALTS = 4
 _MIN_IDS_PER_PART = 65_536
 
 
-def id_ranges(rows: DataFrame) -> str:
-    """A part expression that cuts ``row_id`` into ranges sized for these rows.
+def id_ranges(rows: DataFrame, id_column: str = "row_id") -> str:
+    """A part expression that cuts an id into ranges sized for these rows.
 
     Ids follow load order, so new sales and most corrections fall into the last few ranges.
     """
-    n_rows, first, last = rows.selectExpr("count(*)", "min(row_id)", "max(row_id)").first()
+    extent = rows.selectExpr("count(*)", f"min({id_column})", f"max({id_column})")
+    n_rows, first, last = extent.first()
     n_parts = min(max(n_rows // _ROWS_PER_PART, _MIN_PARTS), MAX_PARTS // 2)
     span = last - first + 1 if n_rows else 0
-    return f"row_id DIV {max(math.ceil(span / n_parts), _MIN_IDS_PER_PART)}"
+    return f"{id_column} DIV {max(math.ceil(span / n_parts), _MIN_IDS_PER_PART)}"
 
 
 class VersionedTable:
@@ -60,11 +61,13 @@ class VersionedTable:
         """The parts that would hold the given keys."""
         return self._read(self._parts_of(keys))
 
-    def create(self, rows: DataFrame, part: str = "0") -> None:
+    def create(
+        self, rows: DataFrame, part: str = "0", notes: Mapping[str, Any] | None = None
+    ) -> None:
         """Make ``rows`` the whole table."""
         part = f"pmod(coalesce({part}, 0), {MAX_PARTS})"
         schema, parts = rows.schema.toNullable().jsonValue(), self._write(rows, part)
-        self._commit({"schema": schema, "part": part, "parts": parts, "notes": {}})
+        self._commit({"schema": schema, "part": part, "parts": parts, "notes": dict(notes or {})})
 
     def update(
         self,

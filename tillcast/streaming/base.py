@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillcast.errors import MissingInputError
 from tillcast.schema import TABLES, ddl
-from tillcast.sources import files, tables
+from tillcast.sources import files, scratch, tables
+from tillcast.sources.versioned import id_ranges
 from tillcast.sources.workspace import Workspace
 
 
@@ -31,10 +32,6 @@ class StreamJob(ABC):
     def __init__(self, workspace: Workspace) -> None:
         self.workspace = workspace
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        """The part of the job that Spark's own streaming operators can express."""
-        return stream
-
     @abstractmethod
     def process(self, batch: DataFrame, batch_no: int) -> None:
         """Store one micro-batch. After a stop, Spark hands over the last one again."""
@@ -47,7 +44,7 @@ class StreamJob(ABC):
         """Look for files at the interval ``every``, or else stop after those already there."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         progress = f"{self.workspace.root}/progress/{type(self).__name__}"
-        writer = self.transform(stream).writeStream.foreachBatch(self.process)
+        writer = stream.writeStream.foreachBatch(self.process)
         return writer.option("checkpointLocation", progress).trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -56,6 +53,31 @@ class StreamJob(ABC):
         return self.result()
 
 
+class SeenIds:
+    """The ids that a stream has let through, in a table that is parted by their range.
+
+    A micro-batch reads and rewrites only the ranges that it touches. Spark's streaming
+    ``dropDuplicates`` would hold every id in its state for ever.
+    """
+
+    def __init__(self, workspace: Workspace, name: str, id_column: str) -> None:
+        self._table, self._id = workspace.versioned(name), id_column
+
+    def admit(self, batch: DataFrame, batch_no: int) -> DataFrame:
+        """One row per id that no earlier batch had; the same again if the batch is repeated."""
+        rows = scratch.checkpointed(batch.dropDuplicates([self._id]))
+        if not self._table.exists:
+            self._table.create(self._noted(rows, batch_no), id_ranges(rows, self._id))
+            return rows
+        seen = self._table.read_around(rows).where(f"batch_no < {batch_no}")
+        rows = scratch.checkpointed(rows.join(seen, self._id, "left_anti"))
+        self._table.upsert(self._noted(rows, batch_no), [self._id])
+        return rows
+
+    def _noted(self, rows: DataFrame, batch_no: int) -> DataFrame:
+        return rows.selectExpr(self._id, f"{batch_no}L AS batch_no")
+
+
 class BatchLog:
     """An append-only table with a folder per micro-batch; a repeated batch replaces its own."""
 
@@ -65,11 +87,9 @@ class BatchLog:
     def append(self, rows: DataFrame, batch_no: int) -> None:
         tables.save_table(rows, self._batch_folder(batch_no))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The complete batches; all of them, or those with a number below ``before``."""
+    def read(self) -> DataFrame:
+        """All complete batches."""
         batches = [f"{self._folder}/{name}" for name in files.list_names(self._spark, self._folder)]
-        if before is not None:
-            batches = [folder for folder in batches if folder < self._batch_folder(before)]
         if batches and not tables.is_saved(self._spark, batches[-1]):
             batches.pop()
         if not batches:

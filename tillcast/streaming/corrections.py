@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.columns import named
+from tillcast.functions.numbers import as_decimal
 from tillcast.operators.totals import amounts
 from tillcast.operators.updates import entries
 from tillcast.schema import TABLES, ddl
@@ -58,7 +59,7 @@ class RunningTotals:
         kinds = dict(rows.dtypes)
         # Decimals take a value back exactly, where doubles would leave rounding dust behind.
         terms = {
-            name: f"try_cast(sign * {name} AS decimal(38, 10))"
+            name: as_decimal(f"sign * {name}", 28, 10)
             if kinds[name] == "double"
             else f"bigint(sign) * {name}"
             for name in self._summed

@@ -6,11 +6,9 @@ from pyspark.sql import functions as F
 from tillcast.config import Cleaning
 from tillcast.functions.columns import named
 from tillcast.operators.cleaning.rules import CleaningRules
-from tillcast.operators.updates.entries import within_ids_of
 from tillcast.schema import SALES_COLUMNS
-from tillcast.sources import scratch
 from tillcast.sources.workspace import Workspace
-from tillcast.streaming.base import BatchLog, StreamJob
+from tillcast.streaming.base import BatchLog, SeenIds, StreamJob
 
 LATE_AFTER_DAYS = 7
 
@@ -26,19 +24,6 @@ _VERDICTS = {
 }
 
 
-def new_entries(batch: DataFrame, batch_no: int, *outputs: BatchLog) -> DataFrame:
-    """One row per entry of the batch that no earlier batch has put into one of the outputs.
-
-    The outputs themselves are the memory. Spark's streaming ``dropDuplicates`` would hold every id
-    in its state for ever, and would send all copies of an entry to one task.
-    """
-    entries = scratch.checkpointed(batch.dropDuplicates(["entry_id"]))
-    for output in outputs if batch_no else ():
-        seen = within_ids_of(output.read(before=batch_no), entries, "entry_id")
-        entries = scratch.checkpointed(entries.join(seen, "entry_id", "left_anti"))
-    return entries
-
-
 class EntryIntake(StreamJob):
     """Stores valid entries once, quarantines the others, and keeps a ledger per drop."""
 
@@ -47,10 +32,10 @@ class EntryIntake(StreamJob):
         self.accepted = BatchLog(workspace, "accepted_entries")
         self.rejected = BatchLog(workspace, "rejected_entries")
         self._counts = BatchLog(workspace, "intake_counts")
+        self._seen = SeenIds(workspace, "intake_ids", "entry_id")
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        entries = new_entries(batch, batch_no, self.accepted, self.rejected)
-        checked = entries.withColumn("reason", F.expr(_REJECTION))
+        checked = self._seen.admit(batch, batch_no).withColumn("reason", F.expr(_REJECTION))
         self.accepted.append(checked.where("reason IS NULL").drop("reason"), batch_no)
         self.rejected.append(checked.where("reason IS NOT NULL"), batch_no)
 
@@ -74,6 +59,7 @@ class EntryCleaning(StreamJob):
         super().__init__(workspace)
         self.clean = BatchLog(workspace, "clean_entries")
         self.outliers = BatchLog(workspace, "outlier_entries")
+        self._seen = SeenIds(workspace, "cleaned_ids", "entry_id")
         path = workspace.model_path("entry_cleaning_rules.json")
         self.rules = CleaningRules.load(workspace.spark, path)
         if self.rules is None:
@@ -82,7 +68,7 @@ class EntryCleaning(StreamJob):
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         arrived = batch.select("entry_id", "row_id", *SALES_COLUMNS)
-        entries = self.rules.apply(new_entries(arrived, batch_no, self.clean, self.outliers))
+        entries = self.rules.apply(self._seen.admit(arrived, batch_no))
         self.clean.append(entries.where("outlier_in IS NULL"), batch_no)
         self.outliers.append(entries.where("outlier_in IS NOT NULL"), batch_no)
 

@@ -16,6 +16,7 @@ from tillcast.sources.workspace import Workspace
 from tillcast.streaming.corrections import CorrectedSalesJob, RunningTotals
 
 _DAYS_PER_PART = 91
+_BY_PRODUCT = "pmod(xxhash64(sku), 32)"
 
 
 def _product_days(workspace: Workspace, name: str, where: str = "true") -> RunningTotals:
@@ -62,7 +63,9 @@ class LiveKpis(CorrectedSalesJob):
     def __init__(self, workspace: Workspace, history: DataFrame) -> None:
         summed = ["units", "revenue", "promotions", "price_sum", "price_rows"]
         self._days = RunningTotals(workspace, "live_kpis_days", {"sale_date": "sale_date"}, summed)
-        self._products = RunningTotals(workspace, "live_kpis_products", {"sku": "sku"})
+        self._products = RunningTotals(
+            workspace, "live_kpis_products", {"sku": "sku"}, part=_BY_PRODUCT
+        )
         self._published = workspace.versioned("live_kpis")
         super().__init__(workspace, "live_kpis", [self._days, self._products], history)
 
@@ -96,7 +99,7 @@ class LiveProjection(CorrectedSalesJob):
 
     def publish(self, changes: DataFrame) -> None:
         if not self._published.exists:
-            self._published.create(self.result())
+            self._published.create(self.result(), _BY_PRODUCT)
             return
         touched = scratch.checkpointed(changes.select("sku").distinct())
         days = self._days.read().join(touched, "sku", "left_semi")

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 
 from tillcast.operators.retrieval.answers import N_SOURCES, with_hits
 from tillcast.operators.retrieval.neighbours import nearest, with_usable_embedding
-from tillcast.sources import scratch
 from tillcast.sources.workspace import Workspace
-from tillcast.streaming.base import BatchLog, StreamJob
+from tillcast.streaming.base import BatchLog, SeenIds, StreamJob
 
 
 class QuestionService(StreamJob):
@@ -17,12 +16,10 @@ class QuestionService(StreamJob):
         self.history = BatchLog(workspace, "question_history")
         self._documents = with_usable_embedding(documents.where("content IS NOT NULL"), dimensions)
         self._dimensions = dimensions
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.drop("filters").dropDuplicates(["question_id"])
+        self._seen = SeenIds(workspace, "question_ids", "question_id")
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        asked = scratch.checkpointed(batch.hint("rebalance"))
+        asked = self._seen.admit(batch.drop("filters"), batch_no)
         hits = nearest(with_usable_embedding(asked, self._dimensions), self._documents, N_SOURCES)
         served = with_hits(asked, hits).selectExpr(
             "question_id",
