@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tillcast.config import DEFAULTS, Forecasting, Periods, Settings, load_settings
+from tillcast.config import DEFAULTS, Periods, Settings, band_deviations, load_settings
 from tillcast.errors import SettingsError
 
 
@@ -54,5 +54,5 @@ def test_validation_covers_the_closing_months_of_training():
 
 
 def test_band_levels_are_normal_quantiles():
-    assert Forecasting(band_level=95).band_deviations == 1.959964
-    assert Forecasting(band_level=80).band_deviations == 1.281552
+    assert band_deviations(95) == 1.959964
+    assert band_deviations(80) == 1.281552

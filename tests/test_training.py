@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from tillcast.config import DEFAULTS, Boosting
+from tillcast.config import DEFAULTS, Boosting, Settings
 from tillcast.errors import MalformedModelError
 from tillcast.operators.features.matrix import assemble, labelled_matrix
 from tillcast.operators.models import boosting, grading
@@ -16,6 +16,7 @@ from tillcast.schema import CONDITIONS
 from tillcast.sources.tables import read_sales
 
 TRAIN_PERIOD = "sale_date BETWEEN '2022-01-01' AND '2023-06-30'"
+FEW_TREES = Settings(boosting=Boosting(max_trees=8))
 
 
 def graded(spark, actual, predicted):
@@ -70,7 +71,7 @@ def test_linear_fit_survives_constant_and_collinear_inputs(spark):
 def trained(spark, odd_dir, tmp_path_factory):
     """Predictions of freshly trained trees, the folder of those trees, and the test matrix."""
     output = tmp_path_factory.mktemp("boosted")
-    predictions = jobs.boosted_demand_predictions(spark, odd_dir, str(output))
+    predictions = jobs.boosted_demand_predictions(spark, odd_dir, str(output), FEW_TREES)
     matrix, _ = labelled_matrix(read_sales(spark, odd_dir), DEFAULTS.periods)
     return predictions, str(output / "models/raw_boosted"), matrix.where("split = 'test'")
 
@@ -100,7 +101,7 @@ def test_contributions_of_trained_trees_add_up_to_their_predictions(spark, train
 
 
 def test_the_best_correlated_input_is_among_the_top_sales_drivers(spark, small_dir):
-    ranked = jobs.top_sales_drivers(spark, small_dir).toPandas()
+    ranked = jobs.top_sales_drivers(spark, small_dir, settings=FEW_TREES).toPandas()
     assert ranked.rank_no.tolist() == list(range(1, 16))
     assert ranked.importance.is_monotonic_decreasing and 15 / 21 <= ranked.importance.sum() <= 1
     assert {"Promotion Flag", "Stock Available", "Lag 1 Sales"} <= set(ranked.display_name[:10])
@@ -115,7 +116,8 @@ def matrix(spark):
 
 def test_trees_do_not_depend_on_the_layout_of_the_rows(matrix):
     layouts = (matrix, matrix.repartition(7, "target"))
-    models = [boosting.BoostedModel.fit(rows, Boosting(fixed_trees=2)) for rows in layouts]
+    nothing = F.lit(False)
+    models = [boosting.BoostedModel.fit(rows, Boosting(max_trees=2), nothing) for rows in layouts]
     assert_same_rows(*[model.score(matrix) for model in models])
 
 
@@ -128,6 +130,37 @@ def test_the_validation_curve_ends_when_patience_runs_out(matrix):
     assert curve.index[curve.is_best].tolist() == [best]
     assert (curve.n_train[0], curve.n_validation[0]) == (300, 100)
     assert curve.train_rmse.iloc[-1] < curve.train_rmse[0]
+    model = boosting.BoostedModel.fit(matrix, settings, F.expr("id >= 300"))
+    assert model.trees.getNumTrees == best + 1
+
+
+def test_validation_targets_do_not_shape_the_watched_trees(matrix):
+    shifted = matrix.withColumn("target", F.expr("IF(id >= 300, target + 1000, target)"))
+    plain, moved = (
+        boosting.validation_curve(rows, Boosting(max_depth=2), F.expr("id >= 300"), 3).toPandas()
+        for rows in (matrix, shifted)
+    )
+    assert moved.train_rmse.tolist() == plain.train_rmse.tolist()
+    assert moved.validation_rmse.min() > 990
+
+
+def test_the_trial_is_extended_while_errors_fall_and_all_rows_are_refitted(spark, matrix, tmp_path):
+    exact = matrix.withColumn("target", F.expr("double(id % 5)"))
+    settings = Boosting(max_trees=12, max_depth=1, row_share=1.0, input_share=1.0, patience=1)
+    model = boosting.BoostedModel.fit(exact, settings, F.expr("id >= 300"))
+    model.save(spark, str(tmp_path / "model"))
+    trees = boosting.load_ensemble(spark, str(tmp_path / "model")).trees
+    assert [tree.cover for tree in trees] == [model.n_rows] * 12 == [400] * 12
+    with pytest.raises(MalformedModelError, match="max_nodes"):
+        boosting.load_ensemble(spark, str(tmp_path / "model"), max_nodes=35)
+
+
+def test_the_validation_curve_of_real_sales(spark, small_dir):
+    settings = Settings(boosting=Boosting(max_depth=3, learning_rate=0.3, patience=3))
+    curve = jobs.boosting_validation_curve(spark, small_dir, settings).toPandas()
+    labelled = read_sales(spark, small_dir).where(f"units_sold IS NOT NULL AND {TRAIN_PERIOD}")
+    assert curve.n_train[0] + curve.n_validation[0] == labelled.count()
+    assert len(curve) == curve.round_no[curve.is_best].item() + 3 and curve.max_rounds[0] == 1000
 
 
 @pytest.mark.parametrize(

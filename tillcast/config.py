@@ -15,6 +15,11 @@ from tillcast.schema import LABELS, MEASURES
 BAND_LEVELS = (80, 85, 90, 95)
 
 
+def band_deviations(level: int) -> float:
+    """Half the width of a band of so many percent, in standard deviations of a normal error."""
+    return round(NormalDist().inv_cdf(0.5 + level / 200), 6)
+
+
 def _require(condition: bool, message: str) -> None:
     if not condition:
         raise SettingsError(message)
@@ -129,18 +134,13 @@ class Forecasting:
             "prior scales must be positive",
         )
 
-    @property
-    def band_deviations(self) -> float:
-        """Half the width of the band, in standard deviations of a normal error."""
-        return round(NormalDist().inv_cdf(0.5 + self.band_level / 200), 6)
-
 
 @dataclass(frozen=True)
 class Boosting:
     """Boosted regression trees.
 
-    Boosting stops at ``max_trees``, or once a tree cuts the squared error of the held-back rows
-    by less than the share ``min_improvement``. Without held-back rows it grows ``fixed_trees``.
+    Boosting stops at ``max_trees``, or once ``patience`` trees in a row bring no new lowest error
+    on the held-back rows. A model of over ``max_nodes`` nodes is too large to send to every task.
     ``leak_target`` admits inputs computed from a row's own units, which flatters test errors.
     """
 
@@ -151,18 +151,16 @@ class Boosting:
     input_share: float = 0.8
     seed: int = 42
     min_leaf_rows: int = 20
-    min_improvement: float = 0.001
-    fixed_trees: int = 20
     patience: int = 50
+    max_nodes: int = 600_000
     leak_target: bool = False
 
     def __post_init__(self) -> None:
-        counts = (self.max_trees, self.fixed_trees, self.min_leaf_rows, self.patience)
+        counts = (self.max_trees, self.max_nodes, self.min_leaf_rows, self.patience)
         shares = (self.learning_rate, self.row_share, self.input_share)
-        _require(min(counts) >= 1, "tree counts, min_leaf_rows and patience must be at least 1")
+        _require(min(counts) >= 1, "limits, min_leaf_rows and patience must be at least 1")
         _require(1 <= self.max_depth <= 30, "max_depth must be from 1 to 30")
         _require(all(0 < share <= 1 for share in shares), "rates and shares must be in (0, 1]")
-        _require(self.min_improvement >= 0, "min_improvement must not be negative")
 
 
 @dataclass(frozen=True)
@@ -172,18 +170,29 @@ class Retrieval:
     ``stored_dimensions`` is the length of the embeddings that arrive with documents and
     questions. Stores built here use the sentence model in the folder ``sentence_model`` or,
     without one, weighted terms hashed into ``hashed_dimensions``.
+
+    The index for approximate search has ``cells_per_root`` times the root of the number of
+    documents as cells. Their centres are learned from ``training_documents_per_cell``. It probes
+    as many as ``tuning_questions`` of the questions need to find the share ``recall``.
     """
 
     top_k: int = 10
     stored_dimensions: int = 64
     hashed_dimensions: int = 1024
     sentence_model: str | None = None
+    cells_per_root: float = 2.0
+    training_documents_per_cell: int = 100
+    tuning_questions: int = 256
+    recall: float = 0.95
 
     def __post_init__(self) -> None:
         _require(
             min(self.top_k, self.stored_dimensions, self.hashed_dimensions) >= 1,
             "top_k and dimensions must be at least 1",
         )
+        sizes = (self.cells_per_root, self.training_documents_per_cell, self.tuning_questions)
+        _require(min(sizes) > 0, "the sizes of the cell index must be positive")
+        _require(0 < self.recall <= 1, "recall must be in (0, 1]")
 
 
 @dataclass(frozen=True)
@@ -191,7 +200,8 @@ class Answering:
     """The chat-completions endpoint that writes answers, and how hard to press it.
 
     The key is read on the executors from the environment variable that ``key_variable`` names, so
-    it never appears in a settings file, a plan or a log.
+    it never appears in a settings file, a plan or a log. Answers are stored after about every
+    ``questions_per_commit``, which bounds what a failure makes the job ask again.
     """
 
     url: str | None = None
@@ -203,11 +213,12 @@ class Answering:
     concurrency: int = 8
     attempts: int = 5
     pause_seconds: float = 1.0
+    questions_per_commit: int = 500
 
     def __post_init__(self) -> None:
         _require(
-            min(self.max_tokens, self.concurrency, self.attempts) >= 1,
-            "max_tokens, concurrency and attempts must be at least 1",
+            min(self.max_tokens, self.concurrency, self.attempts, self.questions_per_commit) >= 1,
+            "max_tokens, concurrency, attempts and questions_per_commit must be at least 1",
         )
 
 

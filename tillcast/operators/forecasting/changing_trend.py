@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillcast.config import Forecasting
+from tillcast.config import BAND_LEVELS, Forecasting, band_deviations
 from tillcast.functions.columns import parsed, with_figures
 from tillcast.operators.forecasting.curve import CURVE_TYPES, WEEK_DAYS, YEAR_DAYS, fit_curve
 from tillcast.operators.forecasting.daily import days_after, with_scenarios
@@ -25,13 +25,18 @@ _YEAR_DAY = "dayofyear(make_date(2000, month(ds), day(ds)))"
 
 
 def fit(days: DataFrame, keys: Sequence[str], settings: Forecasting) -> DataFrame:
-    """One row of ``keys`` and coefficients per series of ``daily_demand``."""
+    """One row of ``keys`` and coefficients per series of ``daily_demand``.
+
+    The total, which has no keys, always gets the full model. Among many series, short and sparse
+    ones get a simpler one.
+    """
     schema = StructType.fromDDL(ddl(dict(days.select(*keys).dtypes) | CURVE_TYPES))
     arrow_schema = to_arrow_schema(schema)
 
     def fit_series(series: pa.Table) -> pa.Table:
         series = series.sort_by("day")
-        curve = fit_curve(*(series[name].to_numpy() for name in ("day", "year_day", "y")), settings)
+        values = (series[name].to_numpy() for name in ("day", "year_day", "y"))
+        curve = fit_curve(*values, settings, simplify=bool(keys))
         key = {name: series[name][0].as_py() for name in keys}
         return pa.Table.from_pylist([key | curve], arrow_schema)
 
@@ -46,7 +51,8 @@ def predict(dated_models: DataFrame) -> DataFrame:
     """Evaluate rows of ``fit`` on their day ``ds``.
 
     This adds ``trend``, ``weekly`` and ``yearly``, their combination ``yhat``, and a band that
-    widens beyond the fitted days as far as the trend has been changing.
+    widens beyond the fitted days as far as the trend has been changing. Set ``band_level`` to any
+    of ``BAND_LEVELS`` for another band than the model was fitted with.
     """
 
     def total(terms: str) -> str:
@@ -60,11 +66,14 @@ def predict(dated_models: DataFrame) -> DataFrame:
     elapsed = "(unix_date(ds) - first_day)"
     bend = f"(day, change) -> change * greatest({elapsed} - day, 0)"
     bends = total(f"zip_with(changepoints, slope_changes, {bend})")
+    level_no = f"array_position(array{BAND_LEVELS}, band_level) - 1"
+    deviations = f"double(array{tuple(map(band_deviations, BAND_LEVELS))}[{level_no}])"
+    wander = f"{deviations} * sqrt(drift * pow(greatest(unix_date(ds) - last_day, 0), 3))"
     components = {
         "trend": f"level + slope * {elapsed} + {bends}",
         "weekly": fourier("weekly_terms", "unix_date(ds)", WEEK_DAYS),
         "yearly": fourier("yearly_terms", _YEAR_DAY, YEAR_DAYS),
-        "half_band": "sqrt(band * band + drift * pow(greatest(unix_date(ds) - last_day, 0), 3))",
+        "half_band": f"hypot(bands[{level_no}], {wander})",
     }
     band = {"yhat_lower": "yhat - half_band", "yhat_upper": "yhat + half_band"}
     return (

@@ -7,7 +7,7 @@ mode. This runs inside tasks, on one value per calendar day.
 
 import numpy as np
 
-from tillcast.config import Forecasting
+from tillcast.config import BAND_LEVELS, Forecasting, band_deviations
 
 WEEK_DAYS = 7
 YEAR_DAYS = 366
@@ -21,7 +21,8 @@ CURVE_TYPES = {
     "slope_changes": "array<double>",
     "weekly_terms": "array<double>",
     "yearly_terms": "array<double>",
-    "band": "double",
+    "band_level": "int",
+    "bands": "array<double>",
     "drift": "double",
 }
 
@@ -32,21 +33,30 @@ _CHANGEPOINT_SHARE = 0.8
 _DAYS_PER_CHANGEPOINT = 20
 _MIN_DAYS_FOR_SLOPE = 28
 _MIN_DAYS_FOR_YEARLY = 180
+_MAX_UNSEEN_SHARE = 1 / 3
 _TREND_PRIOR_SCALE = 5.0
+# A day of the year with no data this near is unseen. There the yearly curve is expected to change
+# by about so much a day, which carries it smoothly across a gap.
+_SEEN_WITHIN_DAYS = 3
+_UNSEEN_DAILY_CHANGE = 0.005
 _MAX_STEPS = 50
 
 
 def fit_curve(
-    days: np.ndarray, year_days: np.ndarray, y: np.ndarray, settings: Forecasting
+    days: np.ndarray,
+    year_days: np.ndarray,
+    y: np.ndarray,
+    settings: Forecasting,
+    simplify: bool = False,
 ) -> dict:
     """The ``CURVE_TYPES`` of the values ``y`` on the rising ``days`` (counted from 1970).
 
-    ``year_days`` are their places in the year. Short series get a simpler model, down to their
-    mean.
+    ``year_days`` are their places in the year. With ``simplify``, a series that is short or never
+    sees a third of the year gets a simpler model, down to its mean.
     """
     elapsed = days - days[0]
     span, scale = max(elapsed[-1], 1), np.abs(y).max() or 1.0
-    has_slope = len(y) >= _MIN_DAYS_FOR_SLOPE
+    has_slope = not simplify or len(y) >= _MIN_DAYS_FOR_SLOPE
     n_changepoints = has_slope * min(_MAX_CHANGEPOINTS, len(y) // _DAYS_PER_CHANGEPOINT)
     changepoints = np.quantile(
         elapsed, np.linspace(0, _CHANGEPOINT_SHARE, n_changepoints + 1)[1:], method="nearest"
@@ -55,10 +65,15 @@ def fit_curve(
     trend_basis = np.column_stack([np.ones(len(y)), has_slope * elapsed / span, hinges / span])
 
     weekly = _fourier(days, WEEK_DAYS, has_slope * _WEEKLY_ORDER)
-    yearly = _fourier(year_days, YEAR_DAYS, _covers_year(span, year_days) * _YEARLY_ORDER)
-    season_basis = np.hstack([weekly, yearly])
-
-    trend, season = _posterior_mode(trend_basis, season_basis, y / scale, settings)
+    unseen = _unseen_days(year_days)
+    long_enough = span >= YEAR_DAYS and len(y) >= _MIN_DAYS_FOR_YEARLY
+    has_yearly = not simplify or long_enough and len(unseen) <= _MAX_UNSEEN_SHARE * YEAR_DAYS
+    order = has_yearly * _YEARLY_ORDER
+    season_basis = np.hstack([weekly, _fourier(year_days, YEAR_DAYS, order)])
+    changes = _fourier(unseen + 1, YEAR_DAYS, order) - _fourier(unseen, YEAR_DAYS, order)
+    stiffness = changes.T @ changes / _UNSEEN_DAILY_CHANGE**2
+
+    trend, season = _posterior_mode(trend_basis, season_basis, stiffness, y / scale, settings)
     residuals = y - scale * (trend_basis @ trend) * (1 + season_basis @ season)
     slope_changes = trend[2:] * scale / span
     return {
@@ -71,9 +86,10 @@ def fit_curve(
         "slope_changes": slope_changes,
         "weekly_terms": season[: weekly.shape[1]],
         "yearly_terms": season[weekly.shape[1] :],
-        "band": _half_band(residuals, settings),
+        "band_level": settings.band_level,
+        "bands": [_half_band(residuals, level) for level in BAND_LEVELS],
         # If the slope keeps changing as it did, the trend's variance after h days is this times h³.
-        "drift": settings.band_deviations**2 * np.sum(slope_changes**2) / (3 * span),
+        "drift": np.sum(slope_changes**2) / (3 * span),
     }
 
 
@@ -83,21 +99,23 @@ def _fourier(days: np.ndarray, period: int, order: int) -> np.ndarray:
     return np.stack([np.sin(angles), np.cos(angles)], axis=2).reshape(len(days), 2 * order)
 
 
-def _covers_year(span: int, year_days: np.ndarray) -> bool:
-    """Whether no time of year is so poorly observed that the yearly curve could swing freely."""
-    times = np.sort(year_days)
-    widest_gap = np.diff(times, append=times[0] + YEAR_DAYS).max()
-    long_enough = span >= YEAR_DAYS and len(times) >= _MIN_DAYS_FOR_YEARLY
-    return long_enough and widest_gap <= YEAR_DAYS / (2 * _YEARLY_ORDER)
+def _unseen_days(year_days: np.ndarray) -> np.ndarray:
+    nearby = year_days[:, None] + np.arange(-_SEEN_WITHIN_DAYS, _SEEN_WITHIN_DAYS + 1)
+    return np.setdiff1d(np.arange(YEAR_DAYS), nearby % YEAR_DAYS)
 
 
 def _posterior_mode(
-    trend_basis: np.ndarray, season_basis: np.ndarray, y: np.ndarray, settings: Forecasting
+    trend_basis: np.ndarray,
+    season_basis: np.ndarray,
+    stiffness: np.ndarray,
+    y: np.ndarray,
+    settings: Forecasting,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Trend and season coefficients by Gauss-Newton steps.
 
     Each step is a ridge regression, in which the Laplace prior of a slope change acts as a normal
-    prior whose variance is the prior scale times the change's current size.
+    prior whose variance is the prior scale times the change's current size. ``stiffness`` is a
+    further prior precision of the last coefficients.
     """
     n_trend = trend_basis.shape[1]
     changes = slice(2, n_trend)
@@ -106,20 +124,21 @@ def _posterior_mode(
     variances[changes] = settings.changepoint_prior_scale**2
     weights = np.zeros(len(variances))
     weights[0] = y.mean()
+    stiffness = np.pad(stiffness, (len(weights) - len(stiffness), 0))
 
     def parts(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return trend_basis @ weights[:n_trend], 1 + season_basis @ weights[n_trend:]
 
     def cost(weights: np.ndarray, ridge: np.ndarray) -> float:
-        return np.sum((y - np.multiply(*parts(weights))) ** 2) + ridge @ weights**2
+        return np.sum((y - np.multiply(*parts(weights))) ** 2) + weights @ ridge @ weights
 
     for _ in range(_MAX_STEPS):
         trend, season = parts(weights)
         residuals = y - trend * season
-        ridge = max(np.mean(residuals**2), 1e-8) / variances
+        ridge = max(np.mean(residuals**2), 1e-8) * (np.diag(1 / variances) + stiffness)
         jacobian = np.hstack([trend_basis * season[:, None], season_basis * trend[:, None]])
         step = np.linalg.solve(
-            jacobian.T @ jacobian + np.diag(ridge), jacobian.T @ residuals - ridge * weights
+            jacobian.T @ jacobian + ridge, jacobian.T @ residuals - ridge @ weights
         )
         while np.abs(step).max() > 1e-9 and cost(weights + step, ridge) > cost(weights, ridge):
             step /= 2
@@ -130,8 +149,8 @@ def _posterior_mode(
     return weights[:n_trend], weights[n_trend:]
 
 
-def _half_band(residuals: np.ndarray, settings: Forecasting) -> float:
+def _half_band(residuals: np.ndarray, level: int) -> float:
     """A quantile of the errors, which a few bulk orders cannot inflate as they do a deviation."""
     if len(residuals) >= _MIN_DAYS_FOR_SLOPE:
-        return np.quantile(np.abs(residuals), settings.band_level / 100, method="higher")
-    return settings.band_deviations * residuals.std(ddof=min(1, len(residuals) - 1))
+        return np.quantile(np.abs(residuals), level / 100, method="higher")
+    return band_deviations(level) * residuals.std(ddof=min(1, len(residuals) - 1))

@@ -12,6 +12,7 @@ from tillcast.operators.totals import finite_prices, labelled_totals
 
 # Best and worst cases stretch the band by a fifth.
 SCENARIOS = {"best_case": "yhat_upper * 1.2D", "worst_case": "yhat_lower * 0.8D"}
+STABLE_WITHIN_PCT = 5
 
 
 def daily_demand(sales: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -35,6 +36,37 @@ def with_scenarios(forecast: DataFrame) -> DataFrame:
     return forecast.withColumns(parsed(SCENARIOS))
 
 
+def summarise_forecast(
+    days: DataFrame, keys: Sequence[str], decimals: int | None = None
+) -> DataFrame:
+    """Per key, the total, daily mean, peak and low of ``yhat``, and the direction it points.
+
+    Ties go to the earliest ``ds``. With ``decimals``, differences beyond so many do not count.
+    """
+    noise = f"1e-{decimals}" if decimals else "0"
+    series = Window.partitionBy(*keys)
+    extremes = {"highest": F.max("yhat").over(series), "lowest": F.min("yhat").over(series)}
+    first, last = "min_by(yhat, ds)", "max_by(yhat, ds)"
+    figures = {
+        "n_days": "count(*)",
+        "total_forecast": "sum(yhat)",
+        "daily_average": "avg(yhat)",
+        "peak_day": f"min(ds) FILTER (WHERE highest - yhat <= {noise})",
+        "peak_yhat": "max(yhat)",
+        "low_day": f"min(ds) FILTER (WHERE yhat - lowest <= {noise})",
+        "low_yhat": "min(yhat)",
+        "trend_change_pct": f"IF(abs({first}) > {noise}, ({last} - {first}) / {first} * 100, NULL)",
+    }
+    change = f"round(trend_change_pct, {decimals})" if decimals else "trend_change_pct"
+    trend = F.expr(f"""
+        CASE WHEN {change} > {STABLE_WITHIN_PCT} THEN 'growing'
+             WHEN {change} < -{STABLE_WITHIN_PCT} THEN 'declining'
+             ELSE 'stable'
+        END""")
+    summary = days.withColumns(extremes).groupBy(*keys).agg(*named(figures))
+    return summary.withColumn("trend", trend)
+
+
 def regressor_series(sales: DataFrame, period: tuple[date, date], horizon: int) -> DataFrame:
     """``y``, mean ``price`` and mean ``promotion`` on every day of a period and the horizon after.
 

@@ -7,12 +7,11 @@ from tillcast.functions.columns import named
 from tillcast.functions.metrics import RANKED_METRICS, best_model, metrics, same_direction
 from tillcast.functions.numbers import finite, is_finite
 from tillcast.operators.forecasting.changing_trend import HISTORY_DAYS
-from tillcast.operators.forecasting.daily import with_scenarios
+from tillcast.operators.forecasting.daily import summarise_forecast, with_scenarios
 from tillcast.operators.ranking import latest_per, top_ranked_per
 from tillcast.operators.skew import lookup
 from tillcast.sources import scratch
 
-STABLE_WITHIN_PCT = 5
 TIE_TOLERANCE = 1e-9
 
 _VERSION = ("issued_at", "run_id")
@@ -23,23 +22,7 @@ def summarise_runs(log: DataFrame) -> DataFrame:
     """Per run, model and product: total, daily mean, peak, low and the direction it points."""
     run = ("run_id", "model_name", "sku")
     days = log.where(is_finite("yhat")).select(*run, "ds", "yhat").distinct()
-    first, last = "min_by(yhat, ds)", "max_by(yhat, ds)"
-    figures = {
-        "n_days": "count(*)",
-        "total_forecast": "sum(yhat)",
-        "daily_average": "avg(yhat)",
-        "peak_day": "min_by(ds, struct(-yhat, ds))",
-        "peak_yhat": "max(yhat)",
-        "low_day": "min_by(ds, struct(yhat, ds))",
-        "low_yhat": "min(yhat)",
-        "trend_change_pct": f"try_divide({last} - {first}, {first}) * 100",
-    }
-    trend = F.expr(f"""
-        CASE WHEN trend_change_pct > {STABLE_WITHIN_PCT} THEN 'growing'
-             WHEN trend_change_pct < -{STABLE_WITHIN_PCT} THEN 'declining'
-             ELSE 'stable'
-        END""")
-    return days.groupBy(*run).agg(*named(figures)).withColumn("trend", trend)
+    return summarise_forecast(days, run)
 
 
 def scenarios_with_history(log: DataFrame, days: DataFrame, model_name: str) -> DataFrame:

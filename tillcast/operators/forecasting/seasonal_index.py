@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.config import Forecasting
+from tillcast.config import Forecasting, band_deviations
 from tillcast.functions.columns import named, parsed, with_figures
 from tillcast.functions.metrics import metrics
 from tillcast.operators.analytics.trends import PROJECTION_DAYS
@@ -36,28 +36,26 @@ def fit(days: DataFrame, keys: Sequence[str], origin: date) -> DataFrame:
         "weekday_index": indices("weekday_factor", "weekday", range(7)),
         "month_index": indices("month_factor", "month", range(1, 13)),
         "residual_std": "stddev_samp(y - predicted)",
+        "origin": f"DATE'{origin}'",
         "last_date": "max(ds)",
     }
     return _with_fit(days, keys, origin, F.lit(True)).groupBy(*keys).agg(*named(model))
 
 
-def forecast(
-    models: DataFrame, keys: Sequence[str], origin: date, settings: Forecasting
-) -> DataFrame:
+def predict(dated_models: DataFrame) -> DataFrame:
+    """Add ``yhat``, the fitted value of rows of ``fit`` on their day ``ds``."""
+    trend = "(intercept + slope * datediff(ds, origin))"
+    indices = "weekday_index[weekday(ds)] * month_index[month(ds) - 1]"
+    return dated_models.withColumn("yhat", F.expr(f"{trend} * {indices}"))
+
+
+def forecast(models: DataFrame, keys: Sequence[str], settings: Forecasting) -> DataFrame:
     """Every series over the horizon after the latest date of any, with band and scenarios."""
     dated = with_figures(models, models.selectExpr("max(last_date) AS latest_date"))
-    future = dated.select("*", days_after(F.col("latest_date"), settings.horizon_days))
-    trend = f"intercept + slope * datediff(ds, DATE'{origin}')"
-    half_band = f"{settings.band_deviations}D * residual_std"
-    return with_scenarios(
-        future.selectExpr(
-            *keys,
-            "ds",
-            f"({trend}) * weekday_index[weekday(ds)] * month_index[month(ds) - 1] AS yhat",
-            f"yhat - {half_band} AS yhat_lower",
-            f"yhat + {half_band} AS yhat_upper",
-        )
-    )
+    future = predict(dated.select("*", days_after(F.col("latest_date"), settings.horizon_days)))
+    half_band = f"{band_deviations(settings.band_level)}D * residual_std"
+    band = (f"yhat - {half_band} AS yhat_lower", f"yhat + {half_band} AS yhat_upper")
+    return with_scenarios(future.selectExpr(*keys, "ds", "yhat", *band))
 
 
 def backtest(days: DataFrame, keys: Sequence[str], origin: date, train_end: date) -> DataFrame:

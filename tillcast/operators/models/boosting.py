@@ -1,5 +1,6 @@
 """Training boosted regression trees with Spark ML on a model matrix."""
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -13,38 +14,44 @@ from pyspark.sql import functions as F
 from tillcast.config import Boosting
 from tillcast.errors import MalformedModelError, MissingInputError
 from tillcast.operators.features.matrix import input_names
-from tillcast.operators.models.ensemble import Node, TreeEnsemble
+from tillcast.operators.models.ensemble import Node, TreeEnsemble, require_size
 from tillcast.operators.models.scoring import with_residual
 from tillcast.sources import files, scratch
 from tillcast.sources.tables import small_table
 
+logger = logging.getLogger(__name__)
+
 # Written after the trees, so it also marks a saved model as complete.
 _CARD_FILE = "card.json"
 # Boosting runs hundreds of short jobs. They use every core as far as these task sizes allow.
 _ROWS_PER_TASK = (20_000, 1_000_000)
+_A_FIFTH = "pmod(xxhash64(row_id), 5) = 0"
 
 
 @dataclass(frozen=True)
 class BoostedModel:
-    """Fitted trees, the names of their inputs, and the number of rows that training used."""
+    """Fitted trees, the names of their inputs, and the number of rows that they were fitted to."""
 
     trees: GBTRegressionModel
     inputs: tuple[str, ...]
     n_rows: int
 
     @classmethod
-    def fit(cls, matrix: DataFrame, settings: Boosting, held_back: Column | None = None) -> Self:
-        """Fit the rows that have a ``target``.
+    def fit(cls, matrix: DataFrame, settings: Boosting, held_back: Column) -> Self:
+        """Fit all rows that have a ``target``, with the number of trees that validates best.
 
-        Rows on which ``held_back`` is true only decide when to stop. If that leaves either side
-        empty, all rows are fitted with the fixed number of trees.
+        That number comes from a trial without the rows on which ``held_back`` is true. If this
+        leaves either side empty, a seeded fifth of the rows is held back instead.
         """
-        rows, sizes = _training_rows(matrix, F.lit(False) if held_back is None else held_back)
-        if len(sizes) == 2:
-            learner = _learner(settings, settings.max_trees).setValidationIndicatorCol("held_back")
-        else:
-            learner = _learner(settings, min(settings.fixed_trees, settings.max_trees))
-        return cls(learner.fit(rows), input_names(matrix), sum(sizes.values()))
+        rows, sizes = _training_rows(matrix, held_back)
+        if len(sizes) < 2:
+            logger.warning("the validation period holds no rows or all; holding back a fifth")
+            rows, sizes = _training_rows(matrix, F.expr(_A_FIFTH))
+        # A handful of rows may still be undivided, and cannot be split by a tree either.
+        errors = _trial(rows, settings, settings.max_trees)[1] if len(sizes) == 2 else [0.0]
+        n_trees = errors.index(min(errors)) + 1
+        logger.info("%d of %d trees validate best", n_trees, len(errors))
+        return cls(_grown(rows, settings, n_trees), input_names(matrix), sum(sizes.values()))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
@@ -69,10 +76,14 @@ def read_card(spark: SparkSession, folder: str) -> dict | None:
     return files.read_json(spark, f"{folder}/{_CARD_FILE}")
 
 
-def load_ensemble(spark: SparkSession, folder: str) -> TreeEnsemble:
+def load_ensemble(
+    spark: SparkSession, folder: str, max_nodes: int = Boosting.max_nodes
+) -> TreeEnsemble:
     """A saved ``BoostedModel`` in the form that attributions need."""
     card = _required_card(spark, folder)
-    nodes = {(node.treeID, node.id): node for node in _saved_nodes(spark, folder).collect()}
+    saved = _saved_nodes(spark, folder)
+    require_size(saved.count(), max_nodes)
+    nodes = {(node.treeID, node.id): node for node in saved.collect()}
 
     def grow(tree_no: int, node_no: int) -> Node:
         node = nodes[tree_no, node_no]
@@ -95,11 +106,10 @@ def input_importances(spark: SparkSession, folder: str) -> dict[str, float]:
     """
     card = _required_card(spark, folder)
     splits = _saved_nodes(spark, folder).where("leftChild >= 0")
-    gains = splits.selectExpr("treeID", "split.featureIndex", "gain * rawCount")
+    worth = F.lit([1.0, *(rate * (1 - rate) for rate in card["weights"][1:])])[F.col("treeID")]
+    gains = splits.groupBy("split.featureIndex").agg(F.sum(worth * F.expr("gain * rawCount")))
     won = dict.fromkeys(card["inputs"], 0.0)
-    for tree_no, input_no, gain in sorted(gains.collect()):
-        rate = card["weights"][tree_no]
-        won[card["inputs"][input_no]] += gain * (rate * (1 - rate) if tree_no else 1)
+    won |= {card["inputs"][input_no]: gain for input_no, gain in gains.collect()}
     total = sum(won.values()) or 1.0
     return {name: won[name] / total for name in sorted(won, key=lambda name: (-won[name], name))}
 
@@ -110,27 +120,16 @@ def validation_curve(
     """The errors on fitted and held-back rows after each tree, marking the best.
 
     The curve ends at ``max_rounds``, or once ``patience`` trees in a row bring no new lowest
-    validation error. Spark ML cannot add trees to a model, so the fit is repeated with twice as
-    many until the curve has ended, which at most doubles the work.
+    validation error.
     """
     rows, sizes = _training_rows(matrix, held_back)
     if len(sizes) < 2:
         raise MissingInputError("a validation curve needs both fitted and held-back rows")
-
-    def errors(trees: GBTRegressionModel, side: str) -> list[float]:
-        return [math.sqrt(mse) for mse in trees.evaluateEachIteration(rows.where(side), "squared")]
-
-    n_trees, length = settings.patience, None
-    while length is None:
-        n_trees = min(2 * n_trees, max_rounds)
-        trees = _learner(settings, n_trees).fit(rows)
-        validation = errors(trees, "held_back")
-        length = curve_length(validation, settings.patience, max_rounds)
-
-    train, best = errors(trees, "NOT held_back"), validation.index(min(validation[:length]))
+    trees, validation = _trial(rows, settings, max_rounds)
+    train, best = _errors(trees, rows.where("NOT held_back")), validation.index(min(validation))
     curve = [
         (index + 1, max_rounds, sizes[False], sizes[True], train[index], error, index == best)
-        for index, error in enumerate(validation[:length])
+        for index, error in enumerate(validation)
     ]
     return small_table(
         matrix.sparkSession,
@@ -151,13 +150,36 @@ def curve_length(errors: Sequence[float], patience: int, max_rounds: int) -> int
     return None
 
 
+def _trial(
+    rows: DataFrame, settings: Boosting, max_rounds: int
+) -> tuple[GBTRegressionModel, list[float]]:
+    """Trees fitted without the held-back rows, and the errors on those until patience ends.
+
+    Spark ML cannot add trees to a model, so the fit is repeated with more until the errors have
+    stopped falling. The trees are seeded, and a longer fit begins with those of a shorter one.
+    """
+    fitted, watched = rows.where("NOT held_back"), rows.where("held_back")
+    n_trees = 4 * settings.patience
+    while True:
+        trees = _grown(fitted, settings, min(n_trees, max_rounds))
+        errors = _errors(trees, watched)
+        if length := curve_length(errors, settings.patience, max_rounds):
+            return trees, errors[:length]
+        n_trees = 2 * (errors.index(min(errors)) + 1 + settings.patience)
+
+
+def _errors(trees: GBTRegressionModel, rows: DataFrame) -> list[float]:
+    return [math.sqrt(mse) for mse in trees.evaluateEachIteration(rows, "squared")]
+
+
 def _training_rows(matrix: DataFrame, held_back: Column) -> tuple[DataFrame, dict[bool, int]]:
     """The labelled rows, stored because boosting reads them often, and their count by side.
 
     Seeded row sampling goes by position, so the rows are dealt out and ordered by ``row_id``. That
     makes the trees independent of how the matrix happened to be partitioned.
     """
-    labelled = matrix.where("target IS NOT NULL").withColumn("held_back", held_back)
+    columns = ("row_id", "features", "target", held_back.alias("held_back"))
+    labelled = scratch.staged(matrix.where("target IS NOT NULL").select(*columns), "matrix")
     sizes = dict(labelled.groupBy("held_back").count().collect())
     if not sizes:
         raise MissingInputError("there are no rows with units_sold to train on")
@@ -168,8 +190,8 @@ def _training_rows(matrix: DataFrame, held_back: Column) -> tuple[DataFrame, dic
     return rows.withColumn("vector", array_to_vector(F.col("features"))), sizes
 
 
-def _learner(settings: Boosting, n_trees: int) -> GBTRegressor:
-    return GBTRegressor(
+def _grown(rows: DataFrame, settings: Boosting, n_trees: int) -> GBTRegressionModel:
+    learner = GBTRegressor(
         featuresCol="vector",
         labelCol="target",
         predictionCol="predicted",
@@ -179,9 +201,11 @@ def _learner(settings: Boosting, n_trees: int) -> GBTRegressor:
         subsamplingRate=settings.row_share,
         featureSubsetStrategy=str(float(settings.input_share)),
         minInstancesPerNode=settings.min_leaf_rows,
-        validationTol=settings.min_improvement,
         seed=settings.seed,
     )
+    trees = learner.fit(rows)
+    require_size(trees.totalNumNodes, settings.max_nodes)
+    return trees
 
 
 def _saved_nodes(spark: SparkSession, folder: str) -> DataFrame:

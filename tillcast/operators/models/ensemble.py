@@ -9,10 +9,9 @@ from typing import NamedTuple, Self
 import numpy as np
 from pyspark.sql import DataFrame, Row
 
+from tillcast.config import Boosting
 from tillcast.errors import MalformedModelError
 
-# The model goes to every task, so its size is checked. 1000 trees of depth 8 fit.
-MAX_NODES = 600_000
 # Rule n is exact up to degree 2n + 1, which covers every path whose pattern fits 64 bits.
 _QUADRATURES = [np.polynomial.legendre.leggauss(size) for size in range(1, 33)]
 
@@ -41,11 +40,12 @@ class TreeEnsemble:
     trees: tuple[Node, ...]
 
     @classmethod
-    def from_table(cls, nodes: DataFrame, inputs: Sequence[str]) -> Self:
+    def from_table(
+        cls, nodes: DataFrame, inputs: Sequence[str], max_nodes: int = Boosting.max_nodes
+    ) -> Self:
         """Load a table shaped like ``model_trees``, or fail on the first flaw in it."""
-        rows = nodes.limit(MAX_NODES + 1).collect()
-        if not 0 < len(rows) <= MAX_NODES:
-            raise MalformedModelError(f"a model must have from 1 to {MAX_NODES} nodes")
+        rows = nodes.limit(max_nodes + 1).collect()
+        require_size(len(rows), max_nodes)
         roots = sorted((row for row in rows if row.node_depth == 0), key=lambda row: row.tree_id)
         if Counter(root.tree_id for root in roots) != Counter({row.tree_id for row in rows}):
             raise MalformedModelError("every tree must have exactly one root")
@@ -113,6 +113,14 @@ class TreeEnsemble:
         return result.T
 
 
+def require_size(n_nodes: int, max_nodes: int) -> None:
+    """Refuse a model that is empty, or too large to go to every task."""
+    if not 0 < n_nodes <= max_nodes:
+        raise MalformedModelError(
+            f"a model must have from 1 to {max_nodes} nodes; see boosting.max_nodes"
+        )
+
+
 def _grow(row: Row, unvisited: dict[int, Row], inputs: Sequence[str]) -> Node:
     """The subtree under ``row``, taking its nodes out of ``unvisited``."""
 

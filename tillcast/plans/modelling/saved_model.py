@@ -2,16 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.config import Settings
+from tillcast.config import DEFAULTS, Settings
 from tillcast.functions.dates import dated_in
 from tillcast.operators.features.matrix import NUMERIC_INPUTS
 from tillcast.operators.models.ensemble import TreeEnsemble
 from tillcast.sources.tables import read_input, read_sales
 
 
-def saved_trees(spark: SparkSession, data_dir: str) -> TreeEnsemble:
+def saved_trees(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> TreeEnsemble:
     """The model in ``model_trees``; fails if it is missing or malformed."""
-    return TreeEnsemble.from_table(read_input(spark, data_dir, "model_trees"), NUMERIC_INPUTS)
+    nodes = read_input(spark, data_dir, "model_trees")
+    return TreeEnsemble.from_table(nodes, NUMERIC_INPUTS, settings.boosting.max_nodes)
 
 
 def held_out_sales(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
