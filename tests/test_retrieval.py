@@ -12,14 +12,15 @@ import numpy as np
 import pytest
 
 from tests.compare import assert_same_rows, run_sql
-from tests.rows import column
-from tillcast.config import Answering
+from tests.rows import column, land
+from tillcast.config import Answering, Retrieval
 from tillcast.errors import SettingsError
 from tillcast.functions.numbers import divide_half_even
-from tillcast.operators.retrieval import answers, cell_index, tiles
+from tillcast.operators.retrieval import answers, cell_index, lexical, tiles
 from tillcast.operators.retrieval.encoders import HashedTerms
 from tillcast.operators.retrieval.lexical import TermStatistics
 from tillcast.operators.retrieval.neighbours import nearest
+from tillcast.operators.retrieval.wording import read_wording
 from tillcast.plans.retrieval import jobs
 from tillcast.plans.statements import statement
 from tillcast.sources.tables import read_input, small_table
@@ -58,6 +59,7 @@ def test_hits_are_merged_across_batches(spark, odd_dir):
 def test_many_small_tiles_find_the_same_documents(spark, odd_dir, large_data, monkeypatch, name):
     monkeypatch.setattr(tiles, "QUESTIONS_PER_TILE", 70)
     monkeypatch.setattr(tiles, "DOCUMENTS_PER_TILE", 2)
+    monkeypatch.setattr(lexical, "QUESTION_BLOCK_BYTES", 15_000)
     assert_same_rows(getattr(jobs, name)(spark, odd_dir), run_sql(statement(name), odd_dir))
 
 
@@ -74,11 +76,25 @@ def test_approximate_search_finds_most_neighbours_in_few_cells(spark, medium_dir
     assert_same_rows(jobs.nearest_documents_approx(spark, medium_dir), found)
 
 
+def test_the_cell_index_is_reused_until_the_store_changes(
+    spark, small_dir, tmp_path, workspace, monkeypatch
+):
+    shutil.copy(f"{small_dir}/analyst_questions.parquet", tmp_path)
+    store = read_input(spark, small_dir, "vector_docs")
+    monkeypatch.setattr(cell_index, "_cluster", Mock(wraps=cell_index._cluster))
+    for half in (0, 1):
+        data_dir = land(tmp_path, "vector_docs", store.where(f"doc_id % 2 = {half}"))
+        for _ in range(2):
+            jobs.nearest_documents_approx(spark, data_dir, workspace.root)
+        assert cell_index._cluster.call_count == half + 1
+
+
 def test_the_cell_index_spreads_copies_over_tiles_and_still_fills_k(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tiles, "DOCUMENTS_PER_TILE", 20)
     documents = embedded(spark, "doc_id", [[0, 0]] * 200 + [[50 * n, 9] for n in range(1, 6)])
     questions = embedded(spark, "question_id", [[0, 1], [250, 9]])
-    index = cell_index.CellIndex.build(documents, questions.limit(1), 3, str(tmp_path / "index"))
+    folder = str(tmp_path / "index")
+    index = cell_index.CellIndex.build(documents, questions.limit(1), Retrieval(top_k=3), folder)
     monkeypatch.setattr(tiles, "search_tiles", Mock(wraps=tiles.search_tiles))
     assert_same_rows(index.nearest(questions, 3), nearest(questions, documents, 3))
     searched = tiles.search_tiles.call_args.args[1]
@@ -94,13 +110,25 @@ def test_saved_term_statistics_encode_alike(spark, small_dir, workspace):
 
 def test_hashed_terms_weigh_the_subject_far_above_the_figures(spark):
     texts = ["Tea on 2023-01-02: $5", "TEA, on 2023-01-02 $5", "Tea on 2023-01-02: $9"]
-    texts += ["Tea on 2023-02-01: $5", "?", None]
+    texts += ["Tea on 2023-02-01: $5", "?", "", None]
     rows = small_table(spark, enumerate(texts), "row_id int, content string")
     encoded = HashedTerms.fit(rows, 512).encode(rows, "row_id", "content")
-    first, same, other_figure, other_day, *empty = column(encoded, "embedding")
+    first, same, other_figure, other_day, unknown, *empty = column(encoded, "embedding")
     assert first == same and np.linalg.norm(first) == pytest.approx(1)
     assert np.dot(first, other_day) < 0.9 < np.dot(first, other_figure) < 0.9999
-    assert empty == [None, None]
+    assert np.linalg.norm(unknown) == pytest.approx(1) and empty == [None, None]
+
+
+@pytest.mark.parametrize(
+    ("one", "other"),
+    [
+        ("Units sold on the 3rd of Jan 2023?", "volume, sales: 2023-01-03"),
+        ("January 3, 2023", "3 january 2023"),
+        ("BEST categories in Co\u0302te Ørn", "top category of cote orn"),
+    ],
+)
+def test_wordings_of_one_question_read_alike(one, other):
+    assert read_wording(one) == read_wording(other)
 
 
 def test_prompts_hold_the_whole_context_and_end_with_the_question(spark, odd_dir, workspace):
@@ -149,6 +177,19 @@ def test_transient_failures_are_retried_and_lasting_ones_kept(spark):
     ]
 
 
+def test_only_failed_and_changed_questions_are_asked_again(spark, workspace):
+    def replies(texts, model):
+        prompts = small_table(spark, enumerate(texts), "question_id int, prompt string").selectExpr(
+            "*", "string(NULL) AS fallback", "array(1) AS doc_ids", "array('source') AS sources"
+        )
+        table, settings = workspace.versioned("answers"), Answering(questions_per_commit=2)
+        found = answers.generate_missing(prompts, table, model, settings)
+        return column(found, "answer", "question_id")
+
+    assert replies(["1", "fails", "3"], lambda prompt: str(int(prompt))) == ["1", None, "3"]
+    assert replies(["1", "fails", "4"], lambda prompt: "again") == ["1", "again", "again"]
+
+
 def test_the_chat_endpoint_sends_the_prompt_with_the_key_from_the_environment(monkeypatch):
     def echo(request, timeout):
         text = f"{request.get_header('Authorization')}: {json.loads(request.data)['messages']}"

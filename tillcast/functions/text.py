@@ -5,13 +5,7 @@ from string import Formatter
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An amount of money or of units.
-FIGURE = r"\$[\d,.]*\d|\d[\d,]* units"
 _WORD = r"[\p{L}\p{N}]+"
-# English articles, prepositions, auxiliaries and question words.
-_FILLER_WORDS = (
-    "a and are at did do does for had how in many much of on per the was were what which with"
-).split()
 
 
 def grouped_digits(value: Column | str, places: int = 0) -> Column:
@@ -35,16 +29,3 @@ def sentence(template: str, **fields: Column) -> Column:
 def plain_terms(column: str) -> Column:
     """The runs of Unicode letters and digits in the lower-cased text, in order."""
     return F.regexp_extract_all(F.lower(column), F.lit(_WORD), 0)
-
-
-def summary_terms(column: str) -> Column:
-    """The terms of a sales summary or of a question about one: figures, words and word pairs.
-
-    Filler words are dropped, and a date or a product code counts as one word.
-    """
-    text = F.lower(column)
-    prose = F.regexp_replace(text, FIGURE, " ")
-    tokens = F.regexp_extract_all(prose, F.lit(rf"{_WORD}(?:[-,.]\d+)*"), 0)
-    words = F.filter(tokens, lambda token: ~token.isin(_FILLER_WORDS))
-    pairs = F.regexp_extract_all(F.array_join(words, " "), F.lit(r"(?<!\S)(?=(\S+ \S+))\S+"), 1)
-    return F.concat(F.regexp_extract_all(text, F.lit(FIGURE), 0), words, pairs)

@@ -1,6 +1,7 @@
 """From retrieved documents to a grounded prompt, and from the prompt to an answer."""
 
 import json
+import math
 import os
 import time
 import urllib.request
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from tillcast.config import Answering
 from tillcast.errors import SettingsError
 from tillcast.functions.columns import named
+from tillcast.sources import scratch
+from tillcast.sources.versioned import VersionedTable, id_ranges
 
 N_SOURCES = 3
 SOURCE_LENGTH = 200
@@ -42,7 +45,7 @@ def with_hits(questions: DataFrame, hits: DataFrame) -> DataFrame:
 
 
 def build_prompts(questions: DataFrame, hits: DataFrame) -> DataFrame:
-    """Each question with ``doc_ids``, ``context``, ``sources`` and ``prompt``, or a ``fallback``.
+    """Add ``hits``, ``doc_ids``, ``context``, ``sources`` and ``prompt``, or else a ``fallback``.
 
     ``hits`` is a result of ``nearest`` that carries ``content``. The context has the whole texts;
     sources are short previews for display.
@@ -59,8 +62,8 @@ def build_prompts(questions: DataFrame, hits: DataFrame) -> DataFrame:
         F.lit("\n\nQuestion: "),
         F.coalesce("question", F.lit("")),
     )
-    asked = with_hits(questions.select("question_id", "question"), hits)
-    return asked.select("question_id", "question", *named(found)).select(
+    asked = with_hits(questions, hits)
+    return asked.select("*", *named(found)).select(
         "*",
         prompt.alias("prompt"),
         F.when(F.col("context").isNull(), FALLBACK).alias("fallback"),
@@ -100,6 +103,31 @@ def generate(prompts: DataFrame, model: LanguageModel, settings: Answering) -> D
     )
 
 
+def generate_missing(
+    prompts: DataFrame, table: VersionedTable, model: LanguageModel, settings: Answering
+) -> DataFrame:
+    """As ``generate``, but ask only what ``table`` holds no answer to, and store answers there.
+
+    A question is asked again if it failed, or if its prompt has changed.
+    """
+    key = ["question_id", "prompt_hash"]
+    prompts = scratch.checkpointed(prompts.withColumn("prompt_hash", F.xxhash64("prompt")))
+    pending = prompts
+    if table.exists:
+        answered = table.read().where("failure IS NULL")
+        pending = scratch.checkpointed(prompts.join(answered, key, "left_anti"))
+    n_commits = max(math.ceil(pending.count() / settings.questions_per_commit), not table.exists)
+    for commit_no in range(n_commits):
+        share = pending.where(f"pmod(xxhash64(question_id), {n_commits:d}) = {commit_no}")
+        replies = generate(share, model, settings).join(share.select(key), "question_id")
+        replies = scratch.staged(replies, "answers")
+        if table.exists:
+            table.upsert(replies, ["question_id"])
+        else:
+            table.create(replies, id_ranges(prompts, "question_id"))
+    return table.read().join(prompts, key, "left_semi").drop("prompt_hash")
+
+
 def _failure_kind(error: Exception) -> str:
     status = getattr(error, "status_code", None) or getattr(error, "status", None)
     if status in (401, 403):

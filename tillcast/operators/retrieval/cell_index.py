@@ -6,6 +6,7 @@ This is an inverted-file index (Sivic and Zisserman 2003) whose cells are k-mean
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import Self
 
 import numpy as np
@@ -15,6 +16,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.config import Retrieval
 from tillcast.errors import MissingInputError
 from tillcast.functions.arrays import to_matrix
 from tillcast.operators.retrieval import tiles
@@ -22,39 +24,46 @@ from tillcast.operators.retrieval.neighbours import VectorSearch, nearest
 from tillcast.operators.skew import lookup
 from tillcast.sources import files, scratch, tables
 
-_MAX_CELLS = 2048
-_TRAINING_DOCUMENTS_PER_CELL = 50
 _KMEANS_STEPS = 5
-_TUNING_QUESTIONS = 32
 _CELLS_FILE = "_cells.json"
 
 
 @dataclass(frozen=True)
 class CellIndex:
-    """Documents stored by ``cell``, each cell's centre and size, and how many cells to probe."""
+    """Documents stored by ``cell``, each cell's centre and size, and how many cells to probe.
+
+    ``source`` names the state of the documents and the settings that it was built from.
+    """
 
     documents: DataFrame
     centres: list[list[float]]
     sizes: list[int]
     n_probes: int
+    source: str
 
     @classmethod
     def build(
-        cls, documents: DataFrame, questions: DataFrame, k: int, folder: str, recall: float = 0.95
+        cls,
+        documents: DataFrame,
+        questions: DataFrame,
+        settings: Retrieval,
+        folder: str,
+        source: str = "",
     ) -> Self:
         """File all documents in ``folder``, and tune the search on a few typical ``questions``.
 
         ``n_probes`` becomes the number of cells in which those find the share ``recall`` of their
-        k nearest documents.
+        nearest documents.
         """
-        assigned, centres = _cluster(documents.select("doc_id", "embedding"))
+        assigned, centres = _cluster(documents.select("doc_id", "embedding"), settings)
         ordered = assigned.hint("rebalance", "cell").sortWithinPartitions("cell")
         filed = tables.save_table(ordered, folder)
         sizes = dict(filed.groupBy("cell").count().collect())
         cells = {
             "centres": centres.tolist(),
             "sizes": [sizes.get(cell, 0) for cell in range(len(centres))],
-            "n_probes": _probes_for(recall, questions, filed, centres, k),
+            "n_probes": _probes_for(questions, filed, centres, settings),
+            "source": source,
         }
         files.write_json(documents.sparkSession, f"{folder}/{_CELLS_FILE}", cells)
         return cls(filed, **cells)
@@ -66,6 +75,21 @@ class CellIndex:
             raise MissingInputError(f"no complete cell index in {folder}")
         return cls(tables.load_table(spark, folder), **cells)
 
+    @classmethod
+    def up_to_date(
+        cls,
+        documents: DataFrame,
+        questions: DataFrame,
+        settings: Retrieval,
+        folder: str,
+        version: str,
+    ) -> Self:
+        """The index in ``folder``, built anew only for another ``version`` or other settings."""
+        spark, source = documents.sparkSession, f"{version} {settings}"
+        if (files.read_json(spark, f"{folder}/{_CELLS_FILE}") or {}).get("source") == source:
+            return cls.load(spark, folder)
+        return cls.build(documents, questions, settings, folder, source)
+
     def nearest(self, questions: DataFrame, k: int) -> DataFrame:
         """As ``neighbours.nearest``, within the probed cells; more are probed until they hold k.
 
@@ -74,7 +98,7 @@ class CellIndex:
         n_tiles = [size // tiles.DOCUMENTS_PER_TILE + 1 for size in self.sizes]
         layout = tables.small_table(
             questions.sparkSession,
-            [(cell, sum(n_tiles[:cell]), count) for cell, count in enumerate(n_tiles)],
+            zip(range(len(n_tiles)), accumulate(n_tiles, initial=0), n_tiles),
             "cell int, first_tile bigint, n_tiles bigint",
         )
         # Both lookup tables have at most one short row per cell.
@@ -109,15 +133,16 @@ class CellIndex:
         return questions.withColumn("cell", F.explode(cells_to_probe("embedding")))
 
 
-def _cluster(documents: DataFrame) -> tuple[DataFrame, np.ndarray]:
+def _cluster(documents: DataFrame, settings: Retrieval) -> tuple[DataFrame, np.ndarray]:
     """Every document with its ``cell``, and the centres, which are learned from a sample."""
     n_documents = documents.count()
     if not n_documents:
         return documents.withColumn("cell", F.lit(0)), np.empty(0)
-    n_cells = min(_MAX_CELLS, math.ceil(2 * math.sqrt(n_documents)))
-    one_in = max(1, n_documents // (n_cells * _TRAINING_DOCUMENTS_PER_CELL))
+    n_cells = max(2, math.ceil(settings.cells_per_root * math.sqrt(n_documents)))
+    one_in = max(1, n_documents // (n_cells * settings.training_documents_per_cell))
     vectors = documents.withColumn("features", array_to_vector(F.col("embedding")))
-    learner = KMeans(k=n_cells, maxIter=_KMEANS_STEPS, initMode="random", seed=0)
+    # The block solver fails when copies leave fewer distinct starting centres than cells.
+    learner = KMeans(k=n_cells, maxIter=_KMEANS_STEPS, initMode="random", seed=0, solver="row")
     model = learner.fit(vectors.where(f"pmod(xxhash64(doc_id), {one_in}) = 0"))
     assigned = model.setPredictionCol("cell").transform(vectors).drop("features")
     return assigned, np.array(model.clusterCenters())
@@ -132,10 +157,11 @@ def _cells_by_distance(points: np.ndarray, centres: np.ndarray) -> Iterator[np.n
 
 
 def _probes_for(
-    recall: float, questions: DataFrame, filed: DataFrame, centres: np.ndarray, k: int
+    questions: DataFrame, filed: DataFrame, centres: np.ndarray, settings: Retrieval
 ) -> int:
-    typical = questions.orderBy(F.xxhash64("question_id")).limit(_TUNING_QUESTIONS)
-    found = nearest(typical, filed, k, carry=["cell"]).join(typical, "question_id").toArrow()
+    typical = questions.orderBy(F.xxhash64("question_id")).limit(settings.tuning_questions)
+    found = nearest(typical, filed, settings.top_k, carry=["cell"])
+    found = found.join(typical, "question_id").toArrow()
     if not len(found):
         return len(centres)
     orders = _cells_by_distance(to_matrix(found["embedding"]), centres)
@@ -143,4 +169,4 @@ def _probes_for(
         order.tolist().index(cell) + 1
         for order, cell in zip(orders, found["cell"].to_pylist(), strict=True)
     ]
-    return int(np.quantile(needed, recall, method="higher"))
+    return int(np.quantile(needed, settings.recall, method="higher"))

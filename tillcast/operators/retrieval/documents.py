@@ -88,11 +88,13 @@ def dated_amounts(sales: DataFrame) -> DataFrame:
     return decimal_amounts(sales.where("sale_date IS NOT NULL"))
 
 
-def all_documents(sales: DataFrame) -> DataFrame:
-    """``doc_id``, ``DOCUMENT_KEYS`` and ``content`` of all scopes, from two scans of sales rows.
+def document_id() -> Column:
+    """A hash of the ``DOCUMENT_KEYS``, which a document keeps when the store is rebuilt."""
+    return F.xxhash64(F.to_json(F.struct(*DOCUMENT_KEYS)))
+
 
-    The id is a hash of the keys, so a document keeps it when the store is rebuilt.
-    """
+def all_documents(sales: DataFrame) -> DataFrame:
+    """``doc_id``, ``DOCUMENT_KEYS`` and ``content`` of all scopes, from two scans of sales rows."""
     amounts = dated_amounts(sales)
     by_day, by_product = scratch.all_checkpointed(
         totals(amounts, "sale_date", "region", "category"),
@@ -104,8 +106,7 @@ def all_documents(sales: DataFrame) -> DataFrame:
         breakdown_documents(by_day),
         entity_documents(by_day, by_product),
     ]
-    doc_id = F.xxhash64(F.to_json(F.struct(*DOCUMENT_KEYS))).alias("doc_id")
-    return _append(documents).select(doc_id, *DOCUMENT_KEYS, "content")
+    return _append(documents).select(document_id().alias("doc_id"), *DOCUMENT_KEYS, "content")
 
 
 def total_documents(by_day: DataFrame, by_product: DataFrame) -> DataFrame:

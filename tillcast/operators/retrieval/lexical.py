@@ -1,54 +1,47 @@
 """Texts as unit vectors of TF-IDF weighted terms, and searching by them."""
 
-from collections.abc import Callable
+import math
 from dataclasses import dataclass
+from functools import reduce
 from typing import Self
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.columns import named
 from tillcast.functions.text import plain_terms
 from tillcast.operators.ranking import top_ranked_per
-from tillcast.operators.retrieval import tiles
-from tillcast.operators.skew import lookup
+from tillcast.operators.skew import lookup, measured_bytes
 from tillcast.sources import scratch, tables
 
-Tokenizer = Callable[[str], Column]
-
+QUESTION_BLOCK_BYTES = 32 * 2**20
 # Distances are compared at this many decimals, so that copies of a text always tie.
 _DECIMALS = 9
-_HIT = pa.schema({"question_id": pa.int64(), "doc_id": pa.int64(), "distance": pa.float64()})
 
 
 @dataclass(frozen=True)
 class TermStatistics:
     """A table of ``term`` and ``doc_count``, the number of documents that hold it.
 
-    The metadata of ``doc_count`` has the number of documents with any term. ``terms`` turns the
-    name of a text column into the array of its terms.
+    The metadata of ``doc_count`` has the number of documents with any term.
     """
 
     table: DataFrame
-    terms: Tokenizer = plain_terms
 
     @classmethod
-    def fit(cls, documents: DataFrame, terms: Tokenizer = plain_terms) -> Self:
-        distinct_terms = F.array_distinct(terms("content"))
+    def fit(cls, documents: DataFrame) -> Self:
+        distinct_terms = F.array_distinct(plain_terms("content"))
         held = documents.select(F.posexplode(distinct_terms).alias("nth", "term"))
         # Every document has one first term, so the same scan also counts the documents.
         counts = held.groupBy("term").agg(*named({"n": "count(*)", "firsts": "count_if(nth = 0)"}))
         counts = scratch.checkpointed(counts)
         [[n_documents]] = counts.selectExpr("coalesce(sum(firsts), 0)").collect()
         doc_count = F.col("n").alias("doc_count", metadata={"n_documents": n_documents})
-        return cls(counts.select("term", doc_count), terms)
+        return cls(counts.select("term", doc_count))
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str, terms: Tokenizer = plain_terms) -> Self:
-        return cls(tables.load_table(spark, folder), terms)
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        return cls(tables.load_table(spark, folder))
 
     def save(self, folder: str) -> None:
         tables.save_table(self.table, folder)
@@ -63,8 +56,9 @@ class TermStatistics:
         The texts are shuffled by id before they are split, while they are still compact. Counting
         and normalising both reuse that partitioning.
         """
-        spread = texts.select(id_column, text_column).repartition(id_column)
-        split = spread.select(id_column, F.explode(self.terms(text_column)).alias("term"))
+        tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        spread = texts.select(id_column, text_column).repartition(tasks, id_column)
+        split = spread.select(id_column, F.explode(plain_terms(text_column)).alias("term"))
         counts = split.groupBy(id_column, "term").agg(F.expr("count(*) AS term_count"))
         raw = F.expr(f"term_count * (ln({1 + self.n_documents}D / (1 + doc_count)) + 1)")
         length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy(id_column)))
@@ -78,39 +72,23 @@ def nearest_by_terms(
 ) -> DataFrame:
     """Each question's k nearest documents among those that share a term with it.
 
-    Joining on the term would pair nearly every question with every document through words like
-    'the'. Tiles add up those products in memory and report only the best.
+    The questions' terms are broadcast onto the documents' terms, which already lie by ``doc_id``.
+    Products are thus summed and cut to the best k where they arise, and frequent terms cause no
+    shuffle. Questions too large for one broadcast go in blocks, one after the other.
     """
     asked = statistics.vectors(questions, "question_id", "question")
-    asked = scratch.checkpointed(asked.select("question_id", "term", "weight"))
+    asked = scratch.checkpointed(asked.selectExpr("question_id", "term", "weight AS asked"))
     stored = statistics.vectors(documents, "doc_id", "content").select("doc_id", "term", "weight")
-    hits = tiles.search_all_tiles(
-        asked,
-        lookup(stored, asked.select("term").distinct(), ["term"], "left_semi"),
-        (questions.count(), statistics.n_documents),
-        lambda left, right: _search_tile(left.to_pandas(), right.to_pandas(), k),
-        "question_id bigint, doc_id bigint, distance double",
-    )
-    best = top_ranked_per(hits, ["question_id"], k, F.round("distance", _DECIMALS), "doc_id")
-    return best.select("question_id", "rank_no", "doc_id", "distance")
-
-
-def _search_tile(asked: pd.DataFrame, stored: pd.DataFrame, k: int) -> pa.Table:
-    doc_ids, doc_rows = np.unique(stored["doc_id"], return_inverse=True)
-    weights = stored["weight"].to_numpy()
-    postings = {
-        term: (doc_rows[rows], weights[rows])
-        for term, rows in stored.groupby("term").indices.items()
-    }
-    hits = []
-    shared = asked[asked["term"].isin(postings)].sort_values("term")
-    for question_id, vector in shared.groupby("question_id"):
-        similarity = np.zeros(len(doc_ids))
-        for term, weight in zip(vector["term"], vector["weight"], strict=True):
-            rows, term_weights = postings[term]
-            similarity[rows] += weight * term_weights
-        rows = np.flatnonzero(similarity)
-        distances = np.maximum(2 - 2 * similarity[rows], 0)
-        for best in np.argsort(distances.round(_DECIMALS), kind="stable")[:k]:
-            hits.append((question_id, doc_ids[rows[best]], distances[best]))
-    return pa.Table.from_struct_array(pa.array(hits, pa.struct(_HIT)))
+
+    def search(block: DataFrame) -> DataFrame:
+        pairs = stored.join(F.broadcast(block), "term").groupBy("doc_id", "question_id")
+        hits = pairs.agg(F.expr("greatest(2 - 2 * sum(asked * weight), 0) AS distance"))
+        best = top_ranked_per(hits, ["question_id"], k, F.round("distance", _DECIMALS), "doc_id")
+        return best.select("question_id", "rank_no", "doc_id", "distance")
+
+    n_blocks = math.ceil(measured_bytes(asked) / QUESTION_BLOCK_BYTES)
+    if n_blocks <= 1:
+        return search(asked)
+    block_no = F.expr(f"pmod(xxhash64(question_id), {n_blocks})")
+    blocks = (asked.where(block_no == number) for number in range(n_blocks))
+    return reduce(DataFrame.union, (scratch.staged(search(block), "hits") for block in blocks))

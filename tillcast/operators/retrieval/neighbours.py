@@ -1,18 +1,20 @@
 """Exact nearest documents by squared Euclidean distance between embeddings."""
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillcast.functions.arrays import to_matrix
 from tillcast.operators import skew
 from tillcast.operators.ranking import top_ranked_per
 from tillcast.operators.retrieval import tiles
+from tillcast.sources import scratch
 
 _QUESTIONS_PER_PRODUCT = 256
 # Far above the rounding error of a matrix product, relative to the squared lengths.
@@ -38,8 +40,8 @@ def nearest(
     """``question_id``, ``rank_no``, ``doc_id`` and ``distance`` of each question's k nearest.
 
     Both sides need usable embeddings of one length. Ties go to the lowest ``doc_id``. Where a
-    question has a value in one of the ``match`` columns, only documents with that value count.
-    The document columns in ``carry`` are returned too, which saves a second scan of the store.
+    question has a value in one of the ``match`` columns, only documents with that value are
+    measured. The columns in ``carry`` are returned too, which saves a second scan of the store.
 
     Questions that are small enough go to the documents, which then are not shuffled at all.
     Otherwise both sides meet in tiles.
@@ -57,6 +59,25 @@ def nearest(
     return search.merge(hits)
 
 
+def count_candidates(questions: DataFrame, documents: DataFrame, match: Sequence[str]) -> DataFrame:
+    """Add ``n_candidates``, the documents that a question's values in ``match`` admit.
+
+    Documents are counted once for each set of columns that some question restricts.
+    """
+
+    def restriction(columns: Column) -> Column:
+        values = (F.when(columns[no], F.col(name)).alias(name) for no, name in enumerate(match))
+        return F.to_json(F.struct(columns.alias("restricted"), *values)).alias("_restriction")
+
+    restricted = F.array(*map(F.isnotnull, match)).cast("array<boolean>")
+    used = [columns for (columns,) in questions.select(restricted).distinct().collect()]
+    offered = documents.select(*match, F.explode(F.lit(used).cast("array<array<boolean>>")))
+    counts = offered.groupBy(restriction(F.col("col"))).agg(F.expr("count(*) AS n_candidates"))
+    asked = questions.select("*", restriction(restricted))
+    counted = skew.lookup(asked, scratch.checkpointed(counts), ["_restriction"])
+    return counted.drop("_restriction").fillna({"n_candidates": 0})
+
+
 @dataclass(frozen=True)
 class VectorSearch:
     """What a task does with its share of the documents, and how the tasks' hits are merged."""
@@ -113,20 +134,16 @@ class VectorSearch:
         A matrix product is fast, but rounds differently for equal vectors in different places. So
         it only shortlists, with a margin, and the caller measures the survivors directly.
         """
-        if not len(stored):
-            return
-        lengths = np.square(stored).sum(axis=1)
-        longest, last = lengths.max(), min(self.k, len(stored)) - 1
-        for start in range(0, len(asked), _QUESTIONS_PER_PRODUCT):
-            block = asked[start : start + _QUESTIONS_PER_PRODUCT]
-            rough = lengths - 2 * block @ stored.T
-            for name in self.match:
-                wanted = questions[name].slice(start, len(block))
-                rough[_conflicts(wanted, documents[name])] = np.inf
-            margins = _ROUNDING_MARGIN * (longest + np.square(block).sum(axis=1))
-            for row, (scores, margin) in enumerate(zip(rough, margins, strict=True), start):
-                reach = min(np.partition(scores, last)[last] + margin, np.finfo(float).max)
-                yield row, np.flatnonzero(scores <= reach)
+        for askers, admitted in _admitted(questions, documents, self.match):
+            vectors = stored[admitted]
+            lengths = np.square(vectors).sum(axis=1)
+            longest, last = lengths.max(), min(self.k, len(vectors)) - 1
+            for start in range(0, len(askers), _QUESTIONS_PER_PRODUCT):
+                rows = askers[start : start + _QUESTIONS_PER_PRODUCT]
+                rough = lengths - 2 * asked[rows] @ vectors.T
+                margins = _ROUNDING_MARGIN * (longest + np.square(asked[rows]).sum(axis=1))
+                for row, scores, margin in zip(rows, rough, margins, strict=True):
+                    yield row, admitted[scores <= np.partition(scores, last)[last] + margin]
 
     def _best_of(self, hits: pa.Table) -> pa.Table:
         hits = hits.sort_by([(name, "ascending") for name in ("question_id", "distance", "doc_id")])
@@ -134,8 +151,20 @@ class VectorSearch:
         return hits.filter(np.arange(len(ids)) - np.searchsorted(ids, ids) < self.k)
 
 
-def _conflicts(wanted: pa.ChunkedArray, offered: pa.ChunkedArray) -> np.ndarray:
-    """By question and document, whether the question asks for a value that the document lacks."""
-    values = pc.unique(wanted).drop_null()
-    asked, held = (pc.index_in(side, values).fill_null(-1).to_numpy() for side in (wanted, offered))
-    return (asked[:, None] != held) & (asked[:, None] >= 0)
+def _admitted(
+    questions: pa.Table, documents: pa.Table, match: Sequence[str]
+) -> Iterator[tuple[list[int], np.ndarray]]:
+    """The rows of the questions that have the same filters, and of the documents that pass them."""
+    holders = defaultdict(set)
+    for name in match:
+        for row, value in enumerate(documents[name].to_pylist()):
+            holders[name, value].add(row)
+    askers = defaultdict(list)
+    for row, values in enumerate(questions.select(["question_id", *match]).to_pylist()):
+        filters = tuple((name, values[name]) for name in match if values[name] is not None)
+        askers[filters].append(row)
+    for filters, rows in askers.items():
+        passing = [holders[wanted] for wanted in filters]
+        admitted = sorted(set.intersection(*passing)) if filters else range(len(documents))
+        if admitted:
+            yield rows, np.array(admitted)

@@ -5,6 +5,8 @@ from collections.abc import Mapping
 LABELS = ("sku", "brand", "segment", "category", "channel", "region", "pack_type")
 SERIES = ("sku", "region")
 TARGET = "units_sold"
+# What a question may restrict its documents by.
+FILTERS = ("year", "region", "category", "brand", "sku")
 
 # The conditions under which a sale was made. With the target they are the measures, listed in
 # the order in which outliers are removed.
@@ -57,6 +59,15 @@ TABLES = {
         "filters": "struct<year:int,region:string,category:string,brand:string,sku:string>",
         "embedding": "array<float>",
     },
+    "store_questions": {
+        "question_id": "bigint",
+        "question": "string",
+        "doc_scope": "string",
+        "year": "int",
+        "month": "int",
+        **dict.fromkeys(("region", "category", "brand", "sku"), "string"),
+        "sale_date": "date",
+    },
     "holiday_calendar": {"holiday_date": "date", "holiday_name": "string"},
     "holiday_rules": {
         "market": "string",

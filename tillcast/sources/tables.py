@@ -48,6 +48,12 @@ def read_input_at(spark: SparkSession, path: str, name: str) -> DataFrame:
     return table.selectExpr(*TABLES[name])
 
 
+def version_of(spark: SparkSession, path: str) -> str:
+    """A token that changes with the files of a table; their content is not read."""
+    listing = spark.read.format("binaryFile").load(path)
+    return str(listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0])
+
+
 def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw sales history of a data folder."""
     return read_input(spark, data_dir, "sales_facts")
