@@ -38,7 +38,7 @@ def write_odd_tables(source: Path, target: Path) -> None:
         chance.shuffle(rows)
         for share in (rows[::2], rows[1::2]):
             land(target, name, pa.Table.from_pylist(share, original.schema))
-    for name in ("model_trees", "linear_weights"):
+    for name in ("model_trees", "linear_weights", "store_questions"):
         shutil.copyfile(source / f"{name}.parquet", target / f"{name}.parquet")
 
 

@@ -9,6 +9,7 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.rows import day, land, sales
 from tillcast.config import Forecasting, Settings
+from tillcast.errors import MissingInputError
 from tillcast.operators.forecasting import changing_trend
 from tillcast.operators.forecasting.curve import fit_curve
 from tillcast.operators.forecasting.daily import each_day
@@ -37,16 +38,17 @@ def test_the_forecaster_recovers_a_bend_and_both_seasons(spark):
     [[5], [5, 9], [0] * 600, [7] * 600, [-3, 3] * 300, [1] * 599 + [10**9], range(-300, 300)],
     ids=["one day", "two days", "zeros", "constant", "alternating", "spike", "through zero"],
 )
-def test_odd_series_get_a_finite_fit(y):
+@pytest.mark.parametrize("simplify", [False, True])
+def test_odd_series_get_a_finite_fit(y, simplify):
     days = np.arange(len(y))
-    curve = fit_curve(days, days % 365, np.array(y, dtype=float), Forecasting())
+    curve = fit_curve(days, days % 365, np.array(y, dtype=float), Forecasting(), simplify)
     assert all(np.isfinite(value).all() for value in curve.values())
-    assert curve["band"] >= 0
+    assert min(curve["bands"]) >= 0
 
 
 def test_a_product_sold_only_in_summer_gets_no_yearly_curve():
     days = np.array([n for n in range(1100) if 150 < n % 365 < 250])
-    curve = fit_curve(days, days % 365, np.ones(len(days)), Forecasting())
+    curve = fit_curve(days, days % 365, np.ones(len(days)), Forecasting(), simplify=True)
     assert len(curve["yearly_terms"]) == 0
 
 
@@ -64,6 +66,28 @@ def test_total_forecast_beats_the_mean_and_its_band_holds(spark, medium_dir, wor
     assert_same_rows(reloaded.select("ds", "yhat"), result.select("ds", "yhat"))
 
 
+@pytest.mark.parametrize("gap", [("2022-10-05", "2022-11-03"), ("2022-08-01", "2022-09-29")])
+def test_yearly_seasonality_is_carried_across_a_gap(spark, medium_dir, tmp_path, workspace, gap):
+    rows = read_sales(spark, medium_dir).where(f"sale_date NOT BETWEEN '{gap[0]}' AND '{gap[1]}'")
+    data_dir = land(tmp_path, "sales_facts", rows)
+    forecast = jobs.total_demand_forecast(spark, data_dir, workspace.root).toPandas()
+    assert len(load_table(spark, workspace.model_path("total_demand")).first().yearly_terms) == 20
+    mean = forecast[forecast.in_train].y.mean()
+    ahead = forecast[forecast.ds.between(date(2023, 7, 1), date(2023, 9, 28))]
+    assert (ahead.yhat - ahead.y).abs().mean() <= 0.5 * (mean - ahead.y).abs().mean()
+
+
+def test_the_saved_series_are_forecast_without_the_sales(spark, tmp_path, workspace):
+    with pytest.raises(MissingInputError, match="series_indices"):
+        jobs.saved_series_outlook(spark, "no sales", workspace.root)
+    rows = sales(spark, sale_date=[day(0), day(1), day(2)], units_sold=[10, 20, 30])
+    jobs.series_seasonal_fit(spark, land(tmp_path, "sales_facts", rows), workspace.root)
+    week = Settings(forecasting=Forecasting(horizon_days=7))
+    [row] = jobs.saved_series_outlook(spark, "no sales", workspace.root, week, day(3)).collect()
+    assert (row.total_forecast, row.trend_change_pct) == pytest.approx((490, 150))
+    assert (row.low_day, row.peak_day, row.trend) == (day(3), day(9), "growing")
+
+
 def test_sales_after_training_change_no_forecast(spark, small_dir, tmp_path):
     past = read_sales(spark, small_dir).where("sale_date <= DATE'2023-06-30'")
     blind = jobs.total_demand_forecast(spark, land(tmp_path, "sales_facts", past))

@@ -1,15 +1,18 @@
 """The six stages end to end, through the command line."""
 
 import shutil
+from datetime import date
 from pathlib import Path
 
 import numpy as np
 import pytest
 
 from tests.compare import assert_same_rows, run_sql
+from tillcast.catalog import JOBS
 from tillcast.cli import main
-from tillcast.config import DEFAULTS, Retrieval, Settings
-from tillcast.errors import SettingsError
+from tillcast.config import DEFAULTS, Boosting, Retrieval, Settings
+from tillcast.errors import MissingInputError, SettingsError
+from tillcast.operators.retrieval.answers import FALLBACK
 from tillcast.plans.retrieval import stage as retrieval
 from tillcast.plans.statements import statement
 from tillcast.plans.workflow import stages
@@ -26,6 +29,9 @@ def built(spark, odd_dir, tmp_path_factory) -> Workspace:
         sales = "{odd_dir}/sales_facts.parquet"
         holidays = "{odd_dir}/holiday_calendar.parquet"
         questions = "{odd_dir}/analyst_questions.parquet"
+
+        [boosting]
+        max_trees = 8
     """)
     assert main(["run", "--config", str(folder / "settings.toml")]) == 0
     return Workspace(spark, f"{folder}/output")
@@ -71,12 +77,15 @@ def test_evaluation_agrees_with_the_stored_residuals_and_with_training(built):
     assert len(metrics) == 12 and r2 > 0.1
     assert metrics["r2"]["boosted"] == pytest.approx(r2)
     assert metrics["directional_accuracy"]["boosted"] == pytest.approx(100 * agrees.mean())
+    winners = built.read_report("evaluation")["winners"]
+    errors = {name: min(metrics[name], key=metrics[name].get) for name in ("mae", "rmse", "mape")}
+    assert winners == errors | {"r2": max(metrics["r2"], key=metrics["r2"].get)}
     for trained in built.read_report("training")["models"]:
         assert metrics["mae"][trained["model_name"]] == pytest.approx(trained["mae"])
 
 
 def test_the_store_holds_every_document_with_a_vector_of_its_own(built, odd_dir):
-    store = built.load(retrieval.STORE)
+    store = built.versioned(retrieval.STORE).read()
     expected = run_sql(statement("stored_documents"), odd_dir)
     assert_same_rows(store.drop("doc_id", "embedding"), expected)
     rows = store.toPandas()
@@ -107,6 +116,136 @@ def test_ask_prints_the_sources(built, capsys):
     assert "The top-performing region in 2023" in capsys.readouterr().out
 
 
+def test_ask_honours_filters(built, capsys):
+    assert main(["ask", "--output", built.root, "--year", "2024", "Total sales in 2023?"]) == 0
+    assert " in 2023 " not in capsys.readouterr().out
+
+
+def test_every_question_gets_the_nearest_of_its_candidates(spark, built, odd_dir):
+    store = built.versioned(retrieval.STORE).read().toPandas()
+    vectors = np.stack(store.embedding).astype(float)
+    questions = spark.read.parquet(f"{odd_dir}/analyst_questions.parquet")
+    replies = JOBS["ask_sales_store"](spark, odd_dir, built.root).join(questions, "question_id")
+    assert replies.count() == questions.count()
+    for reply in replies.collect():
+        admitted = np.ones(len(store), bool)
+        for name, value in reply.filters.asDict().items() if reply.filters else ():
+            admitted &= value is None or (store[name] == value).to_numpy()
+        assert reply.n_candidates == admitted.sum()
+        assert (reply.question_vector is None) == (not reply.question)
+        if reply.question and admitted.any():
+            distances = np.square(vectors[admitted] - reply.question_vector).sum(axis=1)
+            np.testing.assert_allclose(reply.distances, np.sort(distances)[:10], atol=1e-9)
+            assert "\n".join(reply.contents) in reply.prompt and reply.fallback is None
+        else:
+            assert (reply.contents, reply.prompt, reply.fallback) == ([], None, FALLBACK)
+
+
+def test_without_a_store_questions_get_the_fallback(spark, small_dir, workspace):
+    replies = JOBS["ask_sales_store"](spark, small_dir, workspace.root)
+    assert replies.groupBy("n_candidates", "fallback").count().collect() == [(0, FALLBACK, 200)]
+
+
+def test_everyday_questions_find_their_documents(spark, built, odd_dir, cleaned):
+    found = JOBS["standard_question_trial"](spark, odd_dir, built.root).toPandas()
+    best_seller = cleaned.groupby("sku").units_sold.sum().idxmax()
+    wanted = ["sales in 2023 were", f"Product {best_seller} ", "Overall", "Promotion-", "monthly"]
+    for (_, hits), text in zip(found.groupby("question_no"), wanted, strict=True):
+        assert len(hits) == 10 and hits.content.str.contains(text).any()
+
+
+def test_the_store_finds_nine_targets_in_ten(spark, built, odd_dir):
+    rates = JOBS["store_retrieval_accuracy"](spark, odd_dir, built.root).toPandas()
+    assert len(rates) == 14 and rates.n_questions.sum() == built.count("graded_questions")
+    assert rates.store_hits.sum() >= max(0.9 * rates.n_questions.sum(), rates.term_hits.sum())
+
+
+def test_a_refresh_leaves_exactly_the_new_documents(spark, built, odd_dir, workspace):
+    shutil.copytree(built.root, workspace.root)
+    changes = JOBS["refresh_retrieval_store"](spark, odd_dir, workspace.root).toPandas()
+    expected = run_sql(statement("refreshed_documents"), odd_dir)
+    store = workspace.versioned(retrieval.STORE)
+    assert_same_rows(store.read().drop("doc_id", "embedding"), expected)
+    old = set(built.versioned(retrieval.STORE).read().toPandas().content)
+    new = set(expected["content"].to_pylist())
+    assert set(changes.content.dropna()) == new - old
+    assert set(changes.old_content.dropna()) == old - new
+    assert changes.embedding.isna().equals(changes.change_kind == "removed")
+
+    assert JOBS["refresh_retrieval_store"](spark, odd_dir, workspace.root).count() == 0
+    assert workspace.versioned(retrieval.STORE).version == store.version
+
+
+def test_new_sales_are_scored_without_learning(spark, built, odd_dir, cleaned):
+    models = write_times(built.model_path(""))
+    scored = JOBS["score_new_sales"](spark, odd_dir, built.root).toPandas().set_index("row_id")
+    rows = run_sql(statement("current_sales"), odd_dir).to_pandas()
+    rows = rows[rows.sale_date >= date(2023, 7, 1)].sort_values(["sale_date", "row_id"])
+    rows["lag"] = rows.groupby(["sku", "region"]).units_sold.shift(1).fillna(0)
+    new = rows[rows.sale_date > date(2024, 12, 31)].set_index("row_id")
+    train, scored = cleaned[cleaned.split == "train"], scored.loc[new.index]
+    np.testing.assert_allclose(scored.lag_1_sales, new.lag)
+    scaled = (new.price_unit - train.price_unit.mean()) / train.price_unit.std(ddof=0)
+    np.testing.assert_allclose(scored.price_unit, scaled, atol=1e-9)
+    baseline = (new.units_sold - train.units_sold.mean()).abs().mean()
+    assert scored.residual.abs().mean() <= 0.9 * baseline
+    report = built.read_report("new_sales")
+    assert report["new_rows"] - report["dropped_outliers"] == len(new)
+    assert write_times(built.model_path("")) == models
+
+
+def test_the_saved_forecaster_serves_any_horizon_and_level(spark, built):
+    days = JOBS["forecast_from_saved_model"](spark, "no sales", built.root).toPandas()
+    month, quarter = (days[days.horizon_days == n].set_index("ds").sort_index() for n in (30, 90))
+    assert (len(month), len(quarter), month.index[0]) == (30, 90, date(2025, 1, 1))
+    assert month.yhat.equals(quarter.yhat[:30])
+    assert (quarter.yhat_upper[:30] < month.yhat_upper).all()
+    assert set(quarter.peak_day) == {quarter.yhat.idxmax()}
+    np.testing.assert_allclose(month.total_forecast, month.yhat.sum())
+
+
+def test_the_trained_model_is_explained_in_four_tables(spark, built):
+    inputs = JOBS["explain_trained_model"](spark, "no sales", built.root).toPandas()
+    predicted = built.load("boosted_residuals").toPandas().set_index("row_id").predicted
+    assert sorted(inputs.rank_no) == list(range(1, len(inputs) + 1))
+    np.testing.assert_allclose(inputs.mean_predicted, predicted.mean())
+    np.testing.assert_allclose(inputs.base_value + inputs.mean_contribution.sum(), predicted.mean())
+    assert (np.diff(inputs[["min_value", "q1", "q2", "q3", "max_value"]]) >= 0).all()
+    ends = built.load("sample_explanations").where(f"rank_no = {len(inputs)}").toPandas()
+    np.testing.assert_allclose(ends.running_total, predicted[ends.row_id])
+    pairs = built.load("contribution_dependence").select("feature", "other_feature").distinct()
+    assert (len(ends), pairs.count()) == (5, 15)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "forecast_from_saved_model",
+        "explain_trained_model",
+        "score_new_sales",
+        "refresh_retrieval_store",
+        "standard_question_trial",
+    ],
+)
+def test_jobs_on_stored_results_say_when_those_are_missing(spark, small_dir, workspace, name):
+    with pytest.raises(MissingInputError):
+        JOBS[name](spark, small_dir, workspace.root)
+
+
+@pytest.mark.parametrize(
+    ("name", "rows"), [("train_demand_models", 2), ("evaluate_demand_models", 12)]
+)
+def test_stage_jobs_run_what_they_depend_on(spark, small_dir, name, rows):
+    result = JOBS[name](spark, small_dir, settings=Settings(boosting=Boosting(max_trees=2)))
+    assert result.dropna(subset=result.columns[:3]).count() == rows
+
+
+def test_the_feature_job_repeats_the_validation_rows(spark, odd_dir, cleaned):
+    sizes = JOBS["build_feature_tables"](spark, odd_dir).groupBy("split").count().collect()
+    expected = cleaned.split.value_counts().to_dict() | {"validation": cleaned.in_validation.sum()}
+    assert dict(sizes) == expected
+
+
 def test_the_dashboard_is_refreshed_from_the_stored_cleaned_table(built, cleaned, capsys):
     assert main(["dashboard", "--output", built.root]) == 0
     assert f"{cleaned.units_sold.sum():,.2f}" in capsys.readouterr().out
@@ -114,7 +253,7 @@ def test_the_dashboard_is_refreshed_from_the_stored_cleaned_table(built, cleaned
 
 def test_resume_rebuilds_only_a_half_written_store(built, workspace):
     def without_the_stores_marker(folder, names):
-        return ["_schema.json"] if folder.endswith(retrieval.STORE) else []
+        return ["commits"] if folder.endswith(retrieval.STORE) else []
 
     shutil.copytree(built.root, workspace.root, ignore=without_the_stores_marker)
     models = write_times(workspace.model_path(""))

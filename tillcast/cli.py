@@ -13,6 +13,7 @@ from tillcast.operators.retrieval import answers
 from tillcast.plans.analytics.jobs import refresh_dashboard
 from tillcast.plans.retrieval import stage as retrieval
 from tillcast.plans.workflow import stages
+from tillcast.schema import FILTERS
 from tillcast.session import build_session
 from tillcast.sources.workspace import Workspace
 
@@ -47,7 +48,11 @@ def _parser() -> argparse.ArgumentParser:
     choice.add_argument("--only", nargs="+", choices=names, default=names, help="stages to run")
     command("resume", _resume)
     command("dashboard", _dashboard)
-    command("ask", _ask).add_argument("questions", nargs="+", metavar="QUESTION")
+    ask = command("ask", _ask)
+    ask.add_argument("questions", nargs="+", metavar="QUESTION")
+    for name in FILTERS:
+        kind = int if name == "year" else str
+        ask.add_argument(f"--{name}", type=kind, help=f"use only documents of this {name}")
     command("jobs", _jobs)
     job = command("job", _job)
     job.add_argument("name", choices=list(JOBS), metavar="NAME")
@@ -78,7 +83,8 @@ def _dashboard(arguments: argparse.Namespace, settings: Settings) -> int:
 def _ask(arguments: argparse.Namespace, settings: Settings) -> int:
     """Search the retrieval store, and have the language model answer if one is set."""
     workspace = _workspace(arguments, settings)
-    questions = retrieval.as_questions(workspace, arguments.questions)
+    filters = {name: getattr(arguments, name) for name in FILTERS}
+    questions = retrieval.as_questions(workspace, arguments.questions, filters)
     replies = retrieval.ask(workspace, questions, settings)
     if settings.answering.url:
         model = answers.ChatEndpoint(settings.answering)

@@ -14,6 +14,7 @@ from tillcast.operators.features.history import lag_names, rolling_names, with_l
 from tillcast.operators.features.holidays import HOLIDAY_FEATURES, with_holidays
 from tillcast.operators.features.interactions import INTERACTIONS, with_interactions
 from tillcast.operators.features.scaling import Scaler, standardise
+from tillcast.operators.series import hot_series
 from tillcast.operators.skew import lookup
 from tillcast.schema import CONDITIONS, LABELS, SALES_COLUMNS, SERIES
 from tillcast.sources import scratch
@@ -46,38 +47,26 @@ def build_features(cleaned: DataFrame, holidays: DataFrame, features: Features)
     """
     splits = F.expr("explode(IF(in_validation, array(split, 'validation'), array(split)))")
     rows = cleaned.select(splits.alias("split"), "row_id", *SALES_COLUMNS)
-    history = lag_names(features.lags)
-    if features.include_rolling:
-        history += rolling_names(features.rolling_windows)
-
-    def with_history() -> DataFrame:
-        lagged = with_lags(rows, features.lags, keys=_SPLIT_SERIES)
-        if features.include_rolling:
-            return with_rolling(lagged, features.rolling_windows, _SPLIT_SERIES)
-        return lagged
-
-    def describe_days() -> DataFrame:
-        dates = cleaned.select("sale_date").distinct()
-        return scratch.checkpointed(with_holidays(with_calendar(dates), holidays))
-
-    lagged, days, vocabulary = together(
+    unscaled, vocabulary = together(
         cleaned.sparkSession,
-        with_history,
-        describe_days,
+        lambda: _unscaled(rows, holidays, features),
         lambda: Vocabulary.fit(cleaned.where("split = 'train'"), LABELS),
     )
-    scaled, scaler = standardise(with_interactions(lookup(lagged, days, ["sale_date"])), _SCALED)
-    table = vocabulary.encode(scaled, features.encoded_labels).select(
-        "split",
-        "row_id",
-        *SALES_COLUMNS,
-        *CALENDAR_FEATURES,
-        *HOLIDAY_FEATURES,
-        *history,
-        *INTERACTIONS,
-        *map(code_name, features.encoded_labels),
-    )
-    return FeatureTables(table, vocabulary, scaler)
+    scaled, scaler = standardise(unscaled, _SCALED)
+    return FeatureTables(_encoded(scaled, vocabulary, features), vocabulary, scaler)
+
+
+def apply_features(
+    cleaned: DataFrame,
+    holidays: DataFrame,
+    features: Features,
+    vocabulary: Vocabulary,
+    scaler: Scaler,
+) -> DataFrame:
+    """The features of further rows as one split, with codes and scaling learned earlier."""
+    rows = cleaned.selectExpr("'new' AS split", "row_id", *SALES_COLUMNS)
+    scaled, _ = standardise(_unscaled(rows, holidays, features), _SCALED, scaler)
+    return _encoded(scaled, vocabulary, features)
 
 
 def describe_features(table: DataFrame) -> dict[str, Any]:
@@ -93,3 +82,33 @@ def describe_features(table: DataFrame) -> dict[str, Any]:
         "time_features": sum(name in _TIME_FEATURES for name in names),
         "feature_list": names,
     }
+
+
+def _unscaled(rows: DataFrame, holidays: DataFrame, features: Features) -> DataFrame:
+    def with_history() -> DataFrame:
+        hot = hot_series(rows, _SPLIT_SERIES)
+        lagged = with_lags(rows, features.lags, keys=_SPLIT_SERIES, hot=hot)
+        if features.include_rolling:
+            return with_rolling(lagged, features.rolling_windows, _SPLIT_SERIES, hot)
+        return lagged
+
+    def describe_days() -> DataFrame:
+        dates = rows.select("sale_date").distinct()
+        return scratch.checkpointed(with_holidays(with_calendar(dates), holidays))
+
+    lagged, days = together(rows.sparkSession, with_history, describe_days)
+    return with_interactions(lookup(lagged, days, ["sale_date"]))
+
+
+def _encoded(scaled: DataFrame, vocabulary: Vocabulary, features: Features) -> DataFrame:
+    return vocabulary.encode(scaled, features.encoded_labels).select(
+        "split",
+        "row_id",
+        *SALES_COLUMNS,
+        *CALENDAR_FEATURES,
+        *HOLIDAY_FEATURES,
+        *lag_names(features.lags),
+        *(rolling_names(features.rolling_windows) if features.include_rolling else ()),
+        *INTERACTIONS,
+        *map(code_name, features.encoded_labels),
+    )

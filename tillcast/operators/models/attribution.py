@@ -45,7 +45,8 @@ def explain_linear(matrix: DataFrame, weights: DataFrame) -> DataFrame:
 
     places = [inputs.index(name) for name in names]
     means = F.array(*[F.avg(F.col("features")[place]) for place in range(len(inputs))])
-    rows = with_figures(matrix.select("row_id", "features"), matrix.agg(means.alias("means")))
+    stored = scratch.staged(matrix.select("row_id", "features"), "matrix")
+    rows = with_figures(stored, stored.agg(means.alias("means")))
     weight = F.lit([weight for _, weight in slopes]).cast("array<double>")[F.col("pos")]
     terms = rows.select("*", F.posexplode(F.lit(places).cast("array<int>")).alias("pos", "place"))
     return terms.select(
@@ -75,6 +76,12 @@ def summarise(explained: DataFrame, *keys: str) -> DataFrame:
     return summary.select(*keys, _name_of(explained, "place").alias("feature"), *figures)
 
 
+def mean_effects(explained: DataFrame) -> DataFrame:
+    """Per ``feature`` its signed ``mean_contribution``."""
+    means = _unpacked(explained).groupBy("place").agg(F.avg("contribution").alias("mean"))
+    return means.select(_name_of(explained, "place"), "mean").toDF("feature", "mean_contribution")
+
+
 def waterfall(explained: DataFrame) -> DataFrame:
     """Each row's inputs by falling effect, with the running total from base value to prediction."""
     strength = F.round(F.abs("contribution"), DECIMALS)

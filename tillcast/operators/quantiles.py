@@ -7,6 +7,7 @@ third.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Hashable, Mapping, Sequence
 from typing import NamedTuple, TypeVar
 
@@ -89,14 +90,11 @@ def _later_pass(rows: DataFrame, spans: Sequence[_Range]) -> dict[_Range, pd.Dat
     """Cells of equal width in each range. The ranges of one expression never overlap."""
     if not spans:
         return {}
-    expressions = sorted({span.value for span in spans})
-    cases = " ".join(
-        f"WHEN place = {expressions.index(span.value)} "
-        f"AND value >= {span.low!r}D AND value <= {span.high!r}D THEN {number}"
-        for number, span in enumerate(spans)
-    )
-    values = rows.selectExpr(f"posexplode(array({', '.join(expressions)})) AS (place, value)")
-    values = values.selectExpr(f"CASE {cases} END AS span", "value")
+    cases = defaultdict(str)
+    for number, (value, low, high) in enumerate(spans):
+        cases[value] += f"WHEN {value} >= {low!r}D AND {value} <= {high!r}D THEN {number} "
+    placed = (f"(CASE {case}END AS span, {value} AS value)" for value, case in cases.items())
+    values = rows.selectExpr(f"inline(array({', '.join(placed)}))")
     lows = ", ".join(f"{span.low!r}D" for span in spans)
     widths = ", ".join(f"{span.high - span.low!r}D" for span in spans)
     share = f"(value - array({lows})[span]) / array({widths})[span]"

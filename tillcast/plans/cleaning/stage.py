@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tillcast.config import Settings
-from tillcast.errors import SettingsError
+from tillcast.errors import MissingInputError, SettingsError
 from tillcast.operators.cleaning.csv_lines import append_exports
 from tillcast.operators.cleaning.profiling import report_lines, split_summary
 from tillcast.operators.cleaning.rules import CleaningRules, clean_sales
@@ -12,6 +12,7 @@ from tillcast.sources.tables import read_input_at, small_table
 from tillcast.sources.workspace import Workspace
 
 CLEANED = "cleaned"
+_RULES = "cleaning_rules.json"
 # The splits are partitions of the cleaned table: each is a Parquet table that can be read on its
 # own, and no row is written twice.
 SPLIT_TABLES = {
@@ -25,13 +26,21 @@ def run(workspace: Workspace, settings: Settings) -> DataFrame:
     """Clean the raw sales and store them with their splits, the rules used and a summary."""
     raw = _raw_sales(workspace, settings)
     rules = CleaningRules.learn(raw, settings.cleaning)
-    rules.save(workspace.spark, workspace.model_path("cleaning_rules.json"))
+    rules.save(workspace.spark, workspace.model_path(_RULES))
     rows = clean_sales(raw, rules, settings.periods)
     cleaned = workspace.save(CLEANED, rows, partition_by=["split", "in_validation"])
     write_summary(workspace, cleaned, settings)
     return cleaned
 
 
+def load_rules(workspace: Workspace) -> CleaningRules:
+    """The fill values and fences that the stage stored; fails if there are none."""
+    rules = CleaningRules.load(workspace.spark, workspace.model_path(_RULES))
+    if rules is None:
+        raise MissingInputError(f"no cleaning rules in {workspace.root}; run 'preprocessing'")
+    return rules
+
+
 def stored_records(workspace: Workspace) -> int | None:
     """The stored cleaned rows; ``None`` unless the table is complete."""
     return workspace.count(CLEANED)

@@ -3,21 +3,56 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillcast.concurrency import together
 from tillcast.config import Settings
+from tillcast.functions.columns import with_figures
 from tillcast.operators.models import attribution, recommendations
 from tillcast.operators.models.boosting import load_ensemble
 from tillcast.operators.models.ensemble import TreeEnsemble
+from tillcast.operators.models.scoring import prediction
+from tillcast.operators.ranking import seeded_sample
+from tillcast.operators.skew import spread
 from tillcast.plans.features.stage import load_matrix
 from tillcast.plans.modelling.training import BOOSTED
+from tillcast.sources import scratch
 from tillcast.sources.tables import small_table
 from tillcast.sources.workspace import Workspace
 
+SAMPLE_SEED = 42
+LOCAL_ROWS = 5
+PAIRED_INPUTS = 6
+
 
 def run(workspace: Workspace, settings: Settings) -> DataFrame:
-    """Explain the boosted model of the training stage on the stored test set."""
-    model = load_ensemble(workspace.spark, workspace.model_path(BOOSTED))
-    return explain(workspace, load_matrix(workspace, settings).where("split = 'test'"), model)
+    """Explain the boosted model of the training stage on the stored test set, a row per input.
+
+    Contributions are computed once. Beside the reports of ``explain``, they give the tables
+    ``contribution_boxes``, ``contribution_dependence`` and ``sample_explanations``.
+    """
+    spark, folder = workspace.spark, workspace.model_path(BOOSTED)
+    model = load_ensemble(spark, folder, settings.boosting.max_nodes)
+    test = load_matrix(workspace, settings).where("split = 'test'").select("row_id", "features")
+    explained = attribution.explain_trees(spread(test, "row_id"), model)
+    explained = scratch.staged(explained.withColumn("predicted", prediction(model)), "explained")
+
+    drawn = seeded_sample(explained, LOCAL_ROWS, SAMPLE_SEED).drop("rank_no")
+    pairs = attribution.dependence(explained, PAIRED_INPUTS)
+    ranking, boxes, *_ = together(
+        spark,
+        lambda: _write_reports(workspace, explained, model),
+        lambda: workspace.save("contribution_boxes", attribution.distribution(explained)),
+        lambda: workspace.save("contribution_dependence", pairs),
+        lambda: workspace.save("sample_explanations", attribution.waterfall(drawn)),
+    )
+    inputs = (
+        ranking.select("feature", "rank_no", "n_rows", "importance")
+        .join(attribution.mean_effects(explained), "feature")
+        .join(boxes.drop("n_rows"), "feature")
+        .withColumn("base_value", F.lit(model.base_value))
+    )
+    return with_figures(inputs, explained.agg(F.avg("predicted").alias("mean_predicted")))
 
 
 def stored_records(workspace: Workspace) -> int | None:
@@ -27,7 +62,12 @@ def stored_records(workspace: Workspace) -> int | None:
 
 def explain(workspace: Workspace, matrix: DataFrame, model: TreeEnsemble) -> DataFrame:
     """Write importances, insights and a report for all rows; return the ten strongest inputs."""
-    summary = attribution.summarise(attribution.explain_trees(matrix, model))
+    ranking = _write_reports(workspace, attribution.explain_trees(matrix, model), model)
+    return ranking.limit(recommendations.TOP_INPUTS)
+
+
+def _write_reports(workspace: Workspace, explained: DataFrame, model: TreeEnsemble) -> DataFrame:
+    summary = attribution.summarise(explained)
     ranking = recommendations.rank_inputs(summary, count=len(model.inputs))
     ranking = ranking.select("feature", "rank_no", *summary.columns[1:])
     ranked = sorted(ranking.collect(), key=lambda row: row.rank_no)
@@ -52,4 +92,4 @@ def explain(workspace: Workspace, matrix: DataFrame, model: TreeEnsemble) -> Dat
         "top_features": {row.feature: row.importance for row in top},
     }
     workspace.report_json("explainability", report)
-    return strongest
+    return everything

@@ -17,16 +17,9 @@ SCALER = "scaler.json"
 
 
 def run(workspace: Workspace, settings: Settings) -> DataFrame:
-    """Store the features, partitioned by split, with the codes and the scaling behind them.
-
-    Without a holiday calendar in the settings, the federal holidays of the United States apply.
-    """
+    """Store the features, partitioned by split, with the codes and the scaling behind them."""
     spark, cleaned = workspace.spark, workspace.load(CLEANED)
-    if settings.paths.holidays:
-        holidays = read_input_at(spark, settings.paths.holidays, "holiday_calendar")
-    else:
-        holidays = calendar_from_rules(us_federal_rules(spark), cleaned)
-
+    holidays = load_holidays(cleaned, settings)
     rows, vocabulary, scaler = build_features(cleaned, holidays, settings.features)
     vocabulary.save(workspace.model_path(VOCABULARY))
     scaler.save(spark, workspace.model_path(SCALER))
@@ -34,6 +27,14 @@ def run(workspace: Workspace, settings: Settings) -> DataFrame:
     return workspace.save(FEATURES, rows, partition_by=["split"])
 
 
+def load_holidays(sales: DataFrame, settings: Settings) -> DataFrame:
+    """The calendar in the settings, or else the federal holidays of the United States."""
+    spark = sales.sparkSession
+    if settings.paths.holidays:
+        return read_input_at(spark, settings.paths.holidays, "holiday_calendar")
+    return calendar_from_rules(us_federal_rules(spark), sales)
+
+
 def stored_records(workspace: Workspace) -> int | None:
     """The stored feature rows, validation rows twice; ``None`` unless the table is complete."""
     return workspace.count(FEATURES)

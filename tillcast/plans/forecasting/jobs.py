@@ -5,16 +5,28 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.config import DEFAULTS, Settings
+from tillcast.config import DEFAULTS, Forecasting, Settings
+from tillcast.functions.columns import with_figures
 from tillcast.functions.dates import dated_in
 from tillcast.operators.forecasting import changing_trend, issued, seasonal_index
-from tillcast.operators.forecasting.daily import daily_demand, days_after, each_day
+from tillcast.operators.forecasting.daily import (
+    daily_demand,
+    days_after,
+    each_day,
+    summarise_forecast,
+    with_scenarios,
+)
+from tillcast.plans.cleaning.stage import CLEANED
+from tillcast.plans.modelling import training
+from tillcast.plans.workflow.stages import stored_or_built
 from tillcast.schema import SERIES
 from tillcast.sources import scratch
-from tillcast.sources.tables import read_input, read_sales, save_table
+from tillcast.sources.tables import load_table, read_input, read_sales, save_table
 from tillcast.sources.workspace import Workspace
 
 _BAND = ("yhat", "yhat_lower", "yhat_upper")
+_SERIES_MODELS = "series_indices"
+_QUARTER_AHEAD = (90, 80)
 
 
 def series_seasonal_fit(
@@ -23,8 +35,29 @@ def series_seasonal_fit(
     """Fit and save a trend with weekday and month indices for every product and region."""
     days = _demand(spark, data_dir, SERIES, settings.periods.train)
     models = seasonal_index.fit(days, SERIES, settings.periods.first_date)
-    folder = Workspace.open(spark, output_dir).model_path("series_indices")
-    return save_table(models, folder).drop("last_date")
+    folder = Workspace.open(spark, output_dir).model_path(_SERIES_MODELS)
+    return save_table(models, folder).drop("origin", "last_date")
+
+
+def saved_series_outlook(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    first_day: date | None = None,
+) -> DataFrame:
+    """Forecast every product and region from the saved fits alone, and summarise each forecast.
+
+    It starts on ``first_day``, by default the day after the fitting period. ``output_dir`` is that
+    of ``series_seasonal_fit``, which is run first only if none is given.
+    """
+    workspace = Workspace.open(spark, output_dir)
+    if output_dir is None:
+        series_seasonal_fit(spark, data_dir, workspace.root, settings)
+    models = load_table(spark, workspace.model_path(_SERIES_MODELS))
+    eve = (first_day or settings.periods.test_start) - timedelta(days=1)
+    future = models.select("*", days_after(eve, settings.forecasting.horizon_days))
+    return summarise_forecast(seasonal_index.predict(future), SERIES, decimals=6).drop("n_days")
 
 
 def series_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -32,7 +65,7 @@ def series_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEF
     origin = settings.periods.first_date
     days = _demand(spark, data_dir, SERIES, settings.periods.study)
     models = scratch.checkpointed(seasonal_index.fit(days, SERIES, origin))
-    return seasonal_index.forecast(models, SERIES, origin, settings.forecasting)
+    return seasonal_index.forecast(models, SERIES, settings.forecasting)
 
 
 def series_backtest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -63,6 +96,41 @@ def demand_outlook(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return changing_trend.outlook(days, settings.forecasting)
 
 
+def forecast_from_saved_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    requests: Sequence[tuple[int, int]] | None = None,
+) -> DataFrame:
+    """Forecast total demand after the last cleaned sale with the trained forecaster, unrefitted.
+
+    Each request is a horizon in days and a band level; by default those of the settings, and a
+    quarter at 80 percent. A request's summary is repeated on each of its days.
+    """
+    usual = (settings.forecasting.horizon_days, settings.forecasting.band_level)
+    checked = [Forecasting(*request) for request in requests or (usual, _QUARTER_AHEAD)]
+    pairs = {f"({r.horizon_days} AS horizon_days, {r.band_level} AS level_pct)" for r in checked}
+    workspace = stored_or_built("feature_engineering", spark, data_dir, output_dir, settings)
+    if output_dir is None:
+        training.train_seasonal(workspace, settings)
+    model = load_table(spark, workspace.model_path(training.SEASONAL))
+    latest = workspace.load(CLEANED).selectExpr("max(sale_date) AS latest_date")
+
+    request = ["horizon_days", "level_pct"]
+    future = (
+        with_figures(model, latest)
+        .selectExpr("* EXCEPT (band_level)", f"inline(array({', '.join(sorted(pairs))}))")
+        .selectExpr(
+            "*",
+            "level_pct AS band_level",
+            "explode(sequence(latest_date + 1, latest_date + horizon_days)) AS ds",
+        )
+    )
+    days = scratch.checkpointed(changing_trend.predict(future).select(*request, "ds", *_BAND))
+    return with_scenarios(days).join(summarise_forecast(days, request).drop("n_days"), request)
+
+
 def product_demand_forecasts(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -1,21 +1,23 @@
-"""Jobs that write sales documents, or search ``vector_docs`` for ``analyst_questions``."""
+"""Jobs that write sales documents and keep them as a store, or search it or ``vector_docs``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillcast.config import DEFAULTS, Settings
 from tillcast.errors import SettingsError
 from tillcast.operators.retrieval import answers, documents, lexical
 from tillcast.operators.retrieval.cell_index import CellIndex
-from tillcast.operators.retrieval.encoders import SentenceModel
+from tillcast.operators.retrieval.encoders import Encoder, SentenceModel
 from tillcast.operators.retrieval.neighbours import nearest, with_usable_embedding
-from tillcast.plans.workflow.stages import run_through
-from tillcast.schema import TABLES, ddl
+from tillcast.plans.retrieval import accuracy, stage
+from tillcast.plans.retrieval.store import STORE, SalesStore
+from tillcast.plans.updates.current import current_sales
+from tillcast.plans.workflow.stages import run_through, stored_or_built
+from tillcast.schema import FILTERS, TABLES, ddl
 from tillcast.sources import files
-from tillcast.sources.tables import input_path, read_input, read_sales, small_table
+from tillcast.sources.tables import input_path, read_input, read_sales, small_table, version_of
 from tillcast.sources.workspace import Workspace
 
-FILTERS = ("year", "region", "category", "brand", "sku")
-
 
 def build_retrieval_store(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
@@ -24,6 +26,74 @@ def build_retrieval_store(
     return run_through("rag", Workspace.open(spark, output_dir), data_dir, settings)
 
 
+def ask_sales_store(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Answer questions from the store of sales summaries, within their filters, also as JSON.
+
+    Without a store in ``output_dir``, every question gets the fallback answer.
+    """
+    workspace = stored_or_built("rag", spark, data_dir, output_dir, settings)
+    questions = read_input(spark, data_dir, "analyst_questions")
+    if workspace.versioned(STORE).exists:
+        store = SalesStore.open(workspace, settings.retrieval)
+        asked = store.encoded(questions)
+        asked, hits = store.with_candidates(asked), store.search(asked, settings.retrieval.top_k)
+    else:
+        nothing = {"embedding": F.lit(None).cast("array<float>"), "n_candidates": F.expr("0L")}
+        asked = questions.withColumns(nothing)
+        hit = "question_id long, rank_no int, doc_id long, distance double, content string"
+        hits = small_table(spark, [], hit)
+    replies = answers.build_prompts(asked, hits).selectExpr(
+        "question_id",
+        "n_candidates",
+        "embedding AS question_vector",
+        "hits.content AS contents",
+        "hits.distance AS distances",
+        "sources",
+        "prompt",
+        "fallback",
+    )
+    return _published(workspace, "store_replies", replies)
+
+
+def standard_question_trial(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """List what the store retrieves for five everyday business questions, also as JSON."""
+    workspace = stored_or_built("rag", spark, data_dir, output_dir, settings)
+    store = SalesStore.open(workspace, settings.retrieval)
+    asked = store.encoded(stage.as_questions(workspace, stage.STANDARD_QUESTIONS))
+    found = store.search(asked, settings.retrieval.top_k).join(asked, "question_id")
+    columns = ("int(question_id) AS question_no", "rank_no", "question", "doc_scope", "content")
+    return _published(workspace, "standard_questions", found.selectExpr(*columns))
+
+
+def store_retrieval_accuracy(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    encoder: Encoder | None = None,
+) -> DataFrame:
+    """Measure per scope how often the store, and plain weighted terms, find the right document."""
+    workspace = stored_or_built("rag", spark, data_dir, output_dir, settings)
+    store = SalesStore.open(workspace, settings.retrieval, encoder)
+    questions = read_input(spark, data_dir, "store_questions")
+    graded = accuracy.graded_questions(store, questions, settings.retrieval.top_k)
+    return accuracy.hit_rates(workspace.save("graded_questions", graded))
+
+
+def refresh_retrieval_store(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Bring the store up to date with the weekly drops, encoding only texts that have changed."""
+    workspace = stored_or_built("rag", spark, data_dir, output_dir, settings)
+    store = SalesStore.open(workspace, settings.retrieval)
+    sales = current_sales(workspace, data_dir, settings.periods.first_date)
+    return store.replace_documents(documents.all_documents(sales.where("outlier_in IS NULL")))
+
+
 def total_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the overall and the yearly sales totals as sentences."""
     amounts = documents.dated_amounts(read_sales(spark, data_dir))
@@ -86,11 +156,15 @@ def nearest_documents(
 def nearest_documents_approx(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Index the store by cell, and search only the cells that lie near each question."""
+    """Search only the cells of the store that lie near each question.
+
+    The index is kept in ``output_dir`` and reused until the store or the settings change.
+    """
     questions, store = _embedded(spark, data_dir, settings)
     folder = Workspace.open(spark, output_dir).table_path("cell_index")
-    k = settings.retrieval.top_k
-    return CellIndex.build(store, questions, k, folder).nearest(questions, k)
+    version = version_of(spark, input_path(data_dir, "vector_docs"))
+    index = CellIndex.up_to_date(store, questions, settings.retrieval, folder, version)
+    return index.nearest(questions, settings.retrieval.top_k)
 
 
 def filtered_retrieval(
@@ -110,9 +184,7 @@ def answer_questions(
     Without a store, every question gets the fallback answer.
     """
     workspace = Workspace.open(spark, output_dir)
-    prompts = workspace.save("prompts", _prompts(spark, data_dir, settings))
-    workspace.report_rows("prompts", prompts)
-    return prompts
+    return _published(workspace, "prompts", _prompts(spark, data_dir, settings))
 
 
 def generate_answers(
@@ -125,10 +197,19 @@ def generate_answers(
     """Send each question with its context to a language model and store answer, sources, failure.
 
     The model is the endpoint in the ``answering`` settings, or any function from prompt to text.
+    Questions that already have an answer in ``output_dir`` are not asked again.
     """
     model = model or answers.ChatEndpoint(settings.answering)
-    generated = answers.generate(_prompts(spark, data_dir, settings), model, settings.answering)
-    return Workspace.open(spark, output_dir).save("answers", generated)
+    table = Workspace.open(spark, output_dir).versioned("answers")
+    prompts = _prompts(spark, data_dir, settings)
+    return answers.generate_missing(prompts, table, model, settings.answering)
+
+
+def _published(workspace: Workspace, name: str, rows: DataFrame) -> DataFrame:
+    """Store rows as a table and as a report in JSON."""
+    stored = workspace.save(name, rows)
+    workspace.report_rows(name, stored)
+    return stored
 
 
 def _embedded(spark: SparkSession, data_dir: str, settings: Settings) -> list[DataFrame]:
@@ -150,4 +231,5 @@ def _prompts(spark: SparkSession, data_dir: str, settings: Settings) -> DataFram
         k,
         carry=["content"],
     )
-    return answers.build_prompts(questions, hits).drop("question")
+    texts = questions.select("question_id", "question")
+    return answers.build_prompts(texts, hits).drop("question", "hits")
