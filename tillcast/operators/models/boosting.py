@@ -156,10 +156,11 @@ def _trial(
     """Trees fitted without the held-back rows, and the errors on those until patience ends.
 
     Spark ML cannot add trees to a model, so the fit is repeated with more until the errors have
-    stopped falling. The trees are seeded, and a longer fit begins with those of a shorter one.
+    stopped falling. The trees are seeded, and a longer fit begins with those of a shorter one, so
+    the first guess, which grows with the rows, affects only the time.
     """
     fitted, watched = rows.where("NOT held_back"), rows.where("held_back")
-    n_trees = 4 * settings.patience
+    n_trees = math.ceil(settings.patience * (1 + (fitted.count() / 1500) ** 0.4))
     while True:
         trees = _grown(fitted, settings, min(n_trees, max_rounds))
         errors = _errors(trees, watched)
