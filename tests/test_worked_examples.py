@@ -8,7 +8,8 @@ from tests.rows import column, day, land, sales, table
 from tillcast.catalog import JOBS
 from tillcast.operators.cleaning.profiling import report_lines
 from tillcast.operators.features.history import with_rolling
-from tillcast.operators.forecasting.issued import summarise_runs
+from tillcast.operators.forecasting.issued import compare_models, summarise_runs
+from tillcast.sources.tables import small_table
 
 DOCUMENTS = {
     "total_documents": [
@@ -72,3 +73,17 @@ def test_summary_of_a_forecast_with_ties_repeats_and_gaps(spark):
     log = table(spark, "forecast_log", [run | {"ds": day(n), "yhat": yhat} for n, yhat in values])
     [summary] = summarise_runs(log).collect()
     assert summary[3:] == (5, 50, 10, day(1), 12, day(0), 8, 25, "growing")
+
+
+def test_models_are_compared_on_their_shared_days_only(spark):
+    pairs = [("seasonal", 0, 10, 10.0), ("seasonal", 1, 20, 26.0), ("seasonal", 2, 30, 99.0)]
+    pairs += [("boosted", 0, 10, 14.0), ("boosted", 1, 20, 16.0)]
+    rows = small_table(
+        spark,
+        [("tea", model, day(n), actual, predicted) for model, n, actual, predicted in pairs],
+        "sku string, model_name string, ds date, actual long, predicted double",
+    )
+    found = {row.metric: row for row in compare_models(rows).collect()}
+    assert found["mae"][2:] == (2, 3, 4, "seasonal")
+    assert found["rmse"][2:] == (2, pytest.approx(18**0.5), 4, "boosted")
+    assert found["mape"][2:] == (2, pytest.approx(15), pytest.approx(30), "seasonal")
