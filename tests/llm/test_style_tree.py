@@ -23,6 +23,7 @@ MARKUP = {
     "<header>Site</header><div>Teaser</div><article><header><h1>Title</h1></header>"
     "<p>See <a href=x>this</a>.<p>Twice<p>Twice<section id=comments><article>First!</article>"
     "</section></article><div role=contentinfo>Legal</div>": "Title\nSee this.\nTwice\nTwice",
+    "<form><div><article>story</article></div><aside><article>ad</article></aside></form>": "story",
     "<div>" * 3_000 + "deep": "deep",
     "<p>many" * 50_000: "\n".join(["many"] * 50_000),
 }

@@ -50,6 +50,7 @@ class Node:
     key: int
     parent: int
     role: int
+    is_wrapped: bool = False
     children: Counter = field(default_factory=Counter)
 
     @property
@@ -161,7 +162,11 @@ class _PageParser(HTMLParser):
         if tag in _PARAGRAPHS and not names:
             return outer
         key = digest(f"{label} {parent.children[label]}", parent.key)
-        self.nodes.append(Node(key, outer, _role(parent.role, {tag, *names}, tag)))
+        # Some sites wrap their whole page in a form, which must not hide a declared article.
+        is_wrapped = parent.is_wrapped or tag == "form" and parent.role != FURNITURE
+        is_wrapped = is_wrapped and (tag == "form" or _FURNITURE.isdisjoint([tag, *names]))
+        inherited = UNMARKED if is_wrapped and tag == "article" else parent.role
+        self.nodes.append(Node(key, outer, _role(inherited, {tag, *names}, tag), is_wrapped))
         return len(self.nodes) - 1
 
 
