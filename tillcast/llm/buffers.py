@@ -1,6 +1,7 @@
 """NumPy views of Arrow batches, for operators that work on the bytes of many texts at once."""
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +56,12 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def runs_of(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
+    """First and end row of runs that each span about ``size`` of these offsets."""
+    _, firsts = np.unique(offsets[:-1] // size, return_index=True)
+    return pairwise([*firsts.tolist(), len(offsets) - 1])
+
+
 def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     """``arange(start, start + length)`` for every pair, end to end."""
     offsets = offsets_of(lengths)

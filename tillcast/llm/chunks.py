@@ -1,11 +1,12 @@
 """Cutting texts into words that a tokenizer encodes independently of each other."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-from tillcast.llm.buffers import binary_array, flat_bytes
+from tillcast.llm.buffers import binary_array, flat_bytes, runs_of
 
 # Whether two bytes of UTF-8 may be the end of a white-space character; U+3000 is the last one.
 _ENDS_SPACE = np.zeros((256, 256), bool)
@@ -36,6 +37,13 @@ class Chunks:
         coded = binary_array(data, cuts).dictionary_encode()
         return cls(coded.dictionary, coded.indices, np.searchsorted(cuts, offsets))
 
+    def pieces(self, size: int) -> Iterator[tuple[slice, "Chunks"]]:
+        """Runs of texts with about ``size`` chunks each, which share the table."""
+        for first, end in runs_of(self.bounds, size):
+            bounds = self.bounds[first : end + 1]
+            codes = self.codes[bounds[0] : bounds[-1]]
+            yield slice(first, end), Chunks(self.distinct, codes, bounds - bounds[0])
+
     def joined(self, values: pa.Array) -> pa.Array:
         """Per text, the binary values of its chunks end to end, given one for each distinct."""
         data, offsets = flat_bytes(values.take(self.codes))

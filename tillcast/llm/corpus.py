@@ -6,6 +6,18 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]"
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(rows: DataFrame) -> None:
+    """Have the session hand texts to Python in small batches, unless it has a limit of its own.
+
+    A batch is copied several times outside the heap, which Spark's default does not allow for.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, "4m")
+
 
 def text_or_empty(column: str = "text") -> Column:
     """A text column with null read as the empty text."""

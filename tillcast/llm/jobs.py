@@ -43,11 +43,11 @@ def standard_mix(docs: DataFrame) -> mixing.Mix:
 def piece_round_trip(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's SentencePiece ``ids``, with digests of them and of their decoded text."""
     model = PieceModel(docs.sparkSession, tokenizer_file(PIECE_MODEL, tokenizer_dir))
-    return model.encode(docs).select(
+    return model.encode(docs, decode=True).select(
         "doc_id",
         F.expr(f"length(ids) DIV {TOKEN_ID.itemsize}").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(model.decoded("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
     )
 

@@ -19,6 +19,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,6 +33,7 @@ from tillcast.llm.chunks import Chunks
 
 _MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
 _LISTS = "block string, bucket int, packed binary"
+_WORDS_AT_ONCE = 2**17
 
 
 class PieceModel:
@@ -43,7 +45,11 @@ class PieceModel:
         self._content = spark.sparkContext.broadcast(content)
 
     def encode(
-        self, docs: DataFrame, block_bytes: int = 16 * 2**20, buckets: int | None = None
+        self,
+        docs: DataFrame,
+        block_bytes: int = 16 * 2**20,
+        buckets: int | None = None,
+        decode: bool = False,
     ) -> DataFrame:
         """``doc_id`` and ``ids`` for every row of ``docs``, exactly as the library encodes it.
 
@@ -51,8 +57,10 @@ class PieceModel:
         null or empty text has just these two. Texts of any length are encoded whole. Repeated
         rows and null ids each keep their row, other columns are ignored, and no documents give
         no rows. A task holds the distinct words of one of the ``buckets``, by default as many as
-        there are shuffle partitions.
+        there are shuffle partitions. With ``decode``, the column ``decoded`` is added on the way,
+        which spares a round trip a second Python worker.
         """
+        corpus.bound_batches(docs)
         tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         buckets = buckets or tasks
         texts = docs.select(F.col("doc_id").cast("long"), corpus.text_or_empty().alias("text"))
@@ -71,9 +79,11 @@ class PieceModel:
             .sortWithinPartitions("bucket")
             .mapInArrow(partial(_answers, model=self._content), _LISTS)
         )
-        join = partial(_joined_back, model=self._content, buckets=buckets)
-        paired = blocks.groupBy("block").cogroup(answers.groupBy("block"))
-        return paired.applyInArrow(lambda own, lists: join(own, lists), "doc_id long, ids binary")
+        answered = answers.groupBy("block").agg(F.collect_set(F.struct("bucket", "packed")))
+        return blocks.join(answered, "block", "left").mapInArrow(
+            partial(_joined_back, model=self._content, buckets=buckets, decode=decode),
+            "doc_id long, ids binary" + ", decoded string" * decode,
+        )
 
     def decoded(self, ids: Column | str) -> Column:
         """The text that the library decodes from ``ids`` as ``encode`` gives them; null if null."""
@@ -82,12 +92,7 @@ class PieceModel:
         @F.arrow_udf("string")
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             processor = SentencePieceProcessor(model_proto=model.value)
-
-            def text(packed: pa.Scalar) -> str:
-                return processor.decode(np.frombuffer(packed.as_py(), TOKEN_ID).tolist()) or ""
-
-            for batch in batches:
-                yield pa.array((text(row) if row.is_valid else None for row in batch), pa.string())
+            return (_decoded(batch, processor) for batch in batches)
 
         return decode(ids)
 
@@ -170,16 +175,31 @@ def _answers(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[pa
             yield _list_row(block.as_py(), current, ids)
 
 
-def _joined_back(block: pa.Table, lists: pa.Table, model: Broadcast, buckets: int) -> pa.Table:
-    """The documents of a block. Several rows under one name are copies of each other."""
+def _joined_back(
+    batches: Iterator[pa.RecordBatch], model: Broadcast, buckets: int, decode: bool
+) -> Iterator[pa.RecordBatch]:
     processor = SentencePieceProcessor(model_proto=model.value)
-    chunks = Chunks.of(buffers.unpack_strings(block["texts"][0].as_py()), b" ")
-    answers = dict(zip(lists["bucket"].to_pylist(), lists["packed"].to_pylist(), strict=True))
-    word_ids = pa.array([], pa.binary())
-    if dealt := _dealt(chunks.distinct, buckets):
-        as_dealt = pa.concat_arrays([buffers.unpack_strings(answers[bucket]) for bucket in dealt])
-        word_ids = as_dealt.take(np.argsort(np.concatenate(list(dealt.values()))))
     begin, end = (np.array(i, TOKEN_ID).tobytes() for i in (processor.bos_id(), processor.eos_id()))
-    ids = pa.array((begin + row.as_py() + end for row in chunks.joined(word_ids)), pa.binary())
-    documents = pa.table({"doc_id": block["doc_ids"][0].values, "ids": ids})
-    return pa.concat_tables([documents] * block.num_rows)
+    for batch in batches:
+        for _, doc_ids, texts, lists in zip(*batch.columns, strict=True):
+            block = Chunks.of(buffers.unpack_strings(texts.as_py()), b" ")
+            word_ids = _in_word_order(lists.as_py(), _dealt(block.distinct, buckets))
+            for rows, chunks in block.pieces(_WORDS_AT_ONCE):
+                ids = pc.binary_join_element_wise(begin, chunks.joined(word_ids), end, b"")
+                decoded = {"decoded": _decoded(ids, processor)} if decode else {}
+                yield pa.record_batch({"doc_id": doc_ids.values[rows], "ids": ids, **decoded})
+
+
+def _in_word_order(lists: list[dict] | None, dealt: dict[int, np.ndarray]) -> pa.Array:
+    if not dealt:
+        return pa.array([], pa.binary())
+    answers = {answer["bucket"]: answer["packed"] for answer in lists}
+    as_dealt = pa.concat_arrays([buffers.unpack_strings(answers[bucket]) for bucket in dealt])
+    return as_dealt.take(np.argsort(np.concatenate(list(dealt.values()))))
+
+
+def _decoded(ids: pa.Array, processor: SentencePieceProcessor) -> pa.Array:
+    def text(packed: pa.Scalar) -> str:
+        return processor.decode(np.frombuffer(packed.as_py(), TOKEN_ID).tolist()) or ""
+
+    return pa.array((text(row) if row.is_valid else None for row in ids), pa.string())

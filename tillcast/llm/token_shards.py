@@ -18,7 +18,7 @@ count, so a lost executor leaves at most a file that nobody reads.
 import uuid
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import chain, pairwise
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -135,8 +135,7 @@ def _read_shards(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.
     for shard in chain.from_iterable(batch.to_pylist() for batch in batches):
         with task_files.open_input(f"{folder}/{shard['file']}") as file:
             reader = ShardReader(file)
-            _, firsts = np.unique(reader.offsets[:-1] // _TOKENS_AT_ONCE, return_index=True)
-            for first, end in pairwise([*firsts, len(reader.doc_ids)]):
+            for first, end in buffers.runs_of(reader.offsets, _TOKENS_AT_ONCE):
                 offsets = reader.offsets[first : end + 1]
                 ids = reader.ids(offsets[0], offsets[-1]).astype(TOKEN_ID)
                 yield pa.record_batch(
