@@ -43,6 +43,7 @@ def dedup_lines(
     """
     if not 0.1 <= threshold <= 1:
         raise ValueError(f"threshold must be from 0.1 to 1, not {threshold}")
+    corpus.bound_batches(docs)
     ratio = Fraction(threshold).limit_denominator(10_000)
     texts = docs.select(*_document_key(), corpus.text_or_empty()).toDF(*DOCUMENT, "text")
     sketches = sketch_lines(texts, ratio, shard_postings)
@@ -67,7 +68,7 @@ def _matched_lines(texts: DataFrame, join: LineJoin, threshold: Fraction) -> Dat
     matches, quota = [], 1
     undecided = None
     while undecided is None or not undecided.isEmpty():
-        pairs = scratch.staged(join.candidates(quota, undecided), "pairs")
+        pairs = join.candidates(quota, undecided)
         matches.append(scratch.staged(_verified(texts, pairs, threshold), "matches"))
         unfinished = pairs.where("has_more").select(*LINE)
         if undecided is None:

@@ -12,7 +12,7 @@ and the postings of a word that too many lines have are split into shards.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -25,6 +25,7 @@ from tillcast.llm import buffers
 from tillcast.llm.line_sketches import LINE, signature_words
 from tillcast.llm.shipping import broadcast_object
 from tillcast.operators import skew
+from tillcast.sources import scratch
 
 EARLIER = [f"earlier_{name}" for name in LINE]
 
@@ -80,7 +81,7 @@ class LineJoin:
         return self._common.join(F.broadcast(self._split), "word", "semi").select(*LINE)
 
     def candidates(self, quota: int, lines: DataFrame | None = None) -> DataFrame:
-        """Pairs of a ``LINE`` and an ``EARLIER`` one that pass all filters.
+        """Stored pairs of a ``LINE`` and an ``EARLIER`` one that pass all filters.
 
         Under each word a line takes the first ``quota``, and ``has_more`` says that it stopped
         there. Given ``lines``, only these are searched for, but in all shards.
@@ -88,24 +89,28 @@ class LineJoin:
         post = partial(_bundles, layout=self._layout, threshold=self._threshold)
         sketches = self._sketches.drop("is_guest", "n_common")
         if lines is None:
-            bundles = sketches.mapInArrow(partial(post, asks=True), _BUNDLES)
-        else:
-            askers = skew.lookup(sketches, lines, LINE, "semi")
-            wanted = partial(post, asks=False, wanted=_word_slots(askers))
-            bundles = sketches.mapInArrow(wanted, _BUNDLES).union(
-                askers.mapInArrow(partial(post, asks=True, every_shard=True), _BUNDLES)
-            )
+            # Classes never meet, so their postings need not be on disk all at once.
+            halves = (sketches.where(f"size_class {test}") for test in ("= 0", "> 0"))
+            bundles = (half.mapInArrow(partial(post, asks=True), _BUNDLES) for half in halves)
+            return reduce(DataFrame.union, (self._searched(half, quota) for half in bundles))
+        askers = scratch.staged(skew.lookup(sketches, lines, LINE, "semi"), "askers")
+        wanted = partial(post, asks=False, wanted=_word_slots(askers))
+        asking = askers.mapInArrow(partial(post, asks=True, every_shard=True), _BUNDLES)
+        return self._searched(sketches.mapInArrow(wanted, _BUNDLES).union(asking), quota)
+
+    def _searched(self, bundles: DataFrame, quota: int) -> DataFrame:
         search = partial(_search_bucket, threshold=self._threshold, quota=quota)
         pairs = bundles.groupBy("size_class", "bucket").applyInArrow(
             lambda bucket: search(bucket), _PAIRS
         )
-        return pairs.groupBy(*LINE, *EARLIER).agg(F.max("has_more").alias("has_more"))
+        distinct = pairs.groupBy(*LINE, *EARLIER).agg(F.max("has_more").alias("has_more"))
+        return scratch.staged(distinct, "pairs")
 
 
 def _word_slots(sketches: DataFrame) -> Broadcast:
-    """A table of fixed size that is true for the prefix words of these lines, and few others."""
-    words = sketches.select(F.explode("prefix").alias("word"))
-    slots = words.select(F.pmod("word", F.lit(_WORD_SLOTS))).distinct().toArrow()
+    """A table of fixed size that is true for the words and classes of these lines, and few more."""
+    words = sketches.select(F.explode("prefix").alias("word"), "size_class")
+    slots = words.selectExpr(f"pmod(word ^ size_class, {_WORD_SLOTS})").distinct().toArrow()
     is_used = np.zeros(_WORD_SLOTS, bool)
     is_used[slots[0].to_numpy()] = True
     return sketches.sparkSession.sparkContext.broadcast(is_used)
@@ -140,7 +145,7 @@ def _bundles(
             sketches = batch.filter(classes == size_class)
             owners, words, reaches = _prefix_words(sketches, threshold)
             if wanted is not None:
-                kept = wanted.value[words % _WORD_SLOTS]
+                kept = wanted.value[(words ^ size_class) % _WORD_SLOTS]
                 owners, words, reaches = owners[kept], words[kept], reaches[kept]
             lines = _line_records(sketches, size_class, asks)
             shards = layout.value.shards_of(words)
