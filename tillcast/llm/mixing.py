@@ -136,9 +136,11 @@ def mix_sources(docs: DataFrame, weight: Column, recipe: Recipe = Recipe()) -> M
     blocks = spans.where("opens_block AND target > 0")
 
     seats = _seats(blocks, round(total / block_words), recipe.shard_blocks)
-    chosen = _in_seeded_order(blocks, recipe.seed).join(seats, ["source_no", "turn"], "semi")
+    # Block numbers compress so well that Spark would take far too many for a broadcast.
+    drawn = _in_seeded_order(blocks, recipe.seed)
+    chosen = drawn.join(seats.hint("merge"), ["source_no", "turn"], "semi")
     taken = (
-        spans.join(chosen, ["source_no", "block"], "semi")
+        spans.join(chosen.hint("merge"), ["source_no", "block"], "semi")
         .groupBy("source_no", "start", "size")
         .agg(
             F.sum("n_words").alias("taken"),
