@@ -6,10 +6,12 @@ fail ask again for more, until each has a match or has seen all its candidates.
 copies thus costs about one pair per line, not all its pairs.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.llm import corpus
@@ -19,6 +21,7 @@ from tillcast.operators import ranking, skew
 from tillcast.sources import scratch
 
 _QUOTA_GROWTH = 128
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def dedup_lines(
@@ -48,12 +51,24 @@ def dedup_lines(
     texts = docs.select(*_document_key(), corpus.text_or_empty()).toDF(*DOCUMENT, "text")
     sketches = sketch_lines(texts, ratio, shard_postings)
     firsts = ranking.top_ranked_per(sketches, ["digest", "size_class"], 1, *LINE)
-    firsts = scratch.staged(firsts.drop("digest", "rank_no"), "sketches")
-    matched = _matched_lines(texts, LineJoin(firsts, ratio, shard_postings), ratio)
+    with _releasing_shuffles(docs.sparkSession):
+        firsts = scratch.staged(firsts.drop("digest", "rank_no"), "sketches")
+        matched = _matched_lines(texts, LineJoin(firsts, ratio, shard_postings), ratio)
     kept = firsts.where("NOT is_guest").select(*LINE).join(matched, LINE, "anti")
     return _rewritten(docs, _by_document(kept), count_column, drop_emptied)
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a step's shuffle once its result is stored, not at some later collection."""
+    before = spark.conf.get(_CLEANUP_SETTING)
+    spark.conf.set(_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEANUP_SETTING, before)
+
+
 def _document_key() -> list[Column]:
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
     return [doc, F.hash(corpus.text_or_empty())]
