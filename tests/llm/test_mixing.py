@@ -69,6 +69,25 @@ def test_choice_does_not_depend_on_partitions_or_joins(spark, mix, large_data):
     assert texts.rows_of(again.report()) == texts.rows_of(mix.report())
 
 
+def test_targets_of_many_sources_equal_resharing_the_excess(spark, many_partitions):
+    sizes = {f"site{number:03}": 20 + number * 37 % 300 for number in range(200)}
+    weights = {source: (0.3, 0.1, 0.2)[number % 3] for number, source in enumerate(sizes)}
+    full = {}
+    while True:
+        left = 1.5 * sum(sizes.values()) - sum(full.values())
+        level = left / sum(weight for source, weight in weights.items() if source not in full)
+        targets = {source: full.get(source, weight * level) for source, weight in weights.items()}
+        if not (over := [source for source in sizes if targets[source] > 2 * sizes[source]]):
+            break
+        full |= {source: 2 * sizes[source] for source in over}
+
+    rows = [(i, texts.prose(i, n), "en", source) for i, (source, n) in enumerate(sizes.items())]
+    mixed = mix_sources(texts.documents(spark, rows), repeating_weights(0.3, 0.1, 0.2), RECIPE)
+    report = mixed.report().collect()
+    assert {row.source: row.target for row in report} == pytest.approx(targets)
+    assert all(abs(row.taken - row.target) <= mixed.block_words for row in report)
+
+
 def test_unweighted_sources_give_nothing_and_long_texts_are_cut(spark):
     rows = [(1, texts.prose(1, 60_000), "en", "books"), (2, texts.prose(2, 20_000), "en", "spam")]
     mixed = mix_sources(texts.documents(spark, rows), named_weights({"books": 1}), Recipe(0.5))

@@ -6,13 +6,14 @@ target / 1, target / 3, target / 5, ... and consecutive seats form a shard. Ever
 has whole-number quotas, and every run of shards from the first is itself a fair apportionment.
 A source then fills its seats with blocks in seeded order, finishing one epoch before the next.
 
-Only the table of sources, one row each, is ever sorted in a single task.
+All positions and ranks come from prefix scans, so neither a large source nor a long list of
+sources is ever sorted in a single task.
 """
 
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm import corpus
@@ -153,25 +154,26 @@ def mix_sources(docs: DataFrame, weight: Column, recipe: Recipe = Recipe()) -> M
 
 def _targets(sized: DataFrame, weight: Column, recipe: Recipe) -> DataFrame:
     """Sources fill up in the order of capacity per weight, and the rest share one level."""
-    by_name = Window.orderBy(F.asc_nulls_last("source"))
-    sources = (
-        sized.groupBy("label", "source")
-        .agg(F.sum("size").alias("source_size"))
-        .withColumn("source_no", F.row_number().over(by_name) - 1)
-        .withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
-        .withColumn("capacity", F.col("source_size") * float(recipe.max_epochs))
+    sizes = sized.groupBy("label", "source").agg(F.sum("size").alias("source_size"))
+    numbered = with_preceding(
+        scratch.staged(sizes, "sources"), [], [F.asc_nulls_last("source")], {"source_no": F.lit(1)}
     )
-    everything = Window.partitionBy()
-    filling = Window.orderBy(F.try_divide("capacity", "weight").asc_nulls_last(), "source_no")
-    full = F.sum("capacity").over(filling) - F.col("capacity")
-    open_weight = F.sum("weight").over(everything) - F.sum("weight").over(filling) + F.col("weight")
-    volume = recipe.volume * F.sum("source_size").over(everything)
-    levels = sources.withColumn(
-        "level", F.when(F.col("weight") > 0, F.try_divide(volume - full, open_weight))
+    # As decimals, weights add up to the same in any order.
+    exact_weight = F.greatest(weight, F.lit(0)).cast("decimal(27, 12)").alias("weight")
+    capacity = (F.col("source_size") * recipe.max_epochs).alias("capacity")
+    sources = scratch.staged(numbered.select("*", exact_weight, capacity), "weights")
+    size, all_weight = sources.agg(F.sum("source_size"), F.sum("weight")).first()
+    filling = with_preceding(
+        sources.where("weight > 0"),
+        [],
+        [F.expr("capacity / double(weight)"), "source_no"],
+        {"full_words": F.col("capacity"), "full_weight": F.col("weight")},
     )
-    share = F.col("weight") * F.zeroifnull(F.max("level").over(everything))
-    target = F.least("capacity", share).alias("target")
-    return levels.select("label", "source", "source_no", "source_size", target)
+    open_words = float(recipe.volume * (size or 0)) - F.col("full_words")
+    open_weight = float(all_weight or 0) - F.col("full_weight")
+    [level] = filling.agg(F.zeroifnull(F.max(F.try_divide(open_words, open_weight)))).first()
+    target = F.least(F.col("capacity").cast("double"), F.col("weight") * level).alias("target")
+    return sources.select("label", "source", "source_no", "source_size", target)
 
 
 def _spans(laid_out: DataFrame, block_words: int, max_epochs: int) -> DataFrame:
