@@ -3,6 +3,9 @@
 Every quoted passage is joined to the latest earlier message that wrote it. This as-of join is a
 prefix scan, so a passage that a third of all messages contain still gives one row per quote. The
 passages then vote, by their length, for the message that is being answered.
+
+A thread's nested quotes grow with the square of its length, so only the outermost level is traced
+at first. Deeper levels are traced for just the messages that this leaves without a parent.
 """
 
 import pyarrow as pa
@@ -14,7 +17,7 @@ from pyspark.sql.types import StructType
 from tillcast.llm import corpus, graphs
 from tillcast.llm.quoted_text import split_message
 from tillcast.llm.scans import with_preceding
-from tillcast.operators import ranking
+from tillcast.operators import ranking, skew
 from tillcast.sources import scratch
 
 _PARTS = "text string, passages array<struct<level int, passage long, length int>>"
@@ -34,8 +37,9 @@ def link_conversations(messages: DataFrame, min_found: float = 0.5) -> DataFrame
     without an id are left out, and of rows that share one the first by time, role and text
     counts. Other columns are ignored, and no messages give no rows.
     """
-    parsed = scratch.staged(_parsed(messages), "messages")
-    parents = scratch.staged(_parents(parsed, min_found), "parents")
+    corpus.bound_batches(messages)
+    parsed = _one_per_id(scratch.staged(_parsed(messages), "messages"))
+    parents = _parents(parsed, min_found)
     roots = graphs.tree_roots(parents.selectExpr("message_id AS node", "parent_id AS parent"))
     placed = (
         parsed.select("message_id", "sent_at")
@@ -70,12 +74,46 @@ def _parsed(messages: DataFrame) -> DataFrame:
     parts = messages.where("message_id IS NOT NULL").select(
         "message_id", "sent_at", "role", split(corpus.text_or_empty()).alias("parts")
     )
-    unique = ranking.top_ranked_per(parts, ["message_id"], 1, "sent_at", "role", "parts")
-    return unique.select("message_id", "sent_at", "role", "parts.*")
+    levels = F.filter("parts.passages.level", lambda level: level > 0)
+    extent = F.array_min(levels).alias("outermost"), F.array_max(levels).alias("deepest")
+    return parts.select("message_id", "sent_at", "role", "parts.*", *extent)
+
+
+def _one_per_id(parsed: DataFrame) -> DataFrame:
+    """The first message of each id. Only those that share theirs are ranked."""
+    shared = parsed.groupBy("message_id").count().where("count > 1").select("message_id")
+    shared = scratch.staged(shared, "shared-ids")
+    if shared.isEmpty():
+        return parsed
+    rivals, single = (skew.lookup(parsed, shared, ["message_id"], how) for how in ("semi", "anti"))
+    firsts = ranking.top_ranked_per(
+        rivals, ["message_id"], 1, "sent_at", "role", "text", "passages"
+    )
+    return scratch.staged(single.unionByName(firsts.drop("rank_no")), "messages")
 
 
 def _parents(parsed: DataFrame, min_found: float) -> DataFrame:
-    passages = parsed.selectExpr("sent_at", "message_id", "inline(passages)")
+    outer = _passages(parsed, "level IN (0, outermost)")
+    direct = scratch.staged(_elected(outer, min_found), "parents")
+    orphans = parsed.where("deepest > outermost").select("message_id")
+    orphans = scratch.staged(orphans.join(direct, "message_id", "anti"), "orphans")
+    if orphans.isEmpty():
+        return direct
+    deeper = _passages(skew.lookup(parsed, orphans, ["message_id"], "semi"), "level > outermost")
+    deeper = scratch.staged(deeper, "quotes")
+    wanted = scratch.staged(deeper.select("passage").distinct(), "passages")
+    originals = skew.lookup(_passages(parsed, "level = 0"), wanted, ["passage"], "semi")
+    indirect = _elected(deeper.unionByName(scratch.staged(originals, "originals")), min_found)
+    return direct.union(scratch.staged(indirect, "parents"))
+
+
+def _passages(parsed: DataFrame, condition: str) -> DataFrame:
+    passages = parsed.selectExpr("sent_at", "message_id", "outermost", "inline(passages)")
+    return passages.where(condition).drop("outermost")
+
+
+def _elected(passages: DataFrame, min_found: float) -> DataFrame:
+    """The parent of each message whose quotes among ``passages`` have enough originals there."""
     author = F.when(F.col("level") == 0, F.struct("sent_at", "message_id"))
     # A message's quotes come before its own passages, so it never finds itself.
     traced = with_preceding(
