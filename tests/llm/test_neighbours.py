@@ -35,6 +35,14 @@ def test_the_tree_hands_out_every_point_in_order(count):
     np.testing.assert_allclose(distances, np.square(points[places] - query).sum(axis=1))
 
 
+@pytest.mark.parametrize("limit", [0, 81, 100])
+def test_the_tree_stops_at_its_limit(limit):
+    points = np.random.default_rng(0).integers(0, 12, (1500, 3)).astype(float)
+    points, query = points[tree_order(points)], np.array([3.0, 20, 5])
+    places, _ = map(np.concatenate, zip(*KdTree(points).nearest_first(query, limit)))
+    assert sorted(places) == np.flatnonzero(np.square(points - query).sum(axis=1) <= limit).tolist()
+
+
 def test_recall_follows_the_confidence(spark, tmp_path):
     points = np.random.default_rng(0).normal(size=(9_000, 32)).astype(np.float32)
     vectors = dict(enumerate(points.tolist()))
@@ -48,18 +56,30 @@ def test_recall_follows_the_confidence(spark, tmp_path):
     assert 0.2 <= recall(hasty, vectors) < 0.95 <= recall(careful, vectors)
 
 
+def test_clusters_are_found_across_three_waves_of_tiny_shards(spark, tmp_path):
+    rng = np.random.default_rng(1)
+    points = np.repeat(rng.normal(size=(100, 8)), 12, axis=0) + rng.normal(0, 0.01, (1_200, 8))
+    vectors = dict(enumerate(points.astype(np.float32).tolist()))
+    table = small_table(spark, vectors.items(), VECTORS)
+    index = ProjectionIndex.build(table, str(tmp_path / "index"), shard_values=100)
+    hits = index.search(table.where("vec_id % 20 = 0")).collect()
+    assert index.shards.count() > 64 and len(hits) == 600
+    assert recall(hits, vectors) >= 0.95
+
+
 def test_recall_on_a_data_folder(spark, medium_dir):
     table = jobs.read_table(spark, medium_dir, "embeddings").select("vec_id", "embedding")
     hits = jobs.nearest_embeddings(spark, medium_dir, query_every=20).collect()
     assert recall(hits, dict(table.collect())) >= 0.95
 
 
-def test_ties_copies_and_unusable_vectors(spark, tmp_path):
+@pytest.mark.parametrize("shard_values", [2**20, 60])
+def test_ties_copies_and_unusable_vectors(spark, tmp_path, shard_values):
     rows = [(i, [0.1, 0.7]) for i in range(100, 1300)] + [(100, [0.1, 0.7]), (None, [0.1, 0.7])]
     rows += [(1, None), (2, []), (3, [0, 0]), (4, [1, None]), (5, [1, np.nan]), (6, [np.inf, 1])]
     rows += [(7, [3, 0, 0]), (8, [0, 4, 0]), (9, [1])]
     table = texts.with_clashing_columns(small_table(spark, rows, VECTORS), "vector", "shard")
-    index = ProjectionIndex.build(table, str(tmp_path / "index"))
+    index = ProjectionIndex.build(table, str(tmp_path / "index"), shard_values=shard_values)
     found = index.search(table.where("vec_id < 10 OR vec_id = 101"), k=2)
     expected = [(101, 1, 100, 0.0), (101, 2, 102, 0.0), (7, 1, 8, 5.0), (8, 1, 7, 5.0)]
     assert texts.rows_of(found) == expected

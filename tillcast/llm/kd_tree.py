@@ -31,8 +31,10 @@ class KdTree:
         self._points, self._bounds = points, _leaf_bounds(len(points))
         self._lows, self._highs = self._corners(np.minimum), self._corners(np.maximum)
 
-    def nearest_first(self, query: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Runs of places and their squared distances from ``query``, in ascending order.
+    def nearest_first(
+        self, query: np.ndarray, limit: float = np.inf
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Runs of places and their squared distances from ``query``, ascending up to ``limit``.
 
         Nodes are opened best first. A point is handed out once no closed node can hold a nearer.
         """
@@ -47,14 +49,15 @@ class KdTree:
                 _, node = heapq.heappop(closed)
                 if node >= n_leaves:
                     leaves.append(node - n_leaves)
-                else:
-                    heapq.heappush(closed, (gaps[2 * node], 2 * node))
-                    heapq.heappush(closed, (gaps[2 * node + 1], 2 * node + 1))
+                    continue
+                for child in (2 * node, 2 * node + 1):
+                    if gaps[child] <= limit:
+                        heapq.heappush(closed, (gaps[child], child))
             opened = ranges(self._bounds[leaves], sizes[leaves])
             offsets = self._points[opened] - query
             places = np.concatenate([places, opened])
             distances = np.concatenate([distances, np.einsum("ij,ij->i", offsets, offsets)])
-            is_certain = distances <= (closed[0][0] if closed else np.inf)
+            is_certain = distances <= (closed[0][0] if closed else limit)
             certain = np.flatnonzero(is_certain)
             certain = certain[np.argsort(distances[certain])]
             yield places[certain], distances[certain]

@@ -7,9 +7,12 @@ the wanted confidence. No sample is fitted, and each true neighbour is found wit
 chance on any data; only the work depends on how well the neighbours stand out.
 
 Vectors are dealt to shards by id, so copies and dense regions cannot overload a task. Each shard
-has its own kd-tree and meets the queries block by block.
+has its own kd-tree and meets the queries block by block. Shards are searched in waves that grow,
+and a query brings its k-th best distance along from the waves before. The stopping test thus
+tightens with the size of the index, and a shard returns only what can improve the answer.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,10 +25,13 @@ from tillcast.llm import chi_square
 from tillcast.llm.kd_tree import KdTree, tree_order
 from tillcast.operators import ranking, skew
 from tillcast.sources import scratch
+from tillcast.sources.tables import small_table
 
 _TILE = ("length", "shard", "block")
 _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_HIT_COLUMNS = "query_id long, vec_id long, score double"
 _VERIFIED_AT_ONCE = 512
+_WAVE_GROWTH = 8
 _IS_USABLE = """vec_id IS NOT NULL AND exists(vector, x -> x != 0)
     AND forall(vector, x -> coalesce(abs(x) < double('inf'), false))"""
 
@@ -79,25 +85,37 @@ class ProjectionIndex:
         them all, so one with none gets no row.
         """
         blocks, block_counts = _dealt(queries, "block", block_values)
-        shard_counts = self.shards.groupBy("length").agg((F.max("shard") + 1).alias("n_parts"))
-        every_part = F.expr("explode(sequence(0, n_parts - 1))")
-        asked = skew.lookup(blocks, shard_counts, ["length"], "inner")
-        asked = asked.withColumn("shard", every_part)
-        stored = skew.lookup(self.shards, block_counts, ["length"], "inner")
-        stored = stored.withColumn("block", every_part)
         search = partial(_search_tile, k=k, confidence=confidence)
-        hits = (
-            stored.groupBy(*_TILE)
-            .cogroup(asked.groupBy(*_TILE))
-            .applyInArrow(
-                lambda shard, block: search(shard, block),
-                "query_id long, vec_id long, score double",
-            )
-        )
-        best = ranking.top_ranked_per(hits, ["query_id"], k, "score", "vec_id")
+        [n_shards] = self.shards.agg(F.zeroifnull(F.max("shard") + 1)).first()
+        best = small_table(queries.sparkSession, [], f"{_HIT_COLUMNS}, rank_no int")
+        start, end = 0, _WAVE_GROWTH
+        while start < n_shards:
+            radii = best.where(f"rank_no = {k}").selectExpr("query_id vec_id", "score radius")
+            wave = self.shards.where(F.col("shard").between(start, end - 1))
+            hits = _tiled(wave, blocks.join(radii, "vec_id", "left"), block_counts, search)
+            known = best.drop("rank_no").union(hits)
+            best = ranking.top_ranked_per(known, ["query_id"], k, "score", "vec_id")
+            best = scratch.staged(best, "nearest")
+            start, end = end, end * _WAVE_GROWTH
         return best.selectExpr("query_id", "rank_no AS rank", "vec_id", "score")
 
 
+def _tiled(
+    shards: DataFrame,
+    blocks: DataFrame,
+    block_counts: DataFrame,
+    search: Callable[[pa.Table, pa.Table], pa.Table],
+) -> DataFrame:
+    """The hits that ``search`` finds in each shard for each block of queries of its length."""
+    spans = shards.groupBy("length").agg(F.min("shard").alias("low"), F.max("shard").alias("high"))
+    asked = skew.lookup(blocks, spans, ["length"], "inner")
+    asked = asked.withColumn("shard", F.explode(F.sequence("low", "high"))).drop("low", "high")
+    stored = skew.lookup(shards, block_counts, ["length"], "inner")
+    stored = stored.withColumn("block", F.expr("explode(sequence(0, n_parts - 1))"))
+    tiles = stored.groupBy(*_TILE).cogroup(asked.groupBy(*_TILE))
+    return tiles.applyInArrow(lambda shard, block: search(shard, block), _HIT_COLUMNS)
+
+
 def _dealt(rows: DataFrame, part: str, values: int) -> tuple[DataFrame, DataFrame]:
     """The usable vectors in parts of about so many values, and ``n_parts`` per ``length``."""
     typed = rows.selectExpr("bigint(vec_id) vec_id", "CAST(embedding AS array<double>) vector")
@@ -141,9 +159,11 @@ def _search_tile(shard: pa.Table, block: pa.Table, k: int, confidence: float) ->
     tree = KdTree(_projected(vectors, projections, seed))
     stretch = chi_square.quantile(confidence, projections)
 
-    def nearest(own_id: int, query: np.ndarray, image: np.ndarray) -> tuple[np.ndarray, ...]:
-        found, scores, worst = np.empty(0, np.int64), np.empty(0), np.inf
-        for run, projected in tree.nearest_first(image):
+    def nearest(
+        own_id: int, query: np.ndarray, image: np.ndarray, radius: float
+    ) -> tuple[np.ndarray, ...]:
+        found, scores, worst = np.empty(0, np.int64), np.empty(0), radius
+        for run, projected in tree.nearest_first(image, stretch * radius**2):
             for start in range(0, len(run), _VERIFIED_AT_ONCE):
                 if projected[start] > stretch * worst**2:
                     return found, scores
@@ -154,11 +174,12 @@ def _search_tile(shard: pa.Table, block: pa.Table, k: int, confidence: float) ->
                 scores = np.concatenate([scores, distances[counts]])
                 best = np.lexsort((found, scores))[:k]
                 found, scores = found[best], scores[best]
-                worst = scores[-1] if len(scores) == k else np.inf
+                worst = scores[-1] if len(scores) == k else radius
         return found, scores
 
     query_ids, queries = block["vec_id"].to_numpy(), _matrix(block["vector"])
-    answers = map(nearest, query_ids, queries, _projected(queries, projections, seed))
+    radii = block["radius"].fill_null(np.inf).to_numpy()
+    answers = map(nearest, query_ids, queries, _projected(queries, projections, seed), radii)
     found, scores = zip(*answers, strict=True)
     askers = np.repeat(query_ids, [len(hits) for hits in found])
     return pa.table([askers, np.concatenate(found), np.concatenate(scores)], schema=_HITS)
