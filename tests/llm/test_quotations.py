@@ -78,11 +78,10 @@ def test_missing_parents_ties_and_odd_rows(spark):
 
 def test_replies_to_lost_messages_link_to_their_grandparents(spark, large_data):
     own = [f"Hello all. {texts.prose(number, 14)}." for number in range(150)]
-    rows = [(n, n, "user", f"{own[n]}\n> {own[n - 1]}\n>> {own[n - 2]}") for n in range(0, 150, 2)]
+    archived = range(0, 150, 2)
+    rows = [(n, n, "user", f"{own[n]}\n> {own[n - 1]}\n>> {own[n - 2]}") for n in archived]
     found = linked(spark, [*rows, rows[3]]).orderBy("message_id").collect()
-    assert [(row.parent_id, row.quote_level) for row in found[1:]] == [
-        (n, 2) for n in range(0, 148, 2)
-    ]
+    assert [(r.parent_id, r.quote_level) for r in found[1:]] == [(n, 2) for n in archived[:-1]]
     assert [(row.conversation_id, row.turn) for row in found] == [(0, n) for n in range(75)]
 
 
