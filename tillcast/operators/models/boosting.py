@@ -160,7 +160,7 @@ def _trial(
     the first guess, which grows with the rows, affects only the time.
     """
     fitted, watched = rows.where("NOT held_back"), rows.where("held_back")
-    n_trees = math.ceil(settings.patience * (1 + (fitted.count() / 1500) ** 0.4))
+    n_trees = math.ceil(settings.patience * max(3, 1 + (fitted.count() / 1500) ** 0.4))
     while True:
         trees = _grown(fitted, settings, min(n_trees, max_rounds))
         errors = _errors(trees, watched)
