@@ -97,6 +97,36 @@ def test_each_source_is_held_to_its_own_norm(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [0, *range(120)]
 
 
+def test_rare_sources_and_languages_are_held_to_a_wider_norm(spark):
+    # Made-up junk: symbols between words, and capitals, which are normal in "xx" only.
+    def clean(seed):
+        return texts.prose(seed, 90)
+
+    rows = [(i, clean(i), "en", "web") for i in range(300)]
+    rows += [(i, clean(i).upper(), "xx", "web") for i in range(300, 340)]
+    rows += [(i, clean(i).upper(), "xx", "rare") for i in range(340, 367)]
+    rows += [(i, clean(i), "yy", "web") for i in range(367, 370)]
+    junk = [
+        (400, clean(400).upper().replace(" ", "$$$ "), "xx", "rare"),
+        (401, clean(401), "xx", "rare"),
+        (402, clean(402).replace(" ", "$$$ "), "yy", "web"),
+        (403, clean(403).upper(), None, None),
+    ]
+    judged = judge_quality(texts.documents(spark, rows + junk)).collect()
+    assert sorted(row.doc_id for row in judged if not row.kept) == [400, 401, 402, 403]
+    assert len(judged) == 374 and all(row.distance is not None for row in judged)
+
+
+@pytest.mark.parametrize("n_clean, n_junk", [(1, 0), (12, 1)])
+def test_a_tiny_corpus_is_judged_too(spark, n_clean, n_junk):
+    rows = [(i, texts.prose(i, 90)) for i in range(n_clean)]
+    # Made-up junk.
+    rows += [(-1, texts.prose(99, 90).replace(" ", "&&& "))] * n_junk
+    judged = judge_quality(texts.documents(spark, rows)).collect()
+    assert len(judged) == len(rows)
+    assert all(row.distance is not None and row.kept == (row.doc_id >= 0) for row in judged)
+
+
 def test_verdicts_agree_with_the_labels(spark, medium_dir):
     labels = jobs.read_table(spark, medium_dir, "labels")
     judged = jobs.quality_verdicts(spark, medium_dir).where("NOT base_failed")

@@ -25,6 +25,7 @@ _STATISTICS = {
     "log1p(n_capitals / word_chars)": 0.04,
     "log1p(n_non_letters / word_chars)": 0.05,
 }
+_WHOLE_CORPUS = 0
 
 
 @dataclass(frozen=True)
@@ -48,7 +49,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     ``base_failed`` marks texts that are too short or too repetitive; null and empty ones are
     among them. The others are fitted per language and source, and ``kept`` unless their
     Mahalanobis ``distance`` is too large. A language's sources with fewer than ``min_stratum``
-    such texts are fitted together; if they are still too few, they are kept without a distance.
+    such texts are fitted together. If they are still too few, they are held to the fit of their
+    whole language, and if that is too small as well, to that of the whole corpus, of any size.
 
     A null language or source is a label like any other. Repeated rows count each time and get the
     same verdict, null ids are judged too, other columns are ignored, and no documents give no rows.
@@ -92,21 +94,40 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
         f"x{axis}": F.expr(f"if(base_failed, NULL, {statistic} / {unit}D)")
         for axis, (statistic, unit) in enumerate(_STATISTICS.items())
     }
-    points = skew.lookup(counted, strata, ["origin"]).withColumns(coordinates)
-    points = scratch.staged(points.fillna({"stratum": 0}), "points")
+    points = skew.lookup(counted, strata.select("origin", "stratum"), ["origin"])
+    points = points.withColumns(coordinates).fillna({"stratum": _WHOLE_CORPUS})
+    points = scratch.staged(points, "points")
 
     estimator = MinimumCovariance(len(_STATISTICS), rules.support)
-    fits = estimator.fit(points.where("is_fitted AND NOT base_failed"))
+    fits = estimator.fit(_members(points.where("NOT base_failed"), strata))
     cutoff = chi_square.quantile(1 - rules.significance, len(_STATISTICS))
-    kept = F.expr(f"NOT base_failed AND coalesce(distance2 <= {cutoff}D, true)")
+    kept = F.expr(f"NOT base_failed AND distance2 <= {cutoff}D")
     return estimator.with_distance(points, fits).withColumn("kept", kept)
 
 
 def _strata(sound: DataFrame, min_size: int) -> DataFrame:
-    """The ``stratum`` in which each ``origin`` is fitted, if there is one."""
-    sizes = scratch.staged(sound.groupBy("language", "origin").count(), "origins")
-    small = sizes.where(F.col("count") < min_size)
-    pools = small.groupBy("language").agg(F.sum("count").alias("n")).where(F.col("n") >= min_size)
-    alone = sizes.where(F.col("count") >= min_size).selectExpr("origin", "origin AS stratum")
-    pooled = small.join(pools, "language").selectExpr("origin", "language AS stratum")
-    return scratch.staged(alone.union(pooled).withColumn("is_fitted", F.lit(True)), "strata")
+    """The ``stratum`` that judges each ``origin``: the narrowest one with enough texts."""
+    sizes = sound.groupBy("language", "origin").agg(F.count("*").alias("n"))
+    sizes = scratch.staged(sizes, "origins")
+    languages = sizes.groupBy("language").agg(
+        F.expr("sum(n) AS n_language"), F.expr(f"sum(if(n < {min_size}, n, 0)) AS n_pool")
+    )
+    stratum = f"""CASE WHEN n >= {min_size} THEN origin
+                       WHEN n_pool >= {min_size} THEN xxhash64(language, 'pool')
+                       WHEN n_language >= {min_size} THEN language
+                       ELSE {_WHOLE_CORPUS} END AS stratum"""
+    strata = skew.lookup(sizes, languages, ["language"]).selectExpr("language", "origin", stratum)
+    return scratch.staged(strata, "strata")
+
+
+def _members(sound: DataFrame, strata: DataFrame) -> DataFrame:
+    """Each point once per fit that it shapes: its own, and any wider one that others need."""
+    members = sound.where(f"stratum NOT IN (language, {_WHOLE_CORPUS})")
+    languages = strata.where("stratum = language").select("language").distinct()
+    if not languages.isEmpty():
+        needed = skew.lookup(sound, scratch.staged(languages, "languages"), ["language"], "semi")
+        members = members.unionByName(needed.withColumn("stratum", F.col("language")))
+    if not strata.where(f"stratum = {_WHOLE_CORPUS}").isEmpty():
+        members = members.unionByName(sound.withColumn("stratum", F.lit(_WHOLE_CORPUS)))
+    axes = (f"x{axis}" for axis in range(len(_STATISTICS)))
+    return scratch.staged(members.select("stratum", *axes), "members")
