@@ -127,6 +127,19 @@ def test_a_tiny_corpus_is_judged_too(spark, n_clean, n_junk):
     assert all(row.distance is not None and row.kept == (row.doc_id >= 0) for row in judged)
 
 
+def test_much_repetition_is_an_outlier_but_one_repeated_line_is_not(spark):
+    # Made-up texts: distinct lines of ten words, and then copies of one more line.
+    def lined(seed, n_distinct, n_copies=0, copy_words=10):
+        lines = [texts.prose(1_000 * seed + n, 10) for n in range(1, n_distinct + 1)]
+        return seed, "\n".join(lines + [texts.prose(1_000 * seed, copy_words)] * n_copies)
+
+    rows = [lined(i, 6 + i) for i in range(60)] + [lined(60, 3, 2), lined(61, 5, 2)]
+    junk = [lined(100, 60, 40), lined(101, 26, 24), lined(102, 60, 40, 1), lined(103, 60, 2, 200)]
+    judged = judge_quality(texts.documents(spark, rows + junk)).collect()
+    assert not any(row.base_failed for row in judged)
+    assert sorted(row.doc_id for row in judged if not row.kept) == [100, 101, 102, 103]
+
+
 def test_verdicts_agree_with_the_labels(spark, medium_dir):
     labels = jobs.read_table(spark, medium_dir, "labels")
     judged = jobs.quality_verdicts(spark, medium_dir).where("NOT base_failed")

@@ -16,12 +16,13 @@ from tillcast.operators import skew
 from tillcast.sources import scratch
 
 # Each transformed statistic, and the spread that counts as normal even where a source shows none.
-# Length is left out on purpose: a long text is not a bad one.
+# Length is left out on purpose: a long text is not a bad one. Repetition is a share of the text
+# plus ten lines or a hundred words, since one repeated line is much of a short text by chance.
 _STATISTICS = {
     "ln(word_chars / n_words)": 0.08,
     "log1p(n_symbols / n_words)": 0.03,
-    "log1p(n_dup_lines / n_words)": 0.02,
-    "log1p(n_repeat_words / n_words)": 0.12,
+    "log1p(n_dup_lines / (n_lines + 10))": 0.04,
+    "log1p(n_repeat_words / (n_words + 100))": 0.04,
     "log1p(n_capitals / word_chars)": 0.04,
     "log1p(n_non_letters / word_chars)": 0.05,
 }

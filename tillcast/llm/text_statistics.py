@@ -10,7 +10,7 @@ _COUNTED_CHARACTERS = {
     "n_capitals": r"\p{Lu}",
     "n_non_letters": r"[^\p{L}\p{M}]",
 }
-COUNTS = ("n_words", "word_chars", "n_dup_lines", "n_repeat_words", *_COUNTED_CHARACTERS)
+COUNTS = ("n_words", "word_chars", "n_lines", "n_dup_lines", "n_repeat_words", *_COUNTED_CHARACTERS)
 
 # Each step is a column of its own, since Spark would compute an inlined one per array element.
 # Windows are first sorted as numbers, a hash above their position. Only those whose hash recurs
@@ -37,7 +37,7 @@ def text_statistics(rows: DataFrame) -> DataFrame:
     """Replace the column ``text`` by its ``COUNTS``, which are all 0 for null.
 
     - ``n_words``, and ``word_chars``, the code points in words;
-    - ``n_dup_lines``: lines with a word that equal an earlier line;
+    - ``n_lines``: lines with a word, and ``n_dup_lines``: those that equal an earlier line;
     - ``n_repeat_words``: words in a window of three that occurs twice or more;
     - ``n_symbols``, ``n_capitals`` and ``n_non_letters``: such characters in words.
     """
@@ -53,6 +53,7 @@ def text_statistics(rows: DataFrame) -> DataFrame:
     counts = {
         "n_words": F.size("_words"),
         "word_chars": F.length("_joined"),
+        "n_lines": F.size("_lines"),
         "n_dup_lines": F.size("_lines") - F.size(F.array_distinct("_lines")),
         "n_repeat_words": F.size(F.array_distinct("_covered")),
     } | {name: F.regexp_count("_joined", F.lit(kind)) for name, kind in _COUNTED_CHARACTERS.items()}
