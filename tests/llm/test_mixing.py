@@ -1,6 +1,8 @@
 """Targets worked by hand, seats dealt one by one, and the words that come out."""
 
+import math
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 
@@ -39,13 +41,18 @@ def test_sources_come_within_a_block_of_their_targets(mix):
         assert abs(taken - target) <= mix.block_words
 
 
-def test_quotas_are_those_of_dealing_seat_by_seat(mix):
+@pytest.mark.parametrize("shard_blocks", [RECIPE.shard_blocks, 3])
+def test_quotas_are_those_of_dealing_seat_by_seat(mix, shard_blocks):
+    recipe = replace(RECIPE, shard_blocks=shard_blocks)
+    mix = mix_sources(mix.docs, repeating_weights(*WEIGHTS), recipe)
     targets = dict(mix.sources.orderBy("source_no").select("source", "target").collect())
     won, expected = Counter(), Counter()
-    for seat in range(round(60_000 / mix.block_words)):
-        source = max(targets, key=lambda name: targets[name] / (2 * won[name] + 1))
+    needed = {name: math.ceil(target / RECIPE.block_words) for name, target in TARGETS.items()}
+    for seat in range(sum(needed.values())):
+        bidders = [name for name in targets if won[name] < needed[name]]
+        source = max(bidders, key=lambda name: targets[name] / (2 * won[name] + 1))
         won[source] += 1
-        expected[seat // RECIPE.shard_blocks, source] += 1
+        expected[seat // shard_blocks, source] += 1
     assert {(row.shard, row.source): row.n_blocks for row in mix.quotas().collect()} == expected
 
 
@@ -95,6 +102,23 @@ def test_unweighted_sources_give_nothing_and_long_texts_are_cut(spark):
     assert (row.doc_id, len(texts.words(row.text))) == (1, 40_000)
 
 
+def test_tiny_sources_meet_their_targets_and_leave_the_blocks_whole(spark):
+    sizes = {"books": 50_000, "note": 7, "trace": 40}
+    rows = [(i, texts.prose(i, n), "en", source) for i, (source, n) in enumerate(sizes.items())]
+    weights = named_weights({"trace": 1e-6}, others=1)
+    mixed = mix_sources(texts.documents(spark, rows), weights, Recipe(0.4))
+    taken = {row.source: row.taken for row in mixed.report().collect()}
+    assert taken == {"books": 20_012, "note": 7, "trace": 1}
+    assert mixed.block_words == Recipe().block_words
+    assert texts.rows_of(mixed.quotas()) == [(0, "books", 10), (0, "note", 1), (0, "trace", 1)]
+
+
+def test_no_word_is_repeated_before_its_whole_source_is_taken(spark):
+    rows = [(i, texts.prose(i, 500), "en", f"site{i % 8}") for i in range(80)]
+    mixed = mix_sources(texts.documents(spark, rows), repeating_weights(1), Recipe(1, max_epochs=2))
+    assert [row.taken for row in mixed.report().collect()] == [500] * 80
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_no_words_at_all(spark, rows):
     mixed = mix_sources(texts.documents(spark, rows), repeating_weights(*WEIGHTS), RECIPE)

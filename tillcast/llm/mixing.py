@@ -2,9 +2,10 @@
 
 A source's documents are laid end to end in seeded order, once per allowed epoch, and cut into
 blocks of equal size. The places in the mix are seats: they go to the highest quotients
-target / 1, target / 3, target / 5, ... and consecutive seats form a shard. Every shard therefore
-has whole-number quotas, and every run of shards from the first is itself a fair apportionment.
-A source then fills its seats with blocks in seeded order, finishing one epoch before the next.
+target / 1, target / 3, target / 5, ... and a source bids until its seats cover its target.
+Consecutive seats form a shard. Every shard therefore has whole-number quotas, and every run of
+shards from the first is itself a fair apportionment. A source then fills its seats with blocks in
+seeded order, finishing one epoch before the next, and its last block is trimmed to the target.
 
 All positions and ranks come from prefix scans, so neither a large source nor a long list of
 sources is ever sorted in a single task.
@@ -21,17 +22,12 @@ from tillcast.llm.scans import with_preceding
 from tillcast.operators import skew
 from tillcast.sources import scratch
 
-# Blocks shrink until the smallest target holds so many, but not beyond so many in the whole mix.
-_BLOCKS_PER_TARGET = 200
-_MOST_SHRUNK_BLOCKS = 500_000
-
 
 @dataclass(frozen=True)
 class Recipe:
     """The mix has ``volume`` times the corpus's words, and no word over ``max_epochs`` times.
 
-    A shard has ``shard_blocks`` blocks of ``block_words``. Where that is too coarse for the
-    targets, as in a small corpus, all blocks are made smaller.
+    A shard has ``shard_blocks`` blocks of ``block_words``; only a source's last may be shorter.
     """
 
     volume: float = 1.0
@@ -105,7 +101,8 @@ def mix_sources(docs: DataFrame, weight: Column, recipe: Recipe = Recipe()) -> M
 
     A source's target is its weight's share of the volume. It stops at ``max_epochs`` times the
     source's size, and the excess is shared among the others by weight. Each source then gets its
-    target to within about a block. The choice depends on the rows and the seed only.
+    target to the nearest word, and at least one word if the target is positive. The choice depends
+    on the rows and the seed only.
 
     Null is a source like any other. Null and blank texts have no words, so nothing is taken of
     them. Repeated rows and rows without an id count as documents of their own. Equal quotients go
@@ -119,10 +116,7 @@ def mix_sources(docs: DataFrame, weight: Column, recipe: Recipe = Recipe()) -> M
     )
     sized = scratch.staged(sized, "sizes")
     sources = scratch.staged(_targets(sized, weight, recipe), "targets")
-    total, smallest = sources.where("target > 0").agg(F.sum("target"), F.min("target")).first()
-    total, smallest = round(total or 0), round(smallest or 0)
-    fitting = max(1, smallest // _BLOCKS_PER_TARGET, total // _MOST_SHRUNK_BLOCKS)
-    block_words = min(recipe.block_words, fitting)
+    block_words = recipe.block_words
 
     numbered = skew.lookup(sized, sources.select("label", "source_no", "target"), ["label"])
     laid_out = with_preceding(
@@ -136,12 +130,15 @@ def mix_sources(docs: DataFrame, weight: Column, recipe: Recipe = Recipe()) -> M
     spans = _spans(laid_out, block_words, recipe.max_epochs)
     blocks = spans.where("opens_block AND target > 0")
 
-    seats = _seats(blocks, round(total / block_words), recipe.shard_blocks)
+    seats = _seats(blocks, block_words, recipe.shard_blocks)
     # Block numbers compress so well that Spark would take far too many for a broadcast.
     drawn = _in_seeded_order(blocks, recipe.seed)
-    chosen = drawn.join(seats.hint("merge"), ["source_no", "turn"], "semi")
+    chosen = drawn.join(seats.hint("merge"), ["source_no", "turn"])
+    chosen = chosen.select("source_no", "block", "room")
     taken = (
-        spans.join(chosen.hint("merge"), ["source_no", "block"], "semi")
+        spans.join(chosen.hint("merge"), ["source_no", "block"])
+        .withColumn("n_words", F.expr("int(least(n_words, room - words_before))"))
+        .where("n_words > 0")
         .groupBy("source_no", "start", "size")
         .agg(
             F.sum("n_words").alias("taken"),
@@ -191,24 +188,29 @@ def _spans(laid_out: DataFrame, block_words: int, max_epochs: int) -> DataFrame:
             "epoch",
             "block",
             "block * width >= at AS opens_block",
+            "(block + 1) * width > (epoch + 1) * source_size AS overhangs",
+            "greatest(at - block * width, 0) AS words_before",
             "int(greatest(block * width - at, 0)) AS first_word",
             "int(least((block + 1) * width, at + size) - greatest(block * width, at)) AS n_words",
         )
     )
 
 
-def _seats(blocks: DataFrame, count: int, shard_blocks: int) -> DataFrame:
-    """The ``shard`` of each ``turn`` that a source wins. It has one quotient per block it owns."""
-    bids = blocks.selectExpr("source_no", "block AS turn", "target / (2 * block + 1) AS quotient")
+def _seats(blocks: DataFrame, block_words: int, shard_blocks: int) -> DataFrame:
+    """The ``shard`` of each ``turn`` that a source wins, and the words it has ``room`` for."""
+    bids = blocks.selectExpr(
+        "source_no",
+        "block AS turn",
+        "target / (2 * block + 1) AS quotient",
+        f"greatest(bigint(round(target)), 1) - block * {block_words} AS missing",
+    ).where("missing > 0")
     ranked = with_preceding(bids, [], [F.desc("quotient"), "source_no"], sums={"seat": F.lit(1)})
-    won = ranked.where(F.col("seat") < count)
-    return scratch.staged(
-        won.selectExpr("source_no", "turn", f"seat DIV {shard_blocks} AS shard"), "seats"
-    )
+    shard, room = f"seat DIV {shard_blocks} AS shard", f"least(missing, {block_words}) AS room"
+    return scratch.staged(ranked.selectExpr("source_no", "turn", shard, room), "seats")
 
 
 def _in_seeded_order(blocks: DataFrame, seed: int) -> DataFrame:
-    order = ["epoch", F.xxhash64(F.lit(seed), "source_no", "block"), "block"]
-    return with_preceding(
-        blocks.select("source_no", "epoch", "block"), ["source_no"], order, sums={"turn": F.lit(1)}
-    )
+    """A block that overhangs its epoch is drawn last in it, as it is short or repeats words."""
+    order = ["epoch", "overhangs", F.xxhash64(F.lit(seed), "source_no", "block"), "block"]
+    blocks = blocks.select("source_no", "epoch", "overhangs", "block")
+    return with_preceding(blocks, ["source_no"], order, sums={"turn": F.lit(1)})
