@@ -119,6 +119,30 @@ def test_hashed_terms_weigh_the_subject_far_above_the_figures(spark):
     assert np.linalg.norm(unknown) == pytest.approx(1) and empty == [None, None]
 
 
+def test_a_rare_term_keeps_its_weight_beside_a_common_one_with_its_checksum(spark):
+    # 'plumless' and 'buckeroo' have the same CRC-32.
+    texts = ["plumless $5 tea", "plumless", *["buckeroo"] * 200]
+    rows = small_table(spark, enumerate(texts), "row_id int, content string")
+    renamed = rows.replace("buckeroo", "coffee")
+    beside, apart = (
+        column(HashedTerms.fit(each, 64).encode(each, "row_id", "content"), "embedding")[:2]
+        for each in (rows, renamed)
+    )
+    assert beside == apart
+
+
+def test_saved_hashed_terms_encode_alike_without_broadcasts(spark, tmp_path, request):
+    texts = [f"Product P{n} sold {n} units for ${n}.50" for n in range(60)] + ["?", "", None]
+    rows = small_table(spark, enumerate(texts), "row_id int, content string")
+    fitted = HashedTerms.fit(rows, 64)
+    expected = column(fitted.encode(rows, "row_id", "content"), "embedding")
+    assert {len(vector) for vector in expected[:-2]} == {64}
+    fitted.save(str(tmp_path))
+    request.getfixturevalue("large_data")
+    loaded = HashedTerms.load(spark, str(tmp_path), 64)
+    assert column(loaded.encode(rows.repartition(5), "row_id", "content"), "embedding") == expected
+
+
 @pytest.mark.parametrize(
     ("one", "other"),
     [
