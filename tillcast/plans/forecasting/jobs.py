@@ -16,6 +16,7 @@ from tillcast.operators.forecasting.daily import (
     summarise_forecast,
     with_scenarios,
 )
+from tillcast.operators.skew import dealt
 from tillcast.plans.cleaning.stage import CLEANED
 from tillcast.plans.modelling import training
 from tillcast.plans.workflow.stages import stored_or_built
@@ -186,7 +187,10 @@ def forecast_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def _demand(
     spark: SparkSession, data_dir: str, keys: Sequence[str], period: tuple[date, date]
 ) -> DataFrame:
-    return daily_demand(read_sales(spark, data_dir).where(dated_in(period)), keys)
+    """Daily demand, with whole series together in tasks of bounded size, as the fits need it."""
+    sales = read_sales(spark, data_dir).where(dated_in(period))
+    days = daily_demand(sales, keys)
+    return dealt(days, sales.count(), *keys) if keys else days
 
 
 def _forecasts_with_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
