@@ -3,8 +3,10 @@
 import pickle
 import time
 import timeit
+import tracemalloc
 
 import numpy as np
+import pytest
 
 from tillcast.operators.models.binned_rows import Block
 
@@ -29,3 +31,27 @@ def test_a_block_from_the_cache_is_summed_as_fast_as_a_new_one():
         return min(timeit.repeat(sweep, timer=time.thread_time, number=1, repeat=7))
 
     assert seconds(pickle.loads(pickle.dumps(new))) < 4 * seconds(new)
+
+
+@pytest.mark.parametrize("n_cells", [1, 8, 256, 1024])
+def test_histograms_equal_the_sums_of_their_rows(n_cells):
+    block, chance = block_of(3000, n_cells), np.random.default_rng(1)
+    groupings = [(chance.integers(size + 1, size=3000), size) for size in (300, 32, 16, 0, 2, 1)]
+    [values] = block.residuals
+    in_bin = np.hstack([np.eye(2)[block.column(0)], np.eye(4)[block.column(1)]])
+    found = block.histograms(groupings, values, [2, 4])
+    for (groups, size), (counts, sums) in zip(groupings, found, strict=True):
+        in_group = np.eye(size + 1)[groups].T[1:]
+        np.testing.assert_array_equal(counts, in_group @ in_bin)
+        np.testing.assert_allclose(sums, in_group * values @ in_bin, atol=1e-6)
+
+
+def test_a_bundle_of_few_cells_is_summed_in_a_small_table():
+    block, groupings = block_of(100, 8), [(np.arange(100), 127)]
+    tracemalloc.start()
+    try:
+        block.histograms(groupings, block.residuals[0], [2, 4])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 250_000
