@@ -1,7 +1,13 @@
 """Many trees are walked a batch at a time, and share the tests that they have in common."""
 
 import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
+from tests.query_plans import plan_of
+from tillcast.config import Boosting
+from tillcast.operators.features.matrix import assemble
+from tillcast.operators.models.boosting import BoostedModel
 from tillcast.operators.models.ensemble import Node, TreeEnsemble
 
 
@@ -38,3 +44,16 @@ def test_a_tree_may_have_more_leaves_than_a_byte_can_number():
     numbers = np.arange(700.0)
     found = TreeEnsemble(("a",), (search(0, 700),)).predict(numbers[:, None])
     np.testing.assert_array_equal(found, numbers)
+
+
+def test_trained_trees_score_in_batches_what_spark_ml_scores_row_by_row(spark):
+    rows = spark.range(600).selectExpr("id", "id AS row_id", "id % 5 + sin(id % 99) AS target")
+    rows = rows.withColumn("units_sold", F.col("target"))
+    matrix = assemble(rows, {"few": "id % 5", "many": "id % 99"})
+    model = BoostedModel.fit(matrix, Boosting(max_trees=4, max_depth=4), F.expr("id >= 500"))
+    scored = model.score(matrix)
+    assert plan_of(scored).count("ArrowEvalPython") == 1
+
+    vectors = scored.select(F.expr("predicted AS found"), array_to_vector(F.col("features")))
+    both = model.trees.transform(vectors.toDF("found", "vector")).drop("vector").toPandas()
+    np.testing.assert_allclose(both.found, both.predicted, atol=1e-12)
