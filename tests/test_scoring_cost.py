@@ -57,3 +57,10 @@ def test_trained_trees_score_in_batches_what_spark_ml_scores_row_by_row(spark):
     vectors = scored.select(F.expr("predicted AS found"), array_to_vector(F.col("features")))
     both = model.trees.transform(vectors.toDF("found", "vector")).drop("vector").toPandas()
     np.testing.assert_allclose(both.found, both.predicted, atol=1e-12)
+
+
+def test_contributions_make_a_test_once_for_all_trees():
+    threshold = CountedThreshold(1.0)
+    found = stumps(threshold).contributions(np.array([[0.0], [1.0]]))
+    np.testing.assert_allclose(found, [[-50], [50]])
+    assert threshold.n_uses == 1
