@@ -1,7 +1,10 @@
 """Merges move stored rows only where they have to."""
 
+from itertools import pairwise
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from tests.compare import assert_same_rows
 from tests.query_plans import most_tasks
 from tests.rows import entry, land, sales, table
@@ -29,3 +32,17 @@ def test_a_merge_gets_more_tasks_as_the_rows_grow(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(skew, "TASK_ROWS", 5)
     assert most_tasks(spark, lambda: found.append(merge_weekly_batches(spark, data_dir))) == 16
     assert_same_rows(found[0], expected)
+
+
+def test_merged_rows_are_written_in_the_ranges_where_they_met(spark, tmp_path, monkeypatch):
+    history = sales(spark, units_sold=range(78))
+    land(tmp_path, "sales_facts", history.union(history.where("row_id = 2")))
+    drop = table(spark, "weekly_batches", [entry(1, 2), entry(2, 100)])
+    monkeypatch.setattr(skew, "TASK_ROWS", 20)
+    merged = merge_weekly_batches(spark, land(tmp_path, "weekly_batches", drop))
+
+    origins = dict(merged.groupBy("origin").count().collect())
+    assert origins == {"kept": 77, "updated": 2, "inserted": 1}
+    by_file = merged.withColumn("file", F.input_file_name()).groupBy("file")
+    spans = sorted(by_file.agg(F.min("row_id"), F.max("row_id")).drop("file").collect())
+    assert len(spans) > 1 and all(last < first for (_, last), (first, _) in pairwise(spans))
