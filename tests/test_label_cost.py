@@ -5,6 +5,8 @@ import re
 from tests.query_plans import plan_of
 from tests.rows import sales
 from tillcast.operators.cleaning.imputation import label_counts
+from tillcast.operators.features.encoding import Vocabulary
+from tillcast.sources import scratch
 
 
 def most_grouping_keys(plan: str) -> int:
@@ -23,3 +25,12 @@ def test_label_counts_group_by_one_label_at_a_time(spark):
         ("region", "x"): 3,
         ("region", "y"): 1,
     }
+
+
+def test_codes_are_learned_without_grouping_by_all_labels(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "checkpointed", lambda rows: rows)
+    rows = sales(spark, sku=["b", "a", None], region=["x"] * 3, brand=["m"] * 3)
+    codes = Vocabulary.fit(rows, ["sku", "region", "brand"]).table
+    assert most_grouping_keys(plan_of(codes)) <= len(["column_name", "label"])
+    expected = [("brand", "m", 0), ("region", "x", 0), ("sku", "a", 0), ("sku", "b", 1)]
+    assert sorted(codes.collect()) == expected
