@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.query_plans import plan_of
 from tillcast.config import Boosting
 from tillcast.operators.features.matrix import assemble
+from tillcast.operators.models import scoring
 from tillcast.operators.models.boosting import BoostedModel
 from tillcast.operators.models.ensemble import Node, TreeEnsemble
 
@@ -64,3 +65,17 @@ def test_contributions_make_a_test_once_for_all_trees():
     found = stumps(threshold).contributions(np.array([[0.0], [1.0]]))
     np.testing.assert_allclose(found, [[-50], [50]])
     assert threshold.n_uses == 1
+
+
+def test_several_batches_are_scored_in_one_walk_through_the_trees(spark):
+    walks = spark.sparkContext.accumulator(0)
+
+    class Echo:
+        def predict(self, matrix: np.ndarray) -> np.ndarray:
+            walks.add(1)
+            return matrix[:, 0]
+
+    matrix = assemble(spark.range(0, 75_001, 1, 1), {"number": "id"})
+    scored = matrix.select("id", scoring.prediction(Echo()).alias("predicted")).toArrow()
+    np.testing.assert_array_equal(scored["predicted"], scored["id"])
+    assert (len(scored), walks.value) == (75_001, 2)
