@@ -53,3 +53,21 @@ def test_batches_are_freed_without_the_garbage_collector(model, walk):
         tracemalloc.stop()
         gc.enable()
     assert held < rows.nbytes
+
+
+def test_boxes_of_many_inputs_are_exact_and_counted_a_few_at_a_time(spark, monkeypatch):
+    names, count, widths = [f"input_{no}" for no in range(16)], attribution.exact_quantiles, []
+
+    def watched(rows, values, shares):
+        widths.append(len(values))
+        return count(rows, values, shares)
+
+    monkeypatch.setattr(attribution, "exact_quantiles", watched)
+    inputs = {name: f"sin(id * {no})" for no, name in enumerate(names)}
+    explained = assemble(spark.range(50), inputs).selectExpr("*", "features AS contributions")
+    boxes = attribution.distribution(explained).collect()
+    values = np.sin(np.outer(np.arange(16), np.arange(50)))
+    expected = np.quantile(values, [0, 0.25, 0.5, 0.75, 1], axis=1).T
+    assert [box[:2] for box in boxes] == [(name, 50) for name in names]
+    np.testing.assert_allclose([box[2:] for box in boxes], expected, atol=1e-12)
+    assert max(widths) <= 8
