@@ -8,7 +8,7 @@ import pytest
 
 from tests.query_plans import plan_of
 from tillcast.operators.features.matrix import assemble
-from tillcast.operators.models import attribution
+from tillcast.operators.models import attribution, ensemble
 from tillcast.operators.models.ensemble import Node, TreeEnsemble
 
 
@@ -71,3 +71,26 @@ def test_boxes_of_many_inputs_are_exact_and_counted_a_few_at_a_time(spark, monke
     assert [box[:2] for box in boxes] == [(name, 50) for name in names]
     np.testing.assert_allclose([box[2:] for box in boxes], expected, atol=1e-12)
     assert max(widths) <= 8
+
+
+def test_the_leaves_of_a_small_subtree_are_worked_out_together(model, monkeypatch):
+    solve, calls = ensemble._product_game, []
+
+    def watched(shares, cases):
+        calls.append(shares)
+        return solve(shares, cases)
+
+    monkeypatch.setattr(ensemble, "_product_game", watched)
+    model.contributions(np.zeros((6000, 5)))
+    assert len(calls) <= 10
+
+
+def test_a_path_that_repeats_a_test_gets_the_same_contributions_in_a_large_batch():
+    again = Node(7, None, 0, 2.0, Node(3, 1.0), Node(4, -5.0))
+    other = Node(9, None, 1, 1.0, again, Node(2, 3.0))
+    model = TreeEnsemble(("a", "b", "unused"), (Node(16, None, 0, 2.0, again, other),))
+    rows = np.array([[a, b, 0.0] for a in (1, 2, np.nan) for b in (0, 1)])
+    found = model.contributions(np.tile(rows, (1000, 1)))
+    np.testing.assert_allclose(found[:6], model.contributions(rows), atol=1e-12)
+    np.testing.assert_allclose(model.base_value + found[:6].sum(axis=1), model.predict(rows))
+    assert not found[:, 2].any()

@@ -1,5 +1,7 @@
 """What a pass over the training rows sends, and how it finds the leaves of the rows."""
 
+import gc
+
 import numpy as np
 import pytest
 from pyspark import RDD
@@ -53,3 +55,15 @@ def test_rows_reach_the_leaves_that_a_walk_row_by_row_finds(n_splits):
 
     found = tree_growth._reached(splits, tree_growth._sides(block), 1003)
     assert found.tolist() == [walk(row) for row in columns.T]
+
+
+def test_a_pass_leaves_the_garbage_collector_of_its_worker_little_to_scan(spark):
+    def scanned_before_and_after(_) -> tuple[int, int]:
+        gc.unfreeze()
+        before = len(gc.get_objects())
+        list(tree_growth._of_task(iter([[np.zeros(2)]])))
+        return before, len(gc.get_objects())
+
+    task = spark.sparkContext.parallelize([0], 1)
+    [(before, after)] = task.map(scanned_before_and_after).collect()
+    assert after < before / 10

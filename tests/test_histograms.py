@@ -55,3 +55,16 @@ def test_a_bundle_of_few_cells_is_summed_in_a_small_table():
     finally:
         tracemalloc.stop()
     assert peak < 250_000
+
+
+def test_inputs_that_are_binned_alike_are_summed_once():
+    block, n_bins = block_of(3000, 8), [4, 2, 4, 2]
+    first, second = block.bins
+    cells = [block.cells[0], block.cells[0][::-1]]
+    block = block._replace(cells=cells, bins=[(1, second[1]), first, second, first])
+    matrices, _ = block.indicators(n_bins)
+    assert [matrix.shape for matrix in matrices] == [(8, 6), (8, 4)]
+
+    [(counts, _)] = block.histograms([(np.ones(3000, np.uint8), 1)], block.residuals[0], n_bins)
+    expected = [np.bincount(block.column(no)) for no in range(4)]
+    np.testing.assert_array_equal(counts[0], np.concatenate(expected))

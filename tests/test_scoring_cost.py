@@ -1,5 +1,7 @@
 """Many trees are walked a batch at a time, and share the tests that they have in common."""
 
+import tracemalloc
+
 import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
@@ -79,3 +81,16 @@ def test_several_batches_are_scored_in_one_walk_through_the_trees(spark):
     scored = matrix.select("id", scoring.prediction(Echo()).alias("predicted")).toArrow()
     np.testing.assert_array_equal(scored["predicted"], scored["id"])
     assert (len(scored), walks.value) == (75_001, 2)
+
+
+def test_predictions_keep_one_bit_per_row_of_a_test():
+    trees = tuple(Node(2, None, 0, cut, Node(1, 0.0), Node(1, 1.0)) for cut in range(400))
+    numbers = np.arange(50_001.0)
+    tracemalloc.start()
+    try:
+        found = TreeEnsemble(("a",), trees).predict(numbers[:, None])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    np.testing.assert_array_equal(found, np.minimum(numbers + 1, 400))
+    assert peak < len(trees) * len(numbers) / 3
