@@ -1,6 +1,7 @@
 """What a pass over the training rows sends, and how it finds the leaves of the rows."""
 
 import gc
+from functools import partial
 
 import numpy as np
 import pytest
@@ -67,3 +68,36 @@ def test_a_pass_leaves_the_garbage_collector_of_its_worker_little_to_scan(spark)
     task = spark.sparkContext.parallelize([0], 1)
     [(before, after)] = task.map(scanned_before_and_after).collect()
     assert after < before / 10
+
+
+def test_the_code_of_a_pass_is_serialised_once_for_all_passes(spark, monkeypatch):
+    measure, serialised = tree_growth._measure, []
+
+    class Watched(partial):
+        def __reduce__(self) -> tuple:
+            serialised.append(self)
+            return partial, (measure,)
+
+    monkeypatch.setattr(tree_growth, "_measure", Watched(measure))
+    rows = spark.range(0, 200, 1, 1).selectExpr(
+        "array(double(id % 2)) AS features",
+        "double(id % 2) AS target",
+        "id >= 150 AS held_back",
+        "hash(id) AS ticket",
+    )
+    fit = tree_growth.Fit(sees_held_back=False)
+    rounds = tree_growth.grow(rows, [np.array([0.5])], [fit], Boosting(max_depth=2))
+    next(rounds)
+    rounds.close()
+    assert fit.trees[0].splits == {0: (0, 0, 1)}
+    assert len(serialised) == 1
+
+
+@pytest.mark.parametrize("bins", [[0, 0, 1, 2, 3], [3, 2, 1, 1, 0], [2, 0, 3, 1, 2]])
+def test_a_split_between_few_ranges_of_cells_looks_up_no_bins(bins, monkeypatch):
+    cells, bins = np.random.default_rng(0).integers(5, size=1003, dtype=np.uint8), np.uint8(bins)
+    block = binned_rows.Block([cells], [(0, bins)], np.arange(1003), np.zeros(1003, bool), [])
+    monkeypatch.setattr(binned_rows.Block, "column", lambda *_: pytest.fail("bins were looked up"))
+    for last_bin in range(3):
+        right = np.unpackbits(tree_growth._sides(block)(0, last_bin), count=1003)
+        np.testing.assert_array_equal(right, bins[cells] > last_bin)

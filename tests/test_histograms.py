@@ -68,3 +68,20 @@ def test_inputs_that_are_binned_alike_are_summed_once():
     [(counts, _)] = block.histograms([(np.ones(3000, np.uint8), 1)], block.residuals[0], n_bins)
     expected = [np.bincount(block.column(no)) for no in range(4)]
     np.testing.assert_array_equal(counts[0], np.concatenate(expected))
+
+
+@pytest.mark.parametrize("share", [0, 0.7, 1])
+def test_leaving_out_the_rows_of_no_group_changes_no_sum(share, monkeypatch):
+    block, chance, sweep, swept = block_of(3000, 8), np.random.default_rng(1), Block._sweep, set()
+    grouped = chance.random(3000) < share
+    groupings = [(chance.integers(size + 1, size=3000) * grouped, size) for size in (8, 4, 1)]
+    expected = block.histograms(groupings, block.residuals[0], [2, 4])
+
+    def watched(rows: Block, pairs: np.ndarray, *arguments) -> list[np.ndarray]:
+        swept.add(len(pairs))
+        return sweep(rows, pairs, *arguments)
+
+    monkeypatch.setattr(Block, "_sweep", watched)
+    found = block.histograms(groupings, block.residuals[0], [2, 4], grouped=grouped)
+    np.testing.assert_array_equal(np.hstack(found), np.hstack(expected))
+    assert swept == {grouped.sum()}
